@@ -291,9 +291,10 @@ def risk_group_column(hazard: Column, cuts: Sequence[float], names: Sequence[str
     return F.when(hazard <= F.lit(cuts[0]), names[0]).when(hazard <= F.lit(cuts[1]), names[1]).otherwise(names[2])
 
 
-def survival_predictions(data: DataFrame, model: CoxModel, baseline: list[tuple[int, float]],
-                         cuts: Sequence[float], config: SurvivalConfig = SurvivalConfig()) -> DataFrame:
-    """Per-player survival at the configured days, median survival and risk group (map-only)."""
+def prediction_columns(data: DataFrame, model: CoxModel, baseline: list[tuple[int, float]],
+                       cuts: Sequence[float], config: SurvivalConfig = SurvivalConfig()) -> DataFrame:
+    """Adds partial hazard, survival at the configured days, median survival and
+    risk group to every row (map-only)."""
     table = dict(baseline)
     for t in config.prediction_times:
         if t not in table:
@@ -306,8 +307,14 @@ def survival_predictions(data: DataFrame, model: CoxModel, baseline: list[tuple[
         median = F.when(cond, F.lit(float(t))) if median is None else median.when(cond, F.lit(float(t)))
     median = median if median is not None else F.lit(None)
     out = data.withColumn("partial_hazard", partial_hazard_column(model)).withColumns(surv)
-    out = out.withColumns({"predicted_median_survival": median.cast("double"),
-                           "risk_group": risk_group_column(h, cuts, config.risk_names)})
+    return out.withColumns({"predicted_median_survival": median.cast("double"),
+                            "risk_group": risk_group_column(h, cuts, config.risk_names)})
+
+
+def survival_predictions(data: DataFrame, model: CoxModel, baseline: list[tuple[int, float]],
+                         cuts: Sequence[float], config: SurvivalConfig = SurvivalConfig()) -> DataFrame:
+    """Per-player survival at the configured days, median survival and risk group (map-only)."""
+    out = prediction_columns(data, model, baseline, cuts, config)
     return out.select("userid", *model.covariates, "partial_hazard",
                       *[f"survival_prob_day{t}" for t in config.prediction_times],
                       "predicted_median_survival", "risk_group")

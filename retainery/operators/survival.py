@@ -225,7 +225,7 @@ def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
     d = (F.col("d_a") + F.col("d_b")).cast("double")
     expected = F.try_divide(d * F.col("n_a"), n)
     var = F.when(n > 1, d * (n - d) * F.col("n_a") * F.col("n_b") / (n * n * (n - 1))).otherwise(0.0)
-    terms = pairs.where(d > 0).groupBy("stage_a", "stage_b").agg(
+    terms = pairs.groupBy("stage_a", "stage_b").agg(
         F.sum(F.col("d_a") - expected).alias("o_minus_e"), F.sum(var).alias("var"))
     chi2 = F.try_divide(F.pow(F.col("o_minus_e"), 2), F.col("var"))
     key = F.concat(_key_part(F.col("stage_a")), F.lit("_vs_"), _key_part(F.col("stage_b")))
