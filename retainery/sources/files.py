@@ -30,9 +30,9 @@ def _parse(c: str, kind: str) -> Column:
     if c.startswith("retention_"):
         lowered = F.lower(text)
         parsed = (F.when(lowered == "true", F.lit(1)).when(lowered == "false", F.lit(0))
-                  .otherwise(F.try_cast(text, "bigint"))).cast("bigint")
+                  .otherwise(text.try_cast("bigint"))).cast("bigint")
     else:
-        parsed = F.try_cast(text, kind)
+        parsed = text.try_cast(kind)
     bad = F.raise_error(F.concat(F.lit(f"unparsable {c}: "), raw))
     return F.when(raw.isNull(), F.lit(None).cast(kind)).when(parsed.isNull(), bad.cast(kind)).otherwise(parsed)
 
