@@ -551,3 +551,18 @@ def experiment_job(spark, folder):
 
 def all_phases(spark, folder):
     return JB.all_phases(spark, _players(spark, folder), scratch_path(spark, "all_phases"))
+
+
+def upload_checks_daily(spark, folder):
+    """Failed cell checks of the upload log per arrival day, computed as a stream.
+
+    With a finite source, days within the lateness bound of the last upload stay
+    open; the batch form of the same aggregation closes them all.
+    """
+    from .streaming.uploads import daily_check_counts, run_daily_checks
+    base = scratch_path(spark, "upload_stream")
+    streamed = run_daily_checks(spark, folder, f"{base}/sink", f"{base}/checkpoint",
+                                file_pattern="player_uploads.parquet")
+    closed = streamed.select("day")
+    batch = daily_check_counts(_uploads(spark, folder))
+    return streamed.unionByName(batch.join(closed, "day", "left_anti"))
