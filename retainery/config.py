@@ -120,7 +120,9 @@ class SurvivalConfig:
     min_stratum_size: int = 10
     alpha: float = 0.05
     max_iterations: int = 50
-    tolerance: float = 1e-10
+    # Newton converges quadratically: after a full step below this size the
+    # remaining error is of the order of its square.
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)

@@ -79,5 +79,11 @@ def log_factorial(n) -> Column:
 
 
 def round_half_even(x, digits: int) -> Column:
-    """Half-to-even rounding, the rule of Python's ``round``."""
-    return F.bround(_col(x), digits)
+    """Half-to-even rounding to ``digits`` decimals, as Python's ``round`` does.
+
+    ``rint`` rounds the binary product half to even, like Python, whereas
+    ``bround`` rounds the shortest decimal form (2.675 gives 2.68 there and 2.67
+    here); it is also several times cheaper per row.
+    """
+    scale = float(10 ** digits)
+    return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)

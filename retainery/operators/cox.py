@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from ..functions.stats import chi2_sf_1df, normal_two_sided_p, z_critical
 from ..session import materialize
 from .survival import MAX_TIMELINE
 
+_LOG = logging.getLogger(__name__)
 _TIE_CHUNK = 1_000_000
 _DRIVER_TIES = 10_000_000
 
@@ -43,7 +46,8 @@ class CoxModel:
 def collapse(data: DataFrame, covariates: Sequence[str] = COX_COVARIATES) -> DataFrame:
     """Equal (covariates, duration, event) rows as one row with a count, checkpointed."""
     grouped = data.groupBy(*covariates, "duration", "event").agg(F.count(F.lit(1)).alias("cnt"))
-    return materialize(grouped)
+    # Partitioned by duration, so each Newton step's per-time aggregate needs no shuffle.
+    return materialize(grouped.repartition("duration"))
 
 
 def _moments(collapsed: DataFrame, covariates: Sequence[str]) -> dict:
@@ -212,6 +216,7 @@ def cox_fit(collapsed: DataFrame, covariates: Sequence[str] = COX_COVARIATES,
             if t < 1e-10:
                 raise ValueError("Cox fit did not improve the likelihood")
         beta, ll, grad, info = cand, ll_c, grad_c, info_c
+        _LOG.debug("Cox step %d: |step| %.3g, halving %.3g, LL %.12g", iterations, np.max(np.abs(step)), t, ll)
         if np.max(np.abs(t * step)) < config.tolerance:
             break
     else:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..config import DECILE_LABELS, ExperimentSpec
 from ..functions.stats import chi2_sf_1df, log_factorial, round_half_even, z_critical
+from ..session import materialize
 
 KEYS_OVERALL = ("outcome",)
 KEYS_SEGMENT = ("dimension", "segment", "outcome")
@@ -32,33 +33,42 @@ def outcome_counts(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(),
                    dimensions: Sequence[str] = ()) -> DataFrame:
     """Per (dimension, segment) and outcome: arm sizes and successes.
 
-    ``n_*`` count non-null outcomes; ``rows_*`` count players in the arm.  With
-    dimensions, each player row is expanded once per present dimension before a
-    single aggregation (a grouping-sets query), so the scan count does not grow
-    with the number of segments.
+    ``n_*`` count non-null outcomes; ``rows_*`` count players in the arm.  Player
+    rows are aggregated once by all dimension values and the arm (partial
+    aggregation in every task keeps a hot value from landing in one task); the
+    small result is then unpivoted per dimension and summed, so neither the
+    scans nor the shuffled rows grow with the number of segments.
     """
     arm = F.col(spec.arm_column)
     is_c, is_t = arm == F.lit(spec.control), arm == F.lit(spec.treatment)
     present = [d for d in dimensions if d in df.columns]
+    # First aggregate by every dimension value and arm together (a small table:
+    # the product of the dimension domains); each player row is read once.
+    pre = [F.count(F.lit(1)).alias("_rows")]
+    for o in spec.outcomes:
+        y = F.col(o)
+        pre += [F.count(y).alias(f"{o}__n"), F.coalesce(F.sum(y), F.lit(0)).cast("long").alias(f"{o}__s")]
+    cells = df.where(is_c | is_t).groupBy(*[F.col(d).cast("string").alias(d) for d in present],
+                                          arm.alias("_arm")).agg(*pre)
     if present:
-        pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment"))
-                          for d in present])
-        base = df.select(F.inline(pairs), arm.alias("_arm"), *[F.col(o) for o in spec.outcomes])
+        pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in present])
+        base = cells.select(F.inline(pairs), "_arm", "_rows", *[c for c in cells.columns if "__" in c])
         base = base.where(F.col("segment").isNotNull())
         group = ["dimension", "segment"]
     else:
-        base = df.select(arm.alias("_arm"), *[F.col(o) for o in spec.outcomes])
+        base = cells
         group = []
     a = F.col("_arm")
     is_c, is_t = a == F.lit(spec.control), a == F.lit(spec.treatment)
-    aggs = [F.count_if(is_c).alias("rows_control"), F.count_if(is_t).alias("rows_treatment")]
+    aggs = [F.coalesce(F.sum(F.when(is_c, F.col("_rows"))), F.lit(0)).cast("long").alias("rows_control"),
+            F.coalesce(F.sum(F.when(is_t, F.col("_rows"))), F.lit(0)).cast("long").alias("rows_treatment")]
     for o in spec.outcomes:
-        y = F.col(o)
+        n, s_ = F.col(f"{o}__n"), F.col(f"{o}__s")
         aggs += [
-            F.count_if(is_c & y.isNotNull()).alias(f"{o}__nc"),
-            F.coalesce(F.sum(F.when(is_c, y)), F.lit(0)).cast("long").alias(f"{o}__sc"),
-            F.count_if(is_t & y.isNotNull()).alias(f"{o}__nt"),
-            F.coalesce(F.sum(F.when(is_t, y)), F.lit(0)).cast("long").alias(f"{o}__st"),
+            F.coalesce(F.sum(F.when(is_c, n)), F.lit(0)).cast("long").alias(f"{o}__nc"),
+            F.coalesce(F.sum(F.when(is_c, s_)), F.lit(0)).cast("long").alias(f"{o}__sc"),
+            F.coalesce(F.sum(F.when(is_t, n)), F.lit(0)).cast("long").alias(f"{o}__nt"),
+            F.coalesce(F.sum(F.when(is_t, s_)), F.lit(0)).cast("long").alias(f"{o}__st"),
         ]
     wide = base.groupBy(*group).agg(*aggs)
     per_outcome = F.array(*[
@@ -253,15 +263,18 @@ def adjust_p(tests: DataFrame, method: str, p: str = "p", order_keys: Sequence[s
 
 def segment_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Segment effects with their tests and corrected p-values, one row per
-    (dimension, segment, outcome) whose arms both hold at least the minimum."""
+    (dimension, segment, outcome) whose arms both hold at least the minimum.
+
+    The counts and the tested result are report-sized; both are checkpointed so
+    the player scan runs once and later reports reuse the tests."""
     counts = outcome_counts(df, spec, spec.dimensions)
-    counts = counts.where((F.col("rows_control") >= spec.min_segment_arm_size)
-                          & (F.col("rows_treatment") >= spec.min_segment_arm_size))
+    counts = materialize(counts.where((F.col("rows_control") >= spec.min_segment_arm_size)
+                                      & (F.col("rows_treatment") >= spec.min_segment_arm_size)))
     eff = with_effects(counts, spec)
     tested = with_tests(eff, KEYS_SEGMENT)
     corrected = adjust_p(tested, spec.correction, "raw_p", KEYS_SEGMENT, "corrected_p")
     p_value = F.coalesce(F.col("corrected_p"), F.col("raw_p"), F.lit(1.0))
-    return corrected.withColumns({"p_value": p_value, "significant": p_value < spec.alpha})
+    return materialize(corrected.withColumns({"p_value": p_value, "significant": p_value < spec.alpha}))
 
 
 def segment_effects(frame: DataFrame) -> DataFrame:
@@ -280,8 +293,8 @@ def effects_with_tests(frame: DataFrame) -> DataFrame:
 
 def overall_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
     """Overall effects per outcome with chi-square, Fisher and the chosen p."""
-    eff = with_effects(outcome_counts(df, spec), spec)
-    return with_tests(eff, KEYS_OVERALL).withColumn("p_value", F.col("raw_p"))
+    eff = with_effects(materialize(outcome_counts(df, spec)), spec)
+    return materialize(with_tests(eff, KEYS_OVERALL).withColumn("p_value", F.col("raw_p")))
 
 
 # ---------------------------------------------------------------- validation
