@@ -43,9 +43,10 @@ class CoxModel:
     iterations: int
 
 
-def collapse(data: DataFrame, covariates: Sequence[str] = COX_COVARIATES) -> DataFrame:
+def collapse(data: DataFrame, covariates: Sequence[str] = COX_COVARIATES, weight: str | None = None) -> DataFrame:
     """Equal (covariates, duration, event) rows as one row with a count, checkpointed."""
-    grouped = data.groupBy(*covariates, "duration", "event").agg(F.count(F.lit(1)).alias("cnt"))
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    grouped = data.groupBy(*covariates, "duration", "event").agg(n.alias("cnt"))
     # Partitioned by duration, so each Newton step's per-time aggregate needs no shuffle.
     return materialize(grouped.repartition("duration"))
 

@@ -227,9 +227,10 @@ def priority_band(decisions: DataFrame) -> DataFrame:
                             .alias("priority_band"))
 
 
-def decile_edges(decisions: DataFrame, column: str = "priority_score") -> list[float]:
+def decile_edges(decisions: DataFrame, column: str = "priority_score", weight: str | None = None) -> list[float]:
     pts = F.array(*[F.lit(k / 10) for k in range(11)])
-    edges = distinct_edges(decisions.agg(F.percentile(F.col(column), pts).alias("e")).first()["e"])
+    pct = F.percentile(F.col(column), pts, F.col(weight)) if weight else F.percentile(F.col(column), pts)
+    edges = distinct_edges(decisions.agg(pct.alias("e")).first()["e"])
     if len(edges) != 11:
         raise ValueError("priority deciles have coinciding edges; ten labels do not fit")
     return edges

@@ -30,7 +30,7 @@ _FISHER_REL_TOL = 1e-7
 # ---------------------------------------------------------------- counts
 
 def outcome_counts(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(),
-                   dimensions: Sequence[str] = ()) -> DataFrame:
+                   dimensions: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per (dimension, segment) and outcome: arm sizes and successes.
 
     ``n_*`` count non-null outcomes; ``rows_*`` count players in the arm.  Player
@@ -44,10 +44,12 @@ def outcome_counts(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(),
     present = [d for d in dimensions if d in df.columns]
     # First aggregate by every dimension value and arm together (a small table:
     # the product of the dimension domains); each player row is read once.
-    pre = [F.count(F.lit(1)).alias("_rows")]
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    pre = [F.sum(w).alias("_rows")]
     for o in spec.outcomes:
         y = F.col(o)
-        pre += [F.count(y).alias(f"{o}__n"), F.coalesce(F.sum(y), F.lit(0)).cast("long").alias(f"{o}__s")]
+        pre += [F.sum(F.when(y.isNotNull(), w).otherwise(0)).alias(f"{o}__n"),
+                F.coalesce(F.sum(y * w), F.lit(0)).cast("long").alias(f"{o}__s")]
     cells = df.where(is_c | is_t).groupBy(*[F.col(d).cast("string").alias(d) for d in present],
                                           arm.alias("_arm")).agg(*pre)
     if present:
@@ -261,13 +263,13 @@ def adjust_p(tests: DataFrame, method: str, p: str = "p", order_keys: Sequence[s
 
 # ---------------------------------------------------------------- segments
 
-def segment_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+def segment_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(), weight: str | None = None) -> DataFrame:
     """Segment effects with their tests and corrected p-values, one row per
     (dimension, segment, outcome) whose arms both hold at least the minimum.
 
     The counts and the tested result are report-sized; both are checkpointed so
     the player scan runs once and later reports reuse the tests."""
-    counts = outcome_counts(df, spec, spec.dimensions)
+    counts = outcome_counts(df, spec, spec.dimensions, weight)
     counts = materialize(counts.where((F.col("rows_control") >= spec.min_segment_arm_size)
                                       & (F.col("rows_treatment") >= spec.min_segment_arm_size)))
     eff = with_effects(counts, spec)
@@ -291,9 +293,9 @@ def effects_with_tests(frame: DataFrame) -> DataFrame:
     return frame.select(*KEYS_SEGMENT, "lift", "n_control", "n_treatment", "p_value", "significant")
 
 
-def overall_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+def overall_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(), weight: str | None = None) -> DataFrame:
     """Overall effects per outcome with chi-square, Fisher and the chosen p."""
-    eff = with_effects(materialize(outcome_counts(df, spec)), spec)
+    eff = with_effects(materialize(outcome_counts(df, spec, weight=weight)), spec)
     return materialize(with_tests(eff, KEYS_OVERALL).withColumn("p_value", F.col("raw_p")))
 
 

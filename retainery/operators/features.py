@@ -194,30 +194,44 @@ def stage_rules_from_table(rules_df: DataFrame) -> tuple[StageRule, ...]:
 
 # ---------------------------------------------------------------- feature table
 
-def feature_store(raw: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The feature table: five raw columns plus five derived ones, in contract order."""
+def feature_stats(raw: DataFrame, config: FeatureConfig = FeatureConfig(), weight: str | None = None) -> dict:
+    """One aggregate: session-rate quantile edges and the ranges of session rate and
+    progression.  ``weight`` names a count column when rows stand for several players."""
     rounds, r1, r7 = F.col("sum_gamerounds"), F.col("retention_1"), F.col("retention_7")
     spd = sessions_per_day(rounds, config.observation_days)
     prog = progression_proxy(rounds, r1, r7)
     points = F.array(*[F.lit(p) for p in quantile_points(config.n_bins)])
-    stats = raw.agg(
-        F.min(spd).alias("s_min"), F.max(spd).alias("s_max"),
-        F.min(prog).alias("p_min"), F.max(prog).alias("p_max"),
-        F.percentile(spd, points).alias("edges"),
-    ).first()
-    edges = distinct_edges(stats["edges"])
-    base = raw.select(
-        F.col("userid").cast("long"), rounds.cast("long"), r1.cast("long"), r7.cast("long"),
-        F.col("version").cast("string"),
-    ).withColumns({"sessions_per_day": spd, "progression_proxy": prog})
+    pct = F.percentile(spd, points, F.col(weight)) if weight else F.percentile(spd, points)
+    row = raw.agg(F.min(spd).alias("s_min"), F.max(spd).alias("s_max"), F.min(prog).alias("p_min"),
+                  F.max(prog).alias("p_max"), pct.alias("edges")).first()
+    return {"s_min": row["s_min"], "s_max": row["s_max"], "p_min": row["p_min"], "p_max": row["p_max"],
+            "edges": distinct_edges(row["edges"])}
+
+
+def derive_features(raw: DataFrame, stats: dict, config: FeatureConfig = FeatureConfig(),
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """The five derived columns from fitted statistics (map-only)."""
+    rounds, r1, r7 = F.col("sum_gamerounds"), F.col("retention_1"), F.col("retention_7")
+    key = F.col("userid") if "userid" in raw.columns else None
+    ids = [F.col("userid").cast("long")] if key is not None else []
+    base = raw.select(*ids, rounds.cast("long"), r1.cast("long"), r7.cast("long"),
+                      F.col("version").cast("string"), *[F.col(k) for k in keep]).withColumns({
+        "sessions_per_day": sessions_per_day(rounds, config.observation_days),
+        "progression_proxy": progression_proxy(rounds, r1, r7)})
     s, p = F.col("sessions_per_day"), F.col("progression_proxy")
     withf = base.withColumns({
-        "session_frequency_bin": bin_by_edges(s, edges),
+        "session_frequency_bin": bin_by_edges(s, stats["edges"]),
         "engagement_score": engagement_column(minmax_column(s, stats["s_min"], stats["s_max"]), r7,
                                               minmax_column(p, stats["p_min"], stats["p_max"]), config),
     })
-    stage, _ = stage_columns(config.stage_rules, key=F.col("userid"))
-    return withf.withColumn("lifecycle_stage", stage).select(*FEATURE_COLUMNS)
+    stage, _ = stage_columns(config.stage_rules, key=key)
+    cols = [c for c in FEATURE_COLUMNS if c != "userid" or key is not None]
+    return withf.withColumn("lifecycle_stage", stage).select(*cols, *keep)
+
+
+def feature_store(raw: DataFrame, config: FeatureConfig = FeatureConfig(), stats: dict | None = None) -> DataFrame:
+    """The feature table: five raw columns plus five derived ones, in contract order."""
+    return derive_features(raw, stats or feature_stats(raw, config), config)
 
 
 # ---------------------------------------------------------------- filters

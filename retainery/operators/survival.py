@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import COX_COVARIATES, STAGES, SurvivalConfig
 from ..functions.stats import chi2_sf_1df, z_critical
+from ..session import materialize
 
 # Upper bound on distinct durations for operators that read the timeline back.
 MAX_TIMELINE = 10_000
@@ -200,24 +201,24 @@ def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
                      strata: Sequence[str] = STAGES) -> DataFrame:
     """Two-group log-rank test for every pair of non-empty strata.
 
-    One pass builds the at-risk and event counts of every stratum at every
-    distinct time (strata x times cells); pairs are then an equi-join of that
-    small table with itself on time.
+    One pass builds the life table (strata x distinct durations), which is
+    checkpointed; the at-risk and event counts of every stratum at every time,
+    and the pairs (an equi-join on time), are derived from that small table.
     """
     rows = data.where(F.col(by).isin(list(strata)))
-    times = [r[0] for r in rows.select("duration").distinct().orderBy("duration").collect()]
+    life = materialize(life_table(rows, [by]))
+    times = [r[0] for r in life.select("time_days").distinct().collect()]
     if len(times) > MAX_TIMELINE:
         raise ValueError(f"{len(times)} distinct durations exceed the supported {MAX_TIMELINE}")
-    cells = rows.groupBy(by).agg(*[
+    times.sort()
+    cells = life.groupBy(by).agg(*[
         F.struct(F.lit(t).cast("long").alias("t"),
-                 F.count_if(F.col("duration") >= t).alias("n"),
-                 F.count_if((F.col("duration") == t) & (F.col("event") == 1)).alias("d"))
+                 F.sum(F.when(F.col("time_days") >= t, F.col("n_rows")).otherwise(0)).alias("n"),
+                 F.sum(F.when(F.col("time_days") == t, F.col("n_events")).otherwise(0)).alias("d"))
         .alias(f"c{i}") for i, t in enumerate(times)])
     long = cells.select(F.col(by).alias("stage"),
                         F.inline(F.array(*[F.col(f"c{i}") for i in range(len(times))])))
     long = long.withColumn("ord", F.array_position(F.array(*[F.lit(s) for s in strata]), F.col("stage")))
-    nonempty = long.groupBy("stage").agg(F.max("n").alias("size")).where(F.col("size") > 0).select("stage")
-    long = long.join(nonempty, "stage", "left_semi")
     a = long.select(*[F.col(c).alias(f"{c}_a") for c in ("stage", "ord", "n", "d")], "t")
     b = long.select(*[F.col(c).alias(f"{c}_b") for c in ("stage", "ord", "n", "d")], "t")
     pairs = a.join(b, "t").where(F.col("ord_a") < F.col("ord_b"))

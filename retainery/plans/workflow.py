@@ -1,10 +1,20 @@
 """The chained workflow: raw players -> features -> survival -> decisions -> experiment.
 
-When phases run together, each later phase only adds columns to the same
-player frame (predictions and decisions are per-player functions of the feature
-row plus a few fitted scalars), so no join is needed and the partitioning of the
-scan is kept end to end.  The phase jobs in ``jobs`` instead read each other's
-written outputs and use the checked joins.
+Two observations keep the chain at one scan of the player table for statistics:
+
+* Every derived per-player quantity (features, hazard, survival, priority,
+  action, decile) is a deterministic function of the four raw values
+  ``(sum_gamerounds, version, retention_1, retention_7)`` plus a few fitted
+  scalars.  So the player table is first counted by those four values (the
+  *profile counts*: bounded by the distinct round counts, not by players) and
+  checkpointed.  Quantile edges, the Cox fit, priority bounds, decile edges and
+  all experiment counts are computed from the profile counts with weights.
+* Per-player outputs (features, predictions, decisions) are then a map-only
+  projection of the player table with those scalars as literals, so phases add
+  columns in place instead of joining.
+
+The phase jobs in ``jobs`` instead read each other's written outputs and use the
+checked joins.
 """
 
 from __future__ import annotations
@@ -14,13 +24,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import (DecisionConfig, ExperimentSpec, FeatureConfig, SurvivalConfig)
+from ..config import RAW_COLUMNS, DecisionConfig, ExperimentSpec, FeatureConfig, SurvivalConfig
 from ..functions.stats import round_half_even
 from ..operators import cox as CX
 from ..operators import decisions as DC
 from ..operators import experiment as EX
 from ..operators import features as FE
 from ..operators import survival as SV
+from ..session import materialize
 
 PREDICTION_COLUMNS = ("userid", "sessions_per_day", "session_frequency_bin", "version_gate_40", "partial_hazard",
                       "survival_prob_day1", "survival_prob_day7", "predicted_median_survival", "risk_group")
@@ -31,11 +42,11 @@ MASTER_COLUMNS = ("userid", "sum_gamerounds", "retention_1", "retention_7", "ver
 EXPERIMENT_COLUMNS = ("userid", "version", "retention_1", "retention_7", "lifecycle_stage", "sessions_per_day",
                       "engagement_score", "risk_group", "partial_hazard", "survival_prob_day7", "priority_score",
                       "action_category", "priority_decile")
+WEIGHT = "cnt"
 
 
 @dataclass
 class SurvivalFit:
-    data: DataFrame
     collapsed: DataFrame
     model: CX.CoxModel
     baseline: list
@@ -58,35 +69,69 @@ class Workflow:
             self._cache[key] = build()
         return self._cache[key]
 
+    # ------------------------------------------------------------ profile counts
+
+    @property
+    def profile_counts(self) -> DataFrame:
+        """Players counted by the four raw values; the only statistics scan."""
+        def build():
+            keys = [c for c in RAW_COLUMNS if c != "userid"]
+            return materialize(self.raw.groupBy(*keys).agg(F.count(F.lit(1)).alias(WEIGHT)))
+        return self._get("profile_counts", build)
+
+    @property
+    def feature_stats(self) -> dict:
+        return self._get("feature_stats", lambda: FE.feature_stats(self.profile_counts, self.features_config, WEIGHT))
+
+    def _derive(self, frame: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        return FE.derive_features(frame, self.feature_stats, self.features_config, keep)
+
+    # ------------------------------------------------------------ phase 1
+
     @property
     def features(self) -> DataFrame:
-        return self._get("features", lambda: FE.feature_store(self.raw, self.features_config))
+        return self._get("features", lambda: self._derive(self.raw))
 
     @property
     def survival_data(self) -> DataFrame:
         return self._get("survival_data", lambda: SV.survival_dataset(self.features))
 
+    # ------------------------------------------------------------ phase 2
+
+    @staticmethod
+    def _design(frame: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        d, e = SV.duration_event_columns(F.col("retention_1"), F.col("retention_7"))
+        design = SV.cox_design_columns()
+        return frame.withColumns({**design, "duration": d, "event": e}).select(*design, "duration", "event", *keep)
+
+    @property
+    def collapsed(self) -> DataFrame:
+        """Players counted by (covariates, duration, event), from the profile counts."""
+        def build():
+            cube = self._design(self._derive(self.profile_counts, (WEIGHT,)), (WEIGHT,))
+            return CX.collapse(cube, self.survival_config.covariates, WEIGHT)
+        return self._get("collapsed", build)
+
     @property
     def fit(self) -> SurvivalFit:
         def build():
-            data = self.survival_data
-            collapsed = CX.collapse(data, self.survival_config.covariates)
+            collapsed = self.collapsed
             model = CX.cox_fit(collapsed, self.survival_config.covariates, self.survival_config)
             baseline = CX.baseline_hazard(collapsed, model)
             cuts = CX.risk_cuts(collapsed, model, self.survival_config.risk_cuts)
-            return SurvivalFit(data, collapsed, model, baseline, cuts)
+            return SurvivalFit(collapsed, model, baseline, cuts)
         return self._get("fit", build)
 
+    def _predict(self, frame: DataFrame) -> DataFrame:
+        f = self.fit
+        design = SV.cox_design_columns()
+        return CX.prediction_columns(frame.withColumn("version_gate_40", design["version_gate_40"]),
+                                     f.model, f.baseline, f.cuts, self.survival_config)
+
     @property
     def combined(self) -> DataFrame:
         """Feature columns plus every prediction column, one row per player."""
-        def build():
-            f = self.fit
-            design = SV.cox_design_columns()
-            frame = self.features.withColumn("version_gate_40", design["version_gate_40"])
-            # Predictions are per-row functions of the same frame, so they are added in place.
-            return CX.prediction_columns(frame, f.model, f.baseline, f.cuts, self.survival_config)
-        return self._get("combined", build)
+        return self._get("combined", lambda: self._predict(self.features))
 
     @property
     def predictions(self) -> DataFrame:
@@ -96,24 +141,33 @@ class Workflow:
     def profiles(self) -> DataFrame:
         return self.combined.select(*DC.PROFILE_FEATURES, *DC.PROFILE_PREDICTIONS)
 
+    # ------------------------------------------------------------ phase 3
+
+    @property
+    def _cube_combined(self) -> DataFrame:
+        return self._get("cube_combined", lambda: self._predict(self._derive(self.profile_counts, (WEIGHT,))))
+
     @property
     def priority_bounds(self) -> dict:
-        return self._get("bounds", lambda: DC.priority_bounds(self.combined))
+        return self._get("bounds", lambda: DC.priority_bounds(self._cube_combined))
+
+    def _decide(self, frame: DataFrame) -> DataFrame:
+        score = DC.priority_column(self.priority_bounds, self.decision_config)
+        return frame.withColumn("priority_score", score).withColumns(
+            DC.action_columns(self.decision_config.action_rules))
 
     @property
     def decided(self) -> DataFrame:
         """The combined frame plus priority score, action and intervention."""
-        def build():
-            score = DC.priority_column(self.priority_bounds, self.decision_config)
-            acts = DC.action_columns(self.decision_config.action_rules)
-            return self.combined.withColumn("priority_score", score).withColumns(acts)
-        return self._get("decided", build)
+        return self._get("decided", lambda: self._decide(self.combined))
+
+    def n_players(self) -> int:
+        return self._get("n_players", lambda: int(self.profile_counts.agg(F.sum(WEIGHT)).first()[0] or 0))
 
     def decisions(self, check_size: bool = True) -> DataFrame:
-        if check_size:
-            n = self.combined.count()
-            if n < self.decision_config.min_players:
-                raise ValueError(f"{n} players is below the minimum of {self.decision_config.min_players}")
+        if check_size and self.n_players() < self.decision_config.min_players:
+            raise ValueError(f"{self.n_players()} players is below the minimum of "
+                             f"{self.decision_config.min_players}")
         d = self.decided
         return d.select("userid", "lifecycle_stage", "risk_group",
                         round_half_even(F.col("engagement_score"), 6).alias("engagement_score"),
@@ -125,26 +179,32 @@ class Workflow:
     def master(self) -> DataFrame:
         return self.decided.select(*MASTER_COLUMNS)
 
+    # ------------------------------------------------------------ phase 4
+
+    @property
+    def _cube_decided(self) -> DataFrame:
+        return self._get("cube_decided", lambda: self._decide(self._cube_combined))
+
     @property
     def deciles(self) -> list:
-        return self._get("deciles", lambda: DC.decile_edges(self.decided))
+        return self._get("deciles", lambda: DC.decile_edges(self._cube_decided, weight=WEIGHT))
+
+    def _with_decile(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumn("priority_decile", DC.decile_columns(self.deciles)["priority_decile"])
 
     @property
     def experiment_data(self) -> DataFrame:
-        def build():
-            cols = DC.decile_columns(self.deciles)
-            return self.decided.withColumn("priority_decile", cols["priority_decile"]).select(*EXPERIMENT_COLUMNS)
-        return self._get("experiment_data", build)
+        return self._get("experiment_data",
+                         lambda: self._with_decile(self.decided).select(*EXPERIMENT_COLUMNS))
+
+    @property
+    def _cube_experiment(self) -> DataFrame:
+        return self._with_decile(self._cube_decided)
 
     @property
     def segments(self) -> DataFrame:
-        return self._get("segments", lambda: EX.segment_frame(self.experiment_data, self.spec))
+        return self._get("segments", lambda: EX.segment_frame(self._cube_experiment, self.spec, WEIGHT))
 
     @property
     def overall(self) -> DataFrame:
-        return self._get("overall", lambda: EX.overall_frame(self.experiment_data, self.spec))
-
-    def n_players(self) -> int:
-        return self._get("n_players", lambda: self.raw.where(
-            F.col(self.spec.arm_column).isin(self.spec.control, self.spec.treatment)).count())
-
+        return self._get("overall", lambda: EX.overall_frame(self._cube_experiment, self.spec, WEIGHT))

@@ -211,7 +211,7 @@ def logrank_adjusted(spark, folder, method: str = "none"):
 
 
 def design_rank(spark, folder):
-    r = CX.design_rank(CX.collapse(_flow(spark, folder).survival_data))
+    r = CX.design_rank(_flow(spark, folder).collapsed)
     return spark.createDataFrame([(r["n_rows"], r["n_covariates"], r["rank"], r["full_rank"], r["constant_columns"])],
                                  "n_rows bigint, n_covariates bigint, rank bigint, full_rank boolean, "
                                  "constant_columns string")
@@ -434,7 +434,7 @@ def target_segments(spark, folder):
 
 def overall_impact(spark, folder):
     wf = _flow(spark, folder)
-    return EX.overall_impact(EX.overall_frame(_players(spark, folder)), wf.n_players())
+    return EX.overall_impact(wf.overall, wf.n_players())
 
 
 def segment_impact(spark, folder):
