@@ -99,9 +99,11 @@ def rule_match(rule: ActionRule) -> Column:
 
 def action_columns(rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES) -> dict[str, Column]:
     """(action_category, rule_priority, intervention) of the first matching rule;
-    an unassigned player raises."""
+    an unassigned (stage, risk group) pair raises.  Only those two columns are
+    read, so the same columns serve player rows and per-profile count rows."""
     ordered = validate_action_rules(rules)
-    fail = F.raise_error(F.concat(F.lit("no action rule matched player "), F.col("userid").cast("string")))
+    fail = F.raise_error(F.concat(F.lit("no action rule matched stage "), F.coalesce(F.col("lifecycle_stage"), F.lit("null")),
+                                  F.lit(" and risk group "), F.coalesce(F.col("risk_group"), F.lit("null"))))
     name = prio = text = None
     for r in ordered:
         m = F.coalesce(rule_match(r), F.lit(False))
