@@ -1,8 +1,10 @@
 """Distribution functions as built-in Spark column expressions.
 
 Spark has no ``erfc`` or ``lgamma``.  These helpers build them from built-in
-functions only, so they stay inside whole-stage code generation and need no
-Python worker.
+functions only, so they stay in the JVM and need no Python worker.  They are
+emitted as SQL text and parsed in one call: built column by column, the
+constant tables and higher-order functions cost thousands of round trips
+between Python and the JVM per use.
 """
 
 from __future__ import annotations
@@ -33,49 +35,75 @@ def _col(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
-def erfc(x) -> Column:
-    """Complementary error function for x >= 0 (relative error below 1e-12).
+def _d(v: float) -> str:
+    """A double literal in SQL text."""
+    return f"({float(v)!r}D)"
+
+
+def _bind(arg: str, var: str, body: str) -> str:
+    """Evaluate ``arg`` once and name it ``var`` inside ``body`` (SQL text)."""
+    return f"transform(array(CAST(({arg}) AS DOUBLE)), {var} -> {body})[0]"
+
+
+def erfc_sql(x: str) -> str:
+    """SQL text of the complementary error function of the SQL expression ``x``.
 
     Below 2 it sums the positive power series of erf,
     ``erf(x) = sum_n exp(-x^2 + (2n+1) ln x - lnGamma(n + 3/2))``; from 2 up it
-    evaluates the continued fraction of erfc from the tail.
+    evaluates the continued fraction of erfc from the tail.  Relative error is
+    below 1e-12 for x >= 0; x <= 0 gives 1.
     """
-    x = _col(x).cast("double")
-    terms = F.array(*[F.lit(c) for c in _LGAMMA_HALF])
-    series = F.aggregate(
-        F.transform(terms, lambda c, n: F.exp(-x * x + (2 * n + 1) * F.log(x) - c)),
-        F.lit(0.0), lambda acc, t: acc + t)
-    fraction = F.aggregate(
-        F.sequence(F.lit(_CONTINUED_FRACTION_DEPTH), F.lit(1), F.lit(-1)),
-        x, lambda acc, k: x + (k.cast("double") / 2.0) / acc)
-    tail = F.exp(-x * x) / (F.lit(_SQRT_PI) * fraction)
-    return (F.when(x.isNull(), F.lit(None).cast("double"))
-            .when(x <= 0.0, F.lit(1.0))
-            .when(x < 2.0, F.lit(1.0) - series)
-            .otherwise(tail))
-
-
-def chi2_sf_1df(stat) -> Column:
-    """Upper tail of chi-square with one degree of freedom."""
-    stat = _col(stat).cast("double")
-    return F.when(stat.isNull(), F.lit(None).cast("double")).otherwise(
-        erfc(F.sqrt(F.greatest(stat, F.lit(0.0)) / 2.0)))
-
-
-def normal_two_sided_p(z) -> Column:
-    """2 x (1 - Phi(|z|))."""
-    return erfc(F.abs(_col(z).cast("double")) / math.sqrt(2.0))
-
-
-def log_factorial(n) -> Column:
-    """ln(n!) for integer n >= 0: a table up to 29, Stirling's series above."""
-    n = _col(n)
-    z = n.cast("double") + 1.0
-    stirling = ((z - 0.5) * F.log(z) - z + F.lit(_HALF_LOG_TWO_PI)
-                + 1.0 / (12.0 * z) - 1.0 / (360.0 * F.pow(z, 3))
-                + 1.0 / (1260.0 * F.pow(z, 5)) - 1.0 / (1680.0 * F.pow(z, 7)))
-    table = F.array(*[F.lit(v) for v in _LOG_FACTORIAL])
-    return F.when(n < len(_LOG_FACTORIAL), F.element_at(table, (n + 1).cast("int"))).otherwise(stirling)
+    terms = ", ".join(_d(c) for c in _LGAMMA_HALF)
+    series = (f"aggregate(transform(array({terms}), (_erf_c, _erf_n) -> "
+              f"exp(-_erf_x * _erf_x + (2 * _erf_n + 1) * ln(_erf_x) - _erf_c)), 0D, (_erf_a, _erf_t) -> _erf_a + _erf_t)")
+    fraction = (f"aggregate(sequence({_CONTINUED_FRACTION_DEPTH}, 1, -1), _erf_x, "
+                f"(_erf_a, _erf_k) -> _erf_x + (CAST(_erf_k AS DOUBLE) / 2D) / _erf_a)")
+    body = (f"CASE WHEN _erf_x IS NULL THEN CAST(NULL AS DOUBLE) WHEN _erf_x <= 0D THEN 1D "
+            f"WHEN _erf_x < 2D THEN 1D - {series} "
+            f"ELSE exp(-_erf_x * _erf_x) / ({_d(_SQRT_PI)} * {fraction}) END")
+    return _bind(x, "_erf_x", body)
+
+
+def chi2_sf_1df_sql(stat: str) -> str:
+    """SQL text of the upper tail of chi-square with one degree of freedom."""
+    return _bind(stat, "_chi_s", f"CASE WHEN _chi_s IS NULL THEN CAST(NULL AS DOUBLE) ELSE "
+                                 f"{erfc_sql('sqrt(greatest(_chi_s, 0D) / 2D)')} END")
+
+
+def normal_two_sided_p_sql(z: str) -> str:
+    """SQL text of 2 x (1 - Phi(|z|))."""
+    return erfc_sql(f"abs(CAST(({z}) AS DOUBLE)) / {_d(math.sqrt(2.0))}")
+
+
+def log_factorial_sql(n: str) -> str:
+    """SQL text of ln(n!) for an integer n >= 0: a table up to 29, Stirling's series above."""
+    table = ", ".join(_d(v) for v in _LOG_FACTORIAL)
+    z = "(_lf_n + 1D)"
+    stirling = (f"(({z} - 0.5D) * ln({z}) - {z} + {_d(_HALF_LOG_TWO_PI)} + 1D / (12D * {z}) "
+                f"- 1D / (360D * power({z}, 3)) + 1D / (1260D * power({z}, 5)) - 1D / (1680D * power({z}, 7)))")
+    body = (f"CASE WHEN _lf_n < {len(_LOG_FACTORIAL)} THEN element_at(array({table}), CAST(_lf_n AS INT) + 1) "
+            f"ELSE {stirling} END")
+    return _bind(n, "_lf_n", body)
+
+
+def erfc(x: str) -> Column:
+    """Complementary error function of a SQL expression (a column name or text)."""
+    return F.expr(erfc_sql(x))
+
+
+def chi2_sf_1df(stat: str) -> Column:
+    """Upper tail of chi-square with one degree of freedom of a SQL expression."""
+    return F.expr(chi2_sf_1df_sql(stat))
+
+
+def normal_two_sided_p(z: str) -> Column:
+    """Two-sided normal p-value of a SQL expression."""
+    return F.expr(normal_two_sided_p_sql(z))
+
+
+def log_factorial(n: str) -> Column:
+    """ln(n!) of an integer SQL expression."""
+    return F.expr(log_factorial_sql(n))
 
 
 def round_half_even(x, digits: int) -> Column:

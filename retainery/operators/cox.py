@@ -244,7 +244,7 @@ def hazard_ratios(coefs: DataFrame, alpha: float = 0.05) -> DataFrame:
     c, se = F.col("coef"), F.col("se")
     return coefs.select("covariate", "coef", F.exp(c).alias("hazard_ratio"),
                         F.exp(c - F.lit(z) * se).alias("hr_lower"), F.exp(c + F.lit(z) * se).alias("hr_upper"),
-                        normal_two_sided_p(c / se).alias("p_value"))
+                        normal_two_sided_p("coef / se").alias("p_value"))
 
 
 def cox_fit_stats(spark, model: CoxModel) -> DataFrame:
@@ -394,7 +394,7 @@ def ph_test(collapsed: DataFrame, model: CoxModel, alpha: float = 0.05) -> DataF
     spark = collapsed.sparkSession
     df = spark.createDataFrame([(x, float(stats[j])) for j, x in enumerate(model.covariates)],
                                "covariate string, test_statistic double")
-    return df.withColumn("p_value", chi2_sf_1df(F.col("test_statistic"))).withColumn(
+    return df.withColumn("p_value", chi2_sf_1df("test_statistic")).withColumn(
         "violated", F.col("p_value") < alpha)
 
 

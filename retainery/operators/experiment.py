@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DECILE_LABELS, ExperimentSpec
-from ..functions.stats import chi2_sf_1df, log_factorial, round_half_even, z_critical
+from ..functions.stats import chi2_sf_1df, log_factorial_sql, round_half_even, z_critical
 from ..session import materialize
 
 KEYS_OVERALL = ("outcome",)
@@ -139,11 +139,10 @@ def with_chi_square(counts: DataFrame) -> DataFrame:
     margins = (a + b) * (c + d) * (a + c) * (b + d)
     chi2 = F.try_divide(n * F.pow(a * d - b * c, 2), margins)
     expected = [F.try_divide(r * k, n) for r in (a + b, c + d) for k in (a + c, b + d)]
-    return counts.withColumns({
-        "chi2": chi2,
-        "chi2_p": chi2_sf_1df(chi2),
-        "min_expected": F.least(*expected),
-    }).withColumn("valid", F.coalesce(F.col("min_expected") >= 5.0, F.lit(False)))
+    return counts.withColumns({"chi2": chi2, "min_expected": F.least(*expected)}).withColumns({
+        "chi2_p": chi2_sf_1df("chi2"),
+        "valid": F.coalesce(F.col("min_expected") >= 5.0, F.lit(False)),
+    })
 
 
 def fisher_p_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -161,9 +160,10 @@ def fisher_p_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
                       F.col("successes_control").alias("x_obs"))
     t = t.where(~((F.col("nc") == 0) | (F.col("nt") == 0) | (F.col("k") == 0) | (F.col("k") == F.col("n"))))
 
-    def lp(x: Column) -> Column:
-        return (-log_factorial(x) - log_factorial(F.col("nc") - x)
-                - log_factorial(F.col("k") - x) - log_factorial(F.col("nt") - F.col("k") + x))
+    def lp(x: str) -> str:
+        """SQL text of the log hypergeometric term at ``x`` up to a constant."""
+        return (f"(-{log_factorial_sql(x)} - {log_factorial_sql(f'nc - ({x})')} "
+                f"- {log_factorial_sql(f'k - ({x})')} - {log_factorial_sql(f'nt - k + ({x})')})")
 
     dn = F.col("n").cast("double")
     sd = F.sqrt(F.col("nc") * F.col("k").cast("double") * (dn - F.col("k")) * (dn - F.col("nc"))
@@ -175,15 +175,16 @@ def fisher_p_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     t = t.withColumns({
         "from": F.greatest(F.col("lo"), F.floor(F.col("mode") - _FISHER_WIDTH_SD * F.col("sd") - 1).cast("long")),
         "to": F.least(F.col("hi"), F.ceil(F.col("mode") + _FISHER_WIDTH_SD * F.col("sd") + 1).cast("long")),
-        "lp_mode": lp(F.col("mode")),
-        "lp_obs": lp(F.col("x_obs")),
+        "lp_mode": F.expr(lp("mode")),
+        "lp_obs": F.expr(lp("x_obs")),
     })
     n_chunks = F.floor((F.col("to") - F.col("from")) / _FISHER_CHUNK).cast("long")
     chunks = t.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)))
     start = F.col("from") + F.col("chunk") * _FISHER_CHUNK
     stop = F.least(F.col("to"), start + (_FISHER_CHUNK - 1))
     pts = chunks.withColumn("x", F.explode(F.sequence(start, stop)))
-    rel = lp(F.col("x")) - F.col("lp_mode")
+    pts = pts.withColumn("rel", F.expr(lp("x")) - F.col("lp_mode"))
+    rel = F.col("rel")
     obs = F.col("lp_obs") - F.col("lp_mode")
     w = F.exp(rel)
     agg = pts.groupBy(*keys).agg(

@@ -231,7 +231,7 @@ def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
     chi2 = F.try_divide(F.pow(F.col("o_minus_e"), 2), F.col("var"))
     key = F.concat(_key_part(F.col("stage_a")), F.lit("_vs_"), _key_part(F.col("stage_b")))
     return terms.select("stage_a", "stage_b", key.alias("pair_key"), chi2.alias("chi2"),
-                        chi2_sf_1df(chi2).alias("p_value"))
+                        chi2_sf_1df("try_divide(power(o_minus_e, 2), var)").alias("p_value"))
 
 
 def _key_part(c: Column) -> Column:
