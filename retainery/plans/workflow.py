@@ -106,11 +106,11 @@ class Workflow:
 
     @property
     def collapsed(self) -> DataFrame:
-        """Players counted by (covariates, duration, event), from the profile counts."""
-        def build():
-            cube = self._design(self._derive(self.profile_counts, (WEIGHT,)), (WEIGHT,))
-            return CX.collapse(cube, self.survival_config.covariates, WEIGHT)
-        return self._get("collapsed", build)
+        """Players counted by (covariates, duration, event): a projection of the
+        checkpointed profile counts.  Its rows are already distinct raw profiles,
+        and every Cox statistic is a weighted sum, so no second grouping or
+        checkpoint is needed."""
+        return self._get("collapsed", lambda: self._design(self._derive(self.profile_counts, (WEIGHT,)), (WEIGHT,)))
 
     @property
     def fit(self) -> SurvivalFit:
