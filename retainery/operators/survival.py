@@ -161,6 +161,17 @@ def km_overall(data: DataFrame) -> DataFrame:
     return km.select("time_days", "n_at_risk", "n_events", "n_censored", "survival_prob")
 
 
+def km_confidence(data: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The overall Kaplan-Meier curve with its log-log Greenwood band.
+
+    ``V = sum d / (n (n - d))`` runs over event times up to t and the band is
+    ``S ^ exp(+- z sqrt(V) / ln S)``; it is [1, 1] where S = 1 and [0, 0] where
+    S = 0.  One aggregate by duration, then running sums over the (tiny) timeline.
+    """
+    km = _km_from_life(life_table(data), (), alpha)
+    return km.select("time_days", "n_at_risk", "n_events", "survival_prob", "greenwood", "ci_lower", "ci_upper")
+
+
 def km_stratified(data: DataFrame, by: str = "lifecycle_stage", alpha: float = 0.05,
                   strata: Sequence[str] = STAGES) -> DataFrame:
     """One Kaplan-Meier curve per configured stratum that is present."""

@@ -198,6 +198,11 @@ def km_stratified(spark, folder):
     return SV.km_stratified(_flow(spark, folder).survival_data)
 
 
+def km_confidence(spark, folder):
+    """Overall survival curve with its 95% log-log confidence band."""
+    return SV.km_confidence(SV.duration_event(_players(spark, folder)))
+
+
 def survival_summary(spark, folder):
     return SV.survival_summary(SV.duration_event(_players(spark, folder)))
 
@@ -217,6 +222,12 @@ def design_rank(spark, folder):
                                  "constant_columns string")
 
 
+def cox_design(spark, folder):
+    """Per player Cox covariates: session rate, frequency bin and arm dummies."""
+    design = SV.cox_design_columns()
+    return _flow(spark, folder).features.select("userid", *[c.alias(n) for n, c in design.items()])
+
+
 def cox_fit(spark, folder):
     return CX.model_table(spark, _flow(spark, folder).fit.model)
 
@@ -247,6 +258,12 @@ def partial_hazard(spark, folder):
     return _flow(spark, folder).combined.select("userid", "partial_hazard")
 
 
+def median_survival(spark, folder):
+    """Per player predicted median survival: the first observed day whose
+    survival probability is at most one half, else null."""
+    return _flow(spark, folder).combined.select("userid", "predicted_median_survival")
+
+
 def risk_groups(spark, folder):
     return _flow(spark, folder).combined.select("userid", "risk_group")
 
@@ -468,6 +485,12 @@ def experiment_overview(spark, folder):
 
 # ---------------------------------------------------------------- sources and sinks
 
+def parquet_scan(spark, folder):
+    """The experiment export read back as a phase output would be, by path."""
+    from .sources.tables import parquet_scan as scan, table_path
+    return scan(spark, table_path(folder, "gate_players"))
+
+
 def table_fingerprint(spark, folder):
     return IO.table_fingerprint(_players(spark, folder))
 
