@@ -207,6 +207,13 @@ def cox_fit(collapsed: DataFrame, covariates: Sequence[str] = COX_COVARIATES,
     iterations = 0
     for iterations in range(1, config.max_iterations + 1):
         step = np.linalg.solve(info, grad)
+        if np.max(np.abs(step)) < config.tolerance:
+            # Newton converges quadratically: a step this small lands on the
+            # maximiser to far below the tolerance, and the likelihood and
+            # information there differ from the current ones by O(|step|^2)
+            # and O(|step|), so the step is taken without another evaluation.
+            beta = beta + step
+            break
         t = 1.0
         while True:
             cand = beta + t * step
@@ -218,8 +225,6 @@ def cox_fit(collapsed: DataFrame, covariates: Sequence[str] = COX_COVARIATES,
                 raise ValueError("Cox fit did not improve the likelihood")
         beta, ll, grad, info = cand, ll_c, grad_c, info_c
         _LOG.debug("Cox step %d: |step| %.3g, halving %.3g, LL %.12g", iterations, np.max(np.abs(step)), t, ll)
-        if np.max(np.abs(t * step)) < config.tolerance:
-            break
     else:
         raise ValueError("Cox fit did not converge")
     if not (np.isfinite(ll) and np.all(np.isfinite(beta))):

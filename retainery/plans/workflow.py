@@ -112,21 +112,29 @@ class Workflow:
         checkpoint is needed."""
         return self._get("collapsed", lambda: self._design(self._derive(self.profile_counts, (WEIGHT,)), (WEIGHT,)))
 
+    @property
+    def model(self) -> CX.CoxModel:
+        return self._get("model", lambda: CX.cox_fit(self.collapsed, self.survival_config.covariates,
+                                                      self.survival_config))
+
+    @property
+    def baseline(self) -> list:
+        """Breslow baseline at every observed duration; only predictions need it."""
+        return self._get("baseline", lambda: CX.baseline_hazard(self.collapsed, self.model))
+
+    @property
+    def cuts(self) -> list:
+        """Partial-hazard percentiles splitting the risk groups; only predictions need them."""
+        return self._get("cuts", lambda: CX.risk_cuts(self.collapsed, self.model, self.survival_config.risk_cuts))
+
     @property
     def fit(self) -> SurvivalFit:
-        def build():
-            collapsed = self.collapsed
-            model = CX.cox_fit(collapsed, self.survival_config.covariates, self.survival_config)
-            baseline = CX.baseline_hazard(collapsed, model)
-            cuts = CX.risk_cuts(collapsed, model, self.survival_config.risk_cuts)
-            return SurvivalFit(collapsed, model, baseline, cuts)
-        return self._get("fit", build)
+        return SurvivalFit(self.collapsed, self.model, self.baseline, self.cuts)
 
     def _predict(self, frame: DataFrame) -> DataFrame:
-        f = self.fit
         design = SV.cox_design_columns()
         return CX.prediction_columns(frame.withColumn("version_gate_40", design["version_gate_40"]),
-                                     f.model, f.baseline, f.cuts, self.survival_config)
+                                     self.model, self.baseline, self.cuts, self.survival_config)
 
     @property
     def combined(self) -> DataFrame:

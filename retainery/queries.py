@@ -229,25 +229,25 @@ def cox_design(spark, folder):
 
 
 def cox_fit(spark, folder):
-    return CX.model_table(spark, _flow(spark, folder).fit.model)
+    return CX.model_table(spark, _flow(spark, folder).model)
 
 
 def hazard_ratios(spark, folder):
-    return CX.hazard_ratios(CX.model_table(spark, _flow(spark, folder).fit.model))
+    return CX.hazard_ratios(CX.model_table(spark, _flow(spark, folder).model))
 
 
 def cox_fit_stats(spark, folder):
-    return CX.cox_fit_stats(spark, _flow(spark, folder).fit.model)
+    return CX.cox_fit_stats(spark, _flow(spark, folder).model)
 
 
 def concordance_index(spark, folder):
-    f = _flow(spark, folder).fit
-    return CX.concordance_index(f.collapsed, f.model)
+    wf = _flow(spark, folder)
+    return CX.concordance_index(wf.collapsed, wf.model)
 
 
 def ph_test(spark, folder):
-    f = _flow(spark, folder).fit
-    return CX.ph_test(f.collapsed, f.model)
+    wf = _flow(spark, folder)
+    return CX.ph_test(wf.collapsed, wf.model)
 
 
 def strongest_risk_driver(spark, folder):
