@@ -157,3 +157,16 @@ class ExperimentSpec:
     impact_confidence_constant: float = 0.5
     balance_covariates: tuple[str, ...] = ("sessions_per_day", "engagement_score", "lifecycle_stage")
     balance_threshold: float = 0.25
+
+
+@dataclass(frozen=True)
+class UploadConfig:
+    """How the raw upload log becomes one row per player.
+
+    The observation window starts 2026-03-02 00:00 UTC and lasts 14 days; the
+    excluded id is the QA test device, whose uploads are not player data.
+    """
+    window_start: str = "2026-03-02 00:00:00"
+    window_days: int = 14
+    arms: tuple[str, ...] = ("gate_30", "gate_40")
+    excluded_ids: tuple[int, ...] = (777000000000001,)

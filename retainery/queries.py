@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .config import STAGES
+from .config import STAGES, UploadConfig
 from .operators import checks as CK
 from .operators import cox as CX
 from .operators import decisions as DC
@@ -20,6 +20,7 @@ from .operators import experiment as EX
 from .operators import features as FE
 from .operators import profile as PR
 from .operators import survival as SV
+from .operators import uploads as UP
 from .plans import jobs as JB
 from .plans.workflow import Workflow
 from .session import scratch_path
@@ -86,6 +87,13 @@ def categorical_profile(spark, folder):
     return PR.categorical_profile(_uploads(spark, folder), "version")
 
 
+def upload_snapshots(spark, folder, config: UploadConfig = UploadConfig()):
+    """One clean row per player from the raw upload log: the latest valid
+    snapshot inside the observation window, test devices left out."""
+    return UP.consolidate_uploads(_uploads(spark, folder), config.window_start, config.window_days,
+                                  config.arms, config.excluded_ids)
+
+
 def distinct_values(spark, folder):
     return FE.distinct_values(_uploads(spark, folder), "version").select("position", "value")
 
