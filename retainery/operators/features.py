@@ -255,9 +255,40 @@ def segment_filter(df: DataFrame, stages: Sequence[str] | None = None,
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Sorted distinct non-null values, numbered 1..n in ascending order."""
+    """Sorted distinct non-null values, numbered 1..n in ascending order.
+
+    The number of distinct values grows with the data (free text such as junk
+    labels), so the numbering is distributed rather than a single-task window."""
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    return with_position(values, [F.col("value").asc()])
+    return number_sorted(values, [F.col("value").asc()])
+
+
+_ROW_BITS = 33
+
+
+def number_sorted(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows 1..n in ``order`` without gathering them into one task.
+
+    A global sort range-partitions the rows; ``monotonically_increasing_id``
+    then holds each row's partition (upper bits) and index within it (lower 33
+    bits).  The sorted rows are checkpointed so that every pass sees the same
+    partitions, the rows per partition are counted (one small row per
+    partition), and each row's number is the rows of earlier partitions plus
+    its index plus one.
+    """
+    from ..session import materialize
+    spark = df.sparkSession
+    ids = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_id"), _ROW_BITS)
+    sizes = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, running = [], 0
+    for row in sorted(sizes, key=lambda r: r["_part"]):
+        offsets.append((int(row["_part"]), running))
+        running += int(row["_n"])
+    table = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    index = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    out = ids.withColumn("_part", part).join(F.broadcast(table), "_part")
+    return out.select(*df.columns, (F.col("_offset") + index + 1).cast("long").alias(name))
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

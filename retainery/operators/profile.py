@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import STAGES
-from .features import sessions_per_day
+from .features import number_sorted, sessions_per_day
 
 
 def dataset_characteristics(raw: DataFrame, control: str = "gate_30", treatment: str = "gate_40") -> DataFrame:
@@ -116,13 +116,26 @@ def lifecycle_distribution(df: DataFrame, stages: Sequence[str] = STAGES) -> Dat
                                             F.lit(0.0)))
 
 
-def category_share(df: DataFrame, column: str) -> DataFrame:
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(
+def category_share(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
+    """Per category column and observed non-null value: players, share of the
+    column's non-null rows, and rank by players (ties by value), from 1.
+
+    All columns are counted in one pass (each row unpivoted to one
+    (column, value) pair per column).  Values may be many (free text), so the
+    ranking is a distributed numbering; each column's total and first position
+    come from one small aggregate by column."""
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in cols])
+    counts = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n_players"))
-    total = F.sum("n_players").over(Window.partitionBy())
-    rank = F.row_number().over(Window.orderBy(F.col("n_players").desc(), F.col("value").asc()))
-    return counts.select(F.lit(column).alias("column_name"), "value", "n_players",
-                         (F.col("n_players") / total).alias("share"), rank.cast("long").alias("rank"))
+    ranked = number_sorted(counts, [F.col("column_name").asc(), F.col("n_players").desc(), F.col("value").asc()],
+                           "_pos")
+    per_column = ranked.groupBy("column_name").agg(F.sum("n_players").alias("_total"), F.min("_pos").alias("_first"))
+    out = ranked.join(F.broadcast(per_column), "column_name")
+    return out.select("column_name", "value", "n_players",
+                      (F.col("n_players") / F.col("_total").cast("double")).alias("share"),
+                      (F.col("_pos") - F.col("_first") + 1).cast("long").alias("rank"))
 
 
 CORRELATION_COLUMNS = ("sum_gamerounds", "sessions_per_day", "engagement_score", "progression_proxy",

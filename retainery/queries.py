@@ -375,11 +375,7 @@ def best_survival_segment(spark, folder):
 
 def category_share(spark, folder):
     master = _flow(spark, folder).master
-    parts = [PR.category_share(master, c) for c in ("lifecycle_stage", "risk_group", "action_category", "version")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return PR.category_share(master, ("lifecycle_stage", "risk_group", "action_category", "version"))
 
 
 def correlation_matrix(spark, folder):

@@ -107,3 +107,33 @@ def test_partitioning_does_not_change_features(ten):
     a = sorted(FE.feature_store(ten).collect())
     b = sorted(FE.feature_store(ten.repartition(7)).collect())
     assert a == b
+
+
+def test_number_sorted_matches_python_order(spark):
+    from pyspark.sql import functions as F
+    from retainery.operators.features import number_sorted
+    # Made-up values over many partitions, with repeats in the sort key.
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") % 311).alias("k"), F.col("id").cast("string").alias("v"))
+    got = number_sorted(df, [F.col("k").desc(), F.col("v").asc()]).collect()
+    want = sorted(((r.k, r.v) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert sorted(r.position for r in got) == list(range(1, 5001))
+    by_pos = {r.position: (r.k, r.v) for r in got}
+    assert [by_pos[i + 1] for i in range(5000)] == want
+
+
+def test_category_share_against_python(spark):
+    from collections import Counter
+    from retainery.operators.profile import category_share
+    # Made-up rows with nulls and tied counts.
+    rows = [("a", "x"), ("b", "x"), ("a", None), ("c", "y"), ("b", "y"), (None, "y"), ("a", "z"), ("d", "z")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    got = {(r.column_name, r.value): (r.n_players, r.share, r.rank) for r in category_share(df, ["p", "q"]).collect()}
+    want = {}
+    for i, col in enumerate(["p", "q"]):
+        counts = Counter(r[i] for r in rows if r[i] is not None)
+        total = sum(counts.values())
+        order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        for rank, (v, n) in enumerate(order, start=1):
+            want[(col, v)] = (n, n / total, rank)
+    assert got == want
