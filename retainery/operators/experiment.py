@@ -268,12 +268,17 @@ def segment_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(), weight
     """Segment effects with their tests and corrected p-values, one row per
     (dimension, segment, outcome) whose arms both hold at least the minimum.
 
-    The counts feed both the chi-square rows and the Fisher support; within one
-    plan their shuffle is reused, so the player rows are read once.  The tested
-    result is report-sized and checkpointed, so later reports reuse it."""
+    The counts are report-sized (one row per segment and outcome), so they are
+    gathered into one partition: a single partition satisfies every later
+    grouping, join and window, and the tests and corrections add no shuffles.
+    Fisher runs only where chi-square is invalid (an expected count below 5),
+    where the hypergeometric support is at most a few hundred points.  The
+    counts feed both the chi-square rows and the Fisher support; within one plan
+    their shuffle is reused, so the player rows are read once.  The tested result
+    is checkpointed, so later reports reuse it."""
     counts = outcome_counts(df, spec, spec.dimensions, weight)
     counts = counts.where((F.col("rows_control") >= spec.min_segment_arm_size)
-                          & (F.col("rows_treatment") >= spec.min_segment_arm_size))
+                          & (F.col("rows_treatment") >= spec.min_segment_arm_size)).coalesce(1)
     eff = with_effects(counts, spec)
     tested = with_tests(eff, KEYS_SEGMENT)
     corrected = adjust_p(tested, spec.correction, "raw_p", KEYS_SEGMENT, "corrected_p")
@@ -297,7 +302,7 @@ def effects_with_tests(frame: DataFrame) -> DataFrame:
 
 def overall_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(), weight: str | None = None) -> DataFrame:
     """Overall effects per outcome with chi-square, Fisher and the chosen p."""
-    eff = with_effects(outcome_counts(df, spec, weight=weight), spec)
+    eff = with_effects(outcome_counts(df, spec, weight=weight).coalesce(1), spec)
     return materialize(with_tests(eff, KEYS_OVERALL).withColumn("p_value", F.col("raw_p")))
 
 
