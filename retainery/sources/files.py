@@ -95,10 +95,12 @@ def path_digest(spark: SparkSession, path: str) -> tuple[int, str]:
     """Total bytes and one SHA-256 for a file or a folder of data files.
 
     A single file's digest is the SHA-256 of its bytes; a folder's is the SHA-256
-    of its files' digests in name order.
+    of its files' digests in name order.  A path without data files raises.
     """
     d = file_digests(spark, path)
     rows = d.select(F.regexp_extract("file", r"([^/]+)$", 1).alias("name"), "bytes", "sha256").collect()
+    if not rows:
+        raise FileNotFoundError(f"no data files under {path}")
     rows = sorted(rows, key=lambda r: r["name"])
     total = sum(r["bytes"] for r in rows)
     if len(rows) == 1:
