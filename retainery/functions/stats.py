@@ -76,14 +76,19 @@ def normal_two_sided_p_sql(z: str) -> str:
 
 
 def log_factorial_sql(n: str) -> str:
-    """SQL text of ln(n!) for an integer n >= 0: a table up to 29, Stirling's series above."""
+    """SQL text of ln(n!) for an integer n >= 0: a table up to 29, Stirling's series above.
+
+    ``n`` is repeated inline rather than bound through a higher-order function,
+    so the expression stays in generated code; it is evaluated for every point
+    of a Fisher support, and callers pass cheap arithmetic on columns.
+    """
     table = ", ".join(_d(v) for v in _LOG_FACTORIAL)
-    z = "(_lf_n + 1D)"
+    v = f"({n})"
+    z = f"(CAST({v} AS DOUBLE) + 1D)"
     stirling = (f"(({z} - 0.5D) * ln({z}) - {z} + {_d(_HALF_LOG_TWO_PI)} + 1D / (12D * {z}) "
                 f"- 1D / (360D * power({z}, 3)) + 1D / (1260D * power({z}, 5)) - 1D / (1680D * power({z}, 7)))")
-    body = (f"CASE WHEN _lf_n < {len(_LOG_FACTORIAL)} THEN element_at(array({table}), CAST(_lf_n AS INT) + 1) "
-            f"ELSE {stirling} END")
-    return _bind(n, "_lf_n", body)
+    return (f"(CASE WHEN {v} < {len(_LOG_FACTORIAL)} THEN element_at(array({table}), CAST({v} AS INT) + 1) "
+            f"ELSE {stirling} END)")
 
 
 def erfc(x: str) -> Column:
