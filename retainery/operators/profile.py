@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import STAGES
+from ..session import materialize
 from .features import number_sorted, sessions_per_day
 
 
@@ -58,8 +59,10 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE_COLU
 def categorical_profile(df: DataFrame, column: str = "version") -> DataFrame:
     """Per distinct non-null value: rows, the column's cardinality and the mode
     (most rows; ties to the value first in code-point order)."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    # The counts feed both the head figures and the returned rows; checkpointed,
+    # the table is scanned once.
+    counts = materialize(df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("n_rows")))
     head = counts.agg(F.count(F.lit(1)).alias("card"),
                       F.min_by("value", F.struct((-F.col("n_rows")).alias("k"), F.col("value").alias("v")))
                       .alias("mode")).first()
