@@ -113,12 +113,15 @@ def require_checks(checks: DataFrame, label: str) -> None:
 
 # ---------------------------------------------------------------- Kaplan-Meier
 
-def life_table(data: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per stratum and observed duration: players, events and censored rows."""
+def life_table(data: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Per stratum and observed duration: players, events and censored rows.
+
+    ``weight`` names a count column when each row stands for several players."""
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     return data.groupBy(*by, F.col("duration").alias("time_days")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("event") == 1).alias("n_events"),
-        F.count_if(F.col("event") == 0).alias("n_censored"))
+        F.sum(w).alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("event") == 1, w)), F.lit(0).cast("long")).alias("n_events"),
+        F.coalesce(F.sum(F.when(F.col("event") == 0, w)), F.lit(0).cast("long")).alias("n_censored"))
 
 
 def _km_from_life(life: DataFrame, by: Sequence[str], alpha: float = 0.05) -> DataFrame:
@@ -173,10 +176,10 @@ def km_confidence(data: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 
 def km_stratified(data: DataFrame, by: str = "lifecycle_stage", alpha: float = 0.05,
-                  strata: Sequence[str] = STAGES) -> DataFrame:
+                  strata: Sequence[str] = STAGES, weight: str | None = None) -> DataFrame:
     """One Kaplan-Meier curve per configured stratum that is present."""
     rows = data.where(F.col(by).isin(list(strata)))
-    km = _km_from_life(life_table(rows, [by]), [by], alpha)
+    km = _km_from_life(life_table(rows, [by], weight), [by], alpha)
     return km.select("time_days", "survival_prob", F.col(by).alias("lifecycle_stage"), "ci_lower", "ci_upper",
                      F.col("n_players").cast("long"), F.col("stratum_events").cast("long").alias("n_events"))
 
@@ -209,7 +212,7 @@ def pair_key(a: str, b: str) -> str:
 
 
 def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
-                     strata: Sequence[str] = STAGES) -> DataFrame:
+                     strata: Sequence[str] = STAGES, weight: str | None = None) -> DataFrame:
     """Two-group log-rank test for every pair of non-empty strata.
 
     One pass builds the life table (strata x distinct durations), which is
@@ -217,7 +220,7 @@ def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
     and the pairs (an equi-join on time), are derived from that small table.
     """
     rows = data.where(F.col(by).isin(list(strata)))
-    life = materialize(life_table(rows, [by]))
+    life = materialize(life_table(rows, [by], weight))
     times = [r[0] for r in life.select("time_days").distinct().collect()]
     if len(times) > MAX_TIMELINE:
         raise ValueError(f"{len(times)} distinct durations exceed the supported {MAX_TIMELINE}")

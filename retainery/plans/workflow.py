@@ -96,6 +96,17 @@ class Workflow:
     def survival_data(self) -> DataFrame:
         return self._get("survival_data", lambda: SV.survival_dataset(self.features))
 
+    @property
+    def survival_counts(self) -> DataFrame:
+        """Players counted by (stage, duration, event) through the profile counts:
+        the input of the curves and log-rank tests, bounded by the distinct raw
+        profiles rather than by players."""
+        def build():
+            d, e = SV.duration_event_columns(F.col("retention_1"), F.col("retention_7"))
+            derived = self._derive(self.profile_counts, (WEIGHT,))
+            return derived.select("lifecycle_stage", d.alias("duration"), e.alias("event"), WEIGHT)
+        return self._get("survival_counts", build)
+
     # ------------------------------------------------------------ phase 2
 
     @staticmethod

@@ -203,7 +203,7 @@ def km_overall(spark, folder):
 
 
 def km_stratified(spark, folder):
-    return SV.km_stratified(_flow(spark, folder).survival_data)
+    return SV.km_stratified(_flow(spark, folder).survival_counts, weight="cnt")
 
 
 def km_confidence(spark, folder):
@@ -216,11 +216,11 @@ def survival_summary(spark, folder):
 
 
 def logrank_pairwise(spark, folder):
-    return SV.logrank_pairwise(_flow(spark, folder).survival_data)
+    return SV.logrank_pairwise(_flow(spark, folder).survival_counts, weight="cnt")
 
 
 def logrank_adjusted(spark, folder, method: str = "none"):
-    return SV.logrank_adjusted(SV.logrank_pairwise(_flow(spark, folder).survival_data), method)
+    return SV.logrank_adjusted(SV.logrank_pairwise(_flow(spark, folder).survival_counts, weight="cnt"), method)
 
 
 def design_rank(spark, folder):
@@ -282,7 +282,7 @@ def survival_predictions(spark, folder):
 
 def survival_curve_check(spark, folder):
     wf = _flow(spark, folder)
-    return SV.survival_curve_check(SV.km_stratified(wf.survival_data), wf.predictions)
+    return SV.survival_curve_check(SV.km_stratified(wf.survival_counts, weight="cnt"), wf.predictions)
 
 
 # ---------------------------------------------------------------- decisions

@@ -71,3 +71,26 @@ def test_verdict_is_one_of_three(spark, sf0001):
     assert row.decision in {"DEPLOY GLOBALLY", "TARGETED DEPLOYMENT", "DO NOT DEPLOY"}
     if not row.significant:
         assert row.decision == "DO NOT DEPLOY"
+
+
+def test_weighted_curves_and_logrank_equal_player_rows(flow):
+    from retainery.operators import survival as SV
+
+    def rows(df, key):
+        return {tuple(r[k] for k in key): r.asDict() for r in df.collect()}
+
+    weighted = rows(SV.km_stratified(flow.survival_counts, weight="cnt"), ("lifecycle_stage", "time_days"))
+    direct = rows(SV.km_stratified(flow.survival_data), ("lifecycle_stage", "time_days"))
+    assert weighted.keys() == direct.keys()
+    for k, r in direct.items():
+        for c, v in r.items():
+            if isinstance(v, float):
+                assert weighted[k][c] == pytest.approx(v, rel=1e-12, abs=1e-15)
+            else:
+                assert weighted[k][c] == v
+    lw = rows(SV.logrank_pairwise(flow.survival_counts, weight="cnt"), ("pair_key",))
+    ld = rows(SV.logrank_pairwise(flow.survival_data), ("pair_key",))
+    assert lw.keys() == ld.keys()
+    for k, r in ld.items():
+        assert lw[k]["chi2"] == pytest.approx(r["chi2"], rel=1e-9)
+        assert lw[k]["p_value"] == pytest.approx(r["p_value"], rel=1e-9, abs=1e-300)
