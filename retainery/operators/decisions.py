@@ -182,11 +182,15 @@ def segment_summary(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_
                     F.col("n_players").cast("long"), "pct", *[F.round(F.col(c), 4).alias(c) for c in stat_cols])
 
 
-def segment_mix(decisions: DataFrame) -> DataFrame:
+def segment_mix(decisions: DataFrame, weight: str | None = None) -> DataFrame:
+    """Within each action, players by risk group and by stage, with shares.
+    ``weight`` names a count column when each row stands for several players."""
     pairs = F.array(F.struct(F.lit("risk_group").alias("dimension"), F.col("risk_group").alias("value")),
                     F.struct(F.lit("lifecycle_stage").alias("dimension"), F.col("lifecycle_stage").alias("value")))
-    g = decisions.select("action_category", F.inline(pairs)).groupBy("action_category", "dimension", "value").agg(
-        F.count(F.lit(1)).alias("n_players"))
+    n = F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
+    extra = [weight] if weight else []
+    g = decisions.select("action_category", F.inline(pairs), *extra).groupBy(
+        "action_category", "dimension", "value").agg(n.alias("n_players"))
     share = F.col("n_players") / F.sum("n_players").over(Window.partitionBy("action_category", "dimension"))
     return g.withColumn("share", share)
 

@@ -71,9 +71,14 @@ def categorical_profile(df: DataFrame, column: str = "version") -> DataFrame:
                          (F.col("value") == F.lit(head["mode"])).alias("is_mode"))
 
 
-def ordinal_profile(df: DataFrame, column: str = "session_frequency_bin") -> DataFrame:
+def _players(weight: str | None) -> Column:
+    """Players a row stands for: one, or the count in ``weight``."""
+    return F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
+
+
+def ordinal_profile(df: DataFrame, column: str = "session_frequency_bin", weight: str | None = None) -> DataFrame:
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("long").alias("bin")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+        _players(weight).alias("n_rows"))
     s = counts.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"), F.count(F.lit(1)).alias("card")).first()
     return counts.select("bin", "n_rows", F.lit(s["lo"]).cast("long").alias("min_code"),
                          F.lit(s["hi"]).cast("long").alias("max_code"),
@@ -105,9 +110,9 @@ def data_quality(df: DataFrame) -> DataFrame:
                           .otherwise("PASS"))
 
 
-def lifecycle_distribution(df: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+def lifecycle_distribution(df: DataFrame, stages: Sequence[str] = STAGES, weight: str | None = None) -> DataFrame:
     """All five stages in canonical order, with counts (0 when empty) and percent."""
-    counts = df.groupBy("lifecycle_stage").agg(F.count(F.lit(1)).alias("n"))
+    counts = df.groupBy("lifecycle_stage").agg(_players(weight).alias("n"))
     domain = df.sparkSession.createDataFrame([(s, i + 1) for i, s in enumerate(stages)],
                                              "lifecycle_stage string, stage_order bigint")
     joined = domain.join(F.broadcast(counts.where(F.col("lifecycle_stage").isin(list(stages)))),
@@ -291,14 +296,15 @@ def retention_by_arm(df: DataFrame, arm: str = "version",
         *[F.avg(F.col(o).cast("double")).alias(f"{o}_rate") for o in outcomes])
 
 
-def journey_flows(master: DataFrame) -> DataFrame:
+def journey_flows(master: DataFrame, weight: str | None = None) -> DataFrame:
     links = F.array(
         F.struct(F.lit("stage_to_risk").alias("step"), F.col("lifecycle_stage").alias("source"),
                  F.col("risk_group").alias("target")),
         F.struct(F.lit("risk_to_action").alias("step"), F.col("risk_group").alias("source"),
                  F.col("action_category").alias("target")))
-    return master.select(F.inline(links)).groupBy("step", "source", "target").agg(
-        F.count(F.lit(1)).alias("n_players"))
+    extra = [weight] if weight else []
+    return master.select(F.inline(links), *extra).groupBy("step", "source", "target").agg(
+        _players(weight).alias("n_players"))
 
 
 def survival_kpis(master: DataFrame, high_risk: str = "High Churn Risk") -> DataFrame:

@@ -86,6 +86,12 @@ class Workflow:
     def _derive(self, frame: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         return FE.derive_features(frame, self.feature_stats, self.features_config, keep)
 
+    @property
+    def feature_counts(self) -> DataFrame:
+        """The feature columns per distinct raw profile, with its player count in
+        ``cnt``: what count-only reports aggregate instead of player rows."""
+        return self._get("feature_counts", lambda: self._derive(self.profile_counts, (WEIGHT,)))
+
     # ------------------------------------------------------------ phase 1
 
     @property
@@ -204,6 +210,12 @@ class Workflow:
     def _cube_decided(self) -> DataFrame:
         return self._get("cube_decided", lambda: self._decide(self._cube_combined))
 
+    @property
+    def decision_counts(self) -> DataFrame:
+        """Features, predictions and decisions per distinct raw profile, with its
+        player count in ``cnt``."""
+        return self._cube_decided
+
     @property
     def deciles(self) -> list:
         return self._get("deciles", lambda: DC.decile_edges(self._cube_decided, weight=WEIGHT))

@@ -161,11 +161,11 @@ def numeric_profile(spark, folder):
 
 
 def ordinal_profile(spark, folder):
-    return PR.ordinal_profile(_flow(spark, folder).features)
+    return PR.ordinal_profile(_flow(spark, folder).feature_counts, weight="cnt")
 
 
 def lifecycle_distribution(spark, folder):
-    return PR.lifecycle_distribution(_flow(spark, folder).features)
+    return PR.lifecycle_distribution(_flow(spark, folder).feature_counts, weight="cnt")
 
 
 def retention_by_arm(spark, folder):
@@ -316,7 +316,9 @@ def segment_summary(spark, folder):
 
 
 def segment_mix(spark, folder):
-    return DC.segment_mix(_flow(spark, folder).decisions())
+    wf = _flow(spark, folder)
+    wf.decisions()  # enforces the minimum number of players
+    return DC.segment_mix(wf.decision_counts, weight="cnt")
 
 
 def rule_audit(spark, folder):
@@ -362,7 +364,7 @@ def player_lookup(spark, folder, userid: int | None = None):
 
 
 def journey_flows(spark, folder):
-    return PR.journey_flows(_flow(spark, folder).master)
+    return PR.journey_flows(_flow(spark, folder).decision_counts, weight="cnt")
 
 
 def survival_kpis(spark, folder):
@@ -504,7 +506,8 @@ def parquet_sink_verified(spark, folder):
 
 
 def csv_export(spark, folder):
-    dist = PR.lifecycle_distribution(_flow(spark, folder).features).select("lifecycle_stage", "n_players", "pct")
+    dist = PR.lifecycle_distribution(_flow(spark, folder).feature_counts, weight="cnt").select(
+        "lifecycle_stage", "n_players", "pct")
     path = scratch_path(spark, "lifecycle_csv")
     order = [F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("lifecycle_stage"))]
     IO.csv_export(dist, path, single_file=True, order=order)

@@ -94,3 +94,18 @@ def test_weighted_curves_and_logrank_equal_player_rows(flow):
     for k, r in ld.items():
         assert lw[k]["chi2"] == pytest.approx(r["chi2"], rel=1e-9)
         assert lw[k]["p_value"] == pytest.approx(r["p_value"], rel=1e-9, abs=1e-300)
+
+
+def test_count_reports_from_profiles_equal_player_rows(flow):
+    from retainery.operators import decisions as DC
+    from retainery.operators import profile as PR
+
+    def same(a, b):
+        assert a.columns == b.columns
+        key = lambda r: tuple(str(v) for v in r)
+        assert sorted(a.collect(), key=key) == sorted(b.collect(), key=key)
+
+    same(PR.lifecycle_distribution(flow.feature_counts, weight="cnt"), PR.lifecycle_distribution(flow.features))
+    same(PR.ordinal_profile(flow.feature_counts, weight="cnt"), PR.ordinal_profile(flow.features))
+    same(PR.journey_flows(flow.decision_counts, weight="cnt"), PR.journey_flows(flow.master))
+    same(DC.segment_mix(flow.decision_counts, weight="cnt"), DC.segment_mix(flow.decisions()))
