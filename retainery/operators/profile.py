@@ -200,13 +200,14 @@ def clipped_histogram(df: DataFrame, cap: float = 20.0, bins: int = 50, days: fl
 
 
 def grouped_histogram(df: DataFrame, value: str = "survival_prob_day7", by: str = "risk_group",
-                      bins: int = 40) -> DataFrame:
+                      bins: int = 40, weight: str | None = None) -> DataFrame:
+    """Equal-width bins over the value's whole range, players per group and bin."""
     s = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     lo, hi = s["lo"], s["hi"]
     width = (hi - lo) / bins
     b = _equal_width_bins(F.col(value), lo, hi, bins)
     g = df.where(F.col(value).isNotNull()).groupBy(F.col(by).alias(by), b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("n_players"))
+        _players(weight).alias("n_players"))
     return g.select(by, "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lo"),
                     (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("hi"), "n_players")
 

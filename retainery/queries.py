@@ -385,7 +385,7 @@ def correlation_matrix(spark, folder):
 
 
 def grouped_histogram(spark, folder):
-    return PR.grouped_histogram(_flow(spark, folder).predictions)
+    return PR.grouped_histogram(_flow(spark, folder).decision_counts, weight="cnt")
 
 
 # ---------------------------------------------------------------- experiment

@@ -109,3 +109,4 @@ def test_count_reports_from_profiles_equal_player_rows(flow):
     same(PR.ordinal_profile(flow.feature_counts, weight="cnt"), PR.ordinal_profile(flow.features))
     same(PR.journey_flows(flow.decision_counts, weight="cnt"), PR.journey_flows(flow.master))
     same(DC.segment_mix(flow.decision_counts, weight="cnt"), DC.segment_mix(flow.decisions()))
+    same(PR.grouped_histogram(flow.decision_counts, weight="cnt"), PR.grouped_histogram(flow.predictions))
