@@ -159,8 +159,8 @@ def _km_from_life(life: DataFrame, by: Sequence[str], alpha: float = 0.05) -> Da
     return curve.withColumns({"ci_lower": lower, "ci_upper": upper})
 
 
-def km_overall(data: DataFrame) -> DataFrame:
-    km = _km_from_life(life_table(data), ())
+def km_overall(data: DataFrame, weight: str | None = None) -> DataFrame:
+    km = _km_from_life(life_table(data, (), weight), ())
     return km.select("time_days", "n_at_risk", "n_events", "n_censored", "survival_prob")
 
 
@@ -184,13 +184,20 @@ def km_stratified(data: DataFrame, by: str = "lifecycle_stage", alpha: float = 0
                      F.col("n_players").cast("long"), F.col("stratum_events").cast("long").alias("n_events"))
 
 
-def survival_summary(data: DataFrame) -> DataFrame:
+def survival_summary(data: DataFrame, weight: str | None = None) -> DataFrame:
+    """Events, censored rows, event rate, median censored duration, median
+    survival time and final survival.  ``weight`` names a count column when each
+    row stands for several players (the median then weights by it, exactly)."""
     ev = F.col("event")
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    censored_duration = F.when(ev == 0, F.col("duration").cast("double"))
+    median = (F.percentile(censored_duration, F.lit(0.5), w) if weight else F.median(censored_duration))
     head = data.agg(
-        F.count_if(ev == 1).alias("n_events"), F.count_if(ev == 0).alias("n_censored"),
-        F.count(F.lit(1)).alias("n"),
-        F.median(F.when(ev == 0, F.col("duration").cast("double"))).alias("median_censored_duration"))
-    km = km_overall(data)
+        F.coalesce(F.sum(F.when(ev == 1, w)), F.lit(0)).cast("long").alias("n_events"),
+        F.coalesce(F.sum(F.when(ev == 0, w)), F.lit(0)).cast("long").alias("n_censored"),
+        F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("n"),
+        median.alias("median_censored_duration"))
+    km = km_overall(data, weight)
     curve = km.agg(
         F.min(F.when(F.col("survival_prob") <= 0.5, F.col("time_days"))).alias("median_survival_time"),
         F.max_by("survival_prob", "time_days").alias("final_survival"))

@@ -23,6 +23,7 @@ from ..operators import profile as PR
 from ..operators import survival as SV
 from ..sources import files as IO
 from ..sources import manifest as MF
+from ..session import materialize
 from ..sources.tables import PLAYER_SCHEMA
 
 MAIN_OUTPUT = {1: "feature_store", 2: "survival_predictions", 3: "player_decisions", 4: "deployment_decision"}
@@ -91,13 +92,18 @@ def survival_job(spark: SparkSession, features: DataFrame, out_dir: str,
         raise ValueError("feature table must have exactly the ten feature columns")
     data = SV.survival_dataset(features)
     SV.require_checks(SV.survival_gate(data, config.covariates, config), "survival gate")
-    collapsed = CX.collapse(data, config.covariates)
+    # Players counted by (stage, covariates, duration, event), checkpointed: the
+    # curves, log-rank tests, summary and Cox model all read this bounded table
+    # instead of rescanning player rows.
+    counts = materialize(data.groupBy("lifecycle_stage", *config.covariates, "duration", "event").agg(
+        F.count(F.lit(1)).alias("cnt")))
+    collapsed = CX.collapse(counts, config.covariates, "cnt")
     model = CX.cox_fit(collapsed, config.covariates, config)
     baseline = CX.baseline_hazard(collapsed, model)
     cuts = CX.risk_cuts(collapsed, model, config.risk_cuts)
     run = _run_dir(out_dir, 2)
     curves_path, preds_path = f"{run}/survival_curves", f"{run}/survival_predictions"
-    SV.km_stratified(data, alpha=config.alpha).write.mode("errorifexists").parquet(curves_path)
+    SV.km_stratified(counts, alpha=config.alpha, weight="cnt").write.mode("errorifexists").parquet(curves_path)
     CX.survival_predictions(data, model, baseline, cuts, config).write.mode("errorifexists").parquet(preds_path)
     predictions = spark.read.parquet(preds_path)
     summary = f"{run}/cox_model_summary"
@@ -105,8 +111,8 @@ def survival_job(spark: SparkSession, features: DataFrame, out_dir: str,
     IO.write_report(CX.cox_fit_stats(spark, model), f"{summary}/fit_stats")
     IO.write_report(CX.concordance_index(collapsed, model), f"{summary}/concordance")
     diag = f"{run}/survival_diagnostics"
-    IO.write_report(SV.survival_summary(data), f"{diag}/summary")
-    IO.write_report(SV.logrank_pairwise(data), f"{diag}/logrank")
+    IO.write_report(SV.survival_summary(counts, "cnt"), f"{diag}/summary")
+    IO.write_report(SV.logrank_pairwise(counts, weight="cnt"), f"{diag}/logrank")
     IO.write_report(CX.ph_test(collapsed, model, config.alpha), f"{diag}/ph_test")
     IO.write_report(SV.survival_curve_check(spark.read.parquet(curves_path), predictions), f"{diag}/curve_check")
     MF.record(spark, out_dir, [

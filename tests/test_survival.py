@@ -78,3 +78,14 @@ def test_gate_fails_without_censored(spark):
     assert checks["has_censored"] is False and checks["durations"] is False
     with pytest.raises(ValueError):
         SV.require_checks(SV.survival_gate(df), "gate")
+
+
+def test_weighted_summary_and_curve_equal_rows(spark):
+    from pyspark.sql import functions as F
+    # Made-up durations with ties and censoring, once as rows and once counted.
+    rows = [(1, 1)] * 5 + [(1, 0)] * 2 + [(3, 1)] * 4 + [(7, 0)] * 6 + [(7, 1)] * 3 + [(3, 0)]
+    data = spark.createDataFrame(rows, "duration long, event long")
+    counts = data.groupBy("duration", "event").agg(F.count(F.lit(1)).alias("cnt"))
+    assert SV.survival_summary(counts, "cnt").collect() == SV.survival_summary(data).collect()
+    key = lambda r: r.time_days
+    assert sorted(SV.km_overall(counts, "cnt").collect(), key=key) == sorted(SV.km_overall(data).collect(), key=key)
