@@ -254,14 +254,25 @@ def priority_deciles(decisions: DataFrame) -> DataFrame:
                             cols["priority_decile"].alias("priority_decile"))
 
 
-def decision_kpis(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES) -> DataFrame:
+def decision_kpis(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES,
+                  weight: str | None = None) -> DataFrame:
+    """Players, distinct actions, mean score, top-priority players and score quartiles.
+
+    ``weight`` names a count column when each row stands for several players;
+    the quartiles are then exact weighted percentiles, equal to those of the
+    player rows, from buffers bounded by the rows given rather than by tasks
+    over player rows."""
     top = validate_action_rules(rules)[0].name
     s = F.col("priority_score")
-    q = F.percentile(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = decisions.agg(F.count(F.lit(1)).alias("n_players"),
-                        F.count_distinct("action_category").alias("n_actions"),
-                        F.avg(s).alias("mean_score"),
-                        F.count_if(F.col("action_category") == top).alias("n_top_priority"), q.alias("_q"))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    pts = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    q = F.percentile(s, pts, w) if weight else F.percentile(s, pts)
+    mean = (F.sum(s * w) / F.sum(F.when(s.isNotNull(), w))) if weight else F.avg(s)
+    out = decisions.agg(F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("n_players"),
+                        F.count_distinct(F.when(w > 0, F.col("action_category"))).alias("n_actions"),
+                        mean.alias("mean_score"),
+                        F.coalesce(F.sum(F.when(F.col("action_category") == top, w)), F.lit(0)).cast("long")
+                        .alias("n_top_priority"), q.alias("_q"))
     return out.select("n_players", "n_actions", "mean_score", "n_top_priority",
                       F.col("_q")[0].alias("score_q1"), F.col("_q")[1].alias("score_median"),
                       F.col("_q")[2].alias("score_q3"))

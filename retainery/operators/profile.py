@@ -308,10 +308,20 @@ def journey_flows(master: DataFrame, weight: str | None = None) -> DataFrame:
         _players(weight).alias("n_players"))
 
 
-def survival_kpis(master: DataFrame, high_risk: str = "High Churn Risk") -> DataFrame:
+def survival_kpis(master: DataFrame, high_risk: str = "High Churn Risk", weight: str | None = None) -> DataFrame:
+    """Mean and median day-7 survival and the share of high-risk players.
+    ``weight`` names a count column when each row stands for several players."""
     s = F.col("survival_prob_day7")
-    return master.agg(F.avg(s).alias("mean_survival7"), F.median(s).alias("median_survival7"),
-                      F.avg((F.col("risk_group") == high_risk).cast("double")).alias("high_risk_share"))
+    high = (F.col("risk_group") == high_risk).cast("double")
+    if not weight:
+        return master.agg(F.avg(s).alias("mean_survival7"), F.median(s).alias("median_survival7"),
+                          F.avg(high).alias("high_risk_share"))
+    w = F.col(weight).cast("long")
+
+    def mean(x: Column) -> Column:
+        return F.sum(x * w) / F.sum(F.when(x.isNotNull(), w))
+    return master.agg(mean(s).alias("mean_survival7"), F.percentile(s, F.lit(0.5), w).alias("median_survival7"),
+                      mean(high).alias("high_risk_share"))
 
 
 def best_survival_segment(master: DataFrame) -> DataFrame:

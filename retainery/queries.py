@@ -334,7 +334,9 @@ def priority_deciles(spark, folder):
 
 
 def decision_kpis(spark, folder):
-    return DC.decision_kpis(_flow(spark, folder).decisions())
+    wf = _flow(spark, folder)
+    wf.decisions()  # enforces the minimum number of players
+    return DC.decision_kpis(wf.decision_counts, weight="cnt")
 
 
 def top_action_segments(spark, folder):
@@ -368,7 +370,7 @@ def journey_flows(spark, folder):
 
 
 def survival_kpis(spark, folder):
-    return PR.survival_kpis(_flow(spark, folder).master)
+    return PR.survival_kpis(_flow(spark, folder).decision_counts, weight="cnt")
 
 
 def best_survival_segment(spark, folder):

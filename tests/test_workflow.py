@@ -110,3 +110,17 @@ def test_count_reports_from_profiles_equal_player_rows(flow):
     same(PR.journey_flows(flow.decision_counts, weight="cnt"), PR.journey_flows(flow.master))
     same(DC.segment_mix(flow.decision_counts, weight="cnt"), DC.segment_mix(flow.decisions()))
     same(PR.grouped_histogram(flow.decision_counts, weight="cnt"), PR.grouped_histogram(flow.predictions))
+
+
+def test_kpis_from_profiles_equal_player_rows(flow):
+    from retainery.operators import decisions as DC
+    from retainery.operators import profile as PR
+    for weighted, direct in ((DC.decision_kpis(flow.decision_counts, weight="cnt"), DC.decision_kpis(flow.decisions())),
+                             (PR.survival_kpis(flow.decision_counts, weight="cnt"), PR.survival_kpis(flow.master))):
+        a, b = weighted.first().asDict(), direct.first().asDict()
+        assert a.keys() == b.keys()
+        for k, v in b.items():
+            if isinstance(v, float):
+                assert a[k] == pytest.approx(v, rel=1e-12, abs=1e-15), k
+            else:
+                assert a[k] == v, k
