@@ -225,29 +225,38 @@ def _lookup(mapping: dict, key: Column) -> Column:
 MAX_GROUPS = 10_000
 
 
-def box_stats(df: DataFrame, value: str = "engagement_score", by: str = "lifecycle_stage") -> DataFrame:
+def box_stats(df: DataFrame, value: str = "engagement_score", by: str = "lifecycle_stage",
+              weight: str | None = None) -> DataFrame:
     """Per group: mean, sample std, quartiles and 1.5 IQR whiskers.
 
-    Quartiles come from one grouped aggregate; the fences are read back (one row
-    per group, bounded) and applied in a second aggregate.
+    Quartiles and means come from one grouped aggregate; the fences and means are
+    read back (one row per group, bounded) and applied in a second aggregate,
+    which also sums squared deviations from the mean for the sample std.
+    ``weight`` names a count column when each row stands for several players;
+    the quartiles are then exact weighted percentiles.
     """
     x = F.col(value).cast("double")
-    q = df.where(x.isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(by, "n", "mean", "std", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    pts = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    pct = F.percentile(x, pts, w) if weight else F.percentile(x, pts)
+    rows = df.where(x.isNotNull())
+    q = rows.groupBy(by).agg(F.sum(w).alias("n"), (F.sum(x * w) / F.sum(w)).alias("mean"), pct.alias("_q"))
+    q = q.select(by, "n", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     fences = q.limit(MAX_GROUPS + 1).collect()
     if len(fences) > MAX_GROUPS:
         raise ValueError("too many groups for box statistics")
     low = {r[by]: r["q1"] - 1.5 * (r["q3"] - r["q1"]) for r in fences}
     high = {r[by]: r["q3"] + 1.5 * (r["q3"] - r["q1"]) for r in fences}
-    lo_f, hi_f = _lookup(low, F.col(by)), _lookup(high, F.col(by))
-    w = df.where(x.isNotNull()).groupBy(by).agg(
+    means = {r[by]: r["mean"] for r in fences}
+    lo_f, hi_f, m = _lookup(low, F.col(by)), _lookup(high, F.col(by)), _lookup(means, F.col(by))
+    spread = rows.groupBy(by).agg(
         F.min(F.when(x >= lo_f, x)).alias("whisker_low"), F.max(F.when(x <= hi_f, x)).alias("whisker_high"),
-        F.count_if((x < lo_f) | (x > hi_f)).alias("n_outliers"))
-    return q.join(w, by).select(by, F.col("n").cast("long"), "mean", "std", "q1", "median", "q3",
-                                "whisker_low", "whisker_high", "n_outliers")
+        F.coalesce(F.sum(F.when((x < lo_f) | (x > hi_f), w)), F.lit(0)).cast("long").alias("n_outliers"),
+        F.sum(w * (x - m) * (x - m)).alias("_ss"))
+    std = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    return q.join(spread, by).select(by, F.col("n").cast("long"), "mean", std.alias("std"), "q1", "median", "q3",
+                                     "whisker_low", "whisker_high", "n_outliers")
 
 
 def score_density(df: DataFrame, value: str = "priority_score", by: str = "action_category",

@@ -177,7 +177,7 @@ def clipped_histogram(spark, folder):
 
 
 def box_stats(spark, folder):
-    return PR.box_stats(_flow(spark, folder).features)
+    return PR.box_stats(_flow(spark, folder).feature_counts, weight="cnt")
 
 
 # ---------------------------------------------------------------- survival

@@ -137,3 +137,36 @@ def test_category_share_against_python(spark):
         for rank, (v, n) in enumerate(order, start=1):
             want[(col, v)] = (n, n / total, rank)
     assert got == want
+
+
+def test_box_stats_against_python(spark):
+    import statistics
+    from retainery.operators.profile import box_stats
+    # Made-up values with an outlier, ties and a one-value group.
+    data = {"a": [0.1, 0.2, 0.2, 0.3, 0.35, 0.4, 0.9], "b": [0.5, 0.5, 0.6], "c": [0.7]}
+    rows = [(g, v) for g, vs in data.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counted = df.groupBy("g", "v").count()
+    for got_df in (box_stats(df, "v", "g"), box_stats(counted, "v", "g", weight="count")):
+        got = {r.g: r for r in got_df.collect()}
+        for g, vs in data.items():
+            r = got[g]
+            vs = sorted(vs)
+
+            def q(p):
+                pos = (len(vs) - 1) * p
+                lo = int(pos)
+                hi = min(lo + 1, len(vs) - 1)
+                return vs[lo] + (vs[hi] - vs[lo]) * (pos - lo)
+            q1, q3 = q(0.25), q(0.75)
+            low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            assert r.n == len(vs)
+            assert r.mean == pytest.approx(statistics.fmean(vs), rel=1e-12)
+            if len(vs) > 1:
+                assert r.std == pytest.approx(statistics.stdev(vs), rel=1e-9)
+            else:
+                assert r.std is None
+            assert (r.q1, r.median, r.q3) == pytest.approx((q1, q(0.5), q3), rel=1e-12)
+            assert r.whisker_low == min(v for v in vs if v >= low)
+            assert r.whisker_high == max(v for v in vs if v <= high)
+            assert r.n_outliers == sum(1 for v in vs if v < low or v > high)

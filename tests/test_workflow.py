@@ -124,3 +124,16 @@ def test_kpis_from_profiles_equal_player_rows(flow):
                 assert a[k] == pytest.approx(v, rel=1e-12, abs=1e-15), k
             else:
                 assert a[k] == v, k
+
+
+def test_box_stats_from_profiles_equal_player_rows(flow):
+    from retainery.operators import profile as PR
+    a = {r.lifecycle_stage: r.asDict() for r in PR.box_stats(flow.feature_counts, weight="cnt").collect()}
+    b = {r.lifecycle_stage: r.asDict() for r in PR.box_stats(flow.features).collect()}
+    assert a.keys() == b.keys()
+    for stage, row in b.items():
+        for k, v in row.items():
+            if isinstance(v, float):
+                assert a[stage][k] == pytest.approx(v, rel=1e-12, abs=1e-15), (stage, k)
+            else:
+                assert a[stage][k] == v, (stage, k)
