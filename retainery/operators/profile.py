@@ -150,15 +150,39 @@ CORRELATION_COLUMNS = ("sum_gamerounds", "sessions_per_day", "engagement_score",
                        "partial_hazard", "survival_prob_day7", "priority_score")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS,
+                       weight: str | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present;
-    null for a constant column.  One aggregate over the upper triangle."""
+    null for a constant column.  One aggregate over the upper triangle.
+
+    ``weight`` names a count column when each row stands for several players;
+    the centred sums then take a second aggregate around each pair's weighted
+    means (read back: three numbers per pair)."""
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    xs = [F.col(c).cast("double") for c in cols]
+    if weight:
+        w = F.col(weight).cast("double")
+
+        def both(i, j):
+            return xs[i].isNotNull() & xs[j].isNotNull()
+        first = df.agg(*[e for i, j in pairs for e in (
+            F.sum(F.when(both(i, j), w)).alias(f"w{i}_{j}"),
+            F.sum(F.when(both(i, j), w * xs[i])).alias(f"sx{i}_{j}"),
+            F.sum(F.when(both(i, j), w * xs[j])).alias(f"sy{i}_{j}"))]).first()
+        aggs = []
+        for i, j in pairs:
+            total = first[f"w{i}_{j}"]
+            mx = (first[f"sx{i}_{j}"] / total) if total else 0.0
+            my = (first[f"sy{i}_{j}"] / total) if total else 0.0
+            dx, dy = xs[i] - F.lit(mx), xs[j] - F.lit(my)
+            aggs += [F.sum(F.when(both(i, j), w * dx * dy)).alias(f"xy{i}_{j}"),
+                     F.sum(F.when(both(i, j), w * dx * dx)).alias(f"xx{i}_{j}"),
+                     F.sum(F.when(both(i, j), w * dy * dy)).alias(f"yy{i}_{j}")]
+    else:
+        aggs = []
+        for i, j in pairs:
+            x, y = xs[i], xs[j]
             aggs += [F.regr_sxy(y, x).alias(f"xy{i}_{j}"), F.regr_sxx(y, x).alias(f"xx{i}_{j}"),
                      F.regr_syy(y, x).alias(f"yy{i}_{j}")]
     wide = df.agg(*aggs)

@@ -383,7 +383,7 @@ def category_share(spark, folder):
 
 
 def correlation_matrix(spark, folder):
-    return PR.correlation_matrix(_flow(spark, folder).master)
+    return PR.correlation_matrix(_flow(spark, folder).decision_counts, weight="cnt")
 
 
 def grouped_histogram(spark, folder):

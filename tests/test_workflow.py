@@ -137,3 +137,14 @@ def test_box_stats_from_profiles_equal_player_rows(flow):
                 assert a[stage][k] == pytest.approx(v, rel=1e-12, abs=1e-15), (stage, k)
             else:
                 assert a[stage][k] == v, (stage, k)
+
+
+def test_correlations_from_profiles_equal_player_rows(flow):
+    from retainery.operators import profile as PR
+    a = {(r.column_a, r.column_b): r.corr for r in PR.correlation_matrix(flow.decision_counts, weight="cnt").collect()}
+    b = {(r.column_a, r.column_b): r.corr for r in PR.correlation_matrix(flow.master).collect()}
+    assert a.keys() == b.keys() and len(a) == 49
+    for k, v in b.items():
+        assert (a[k] is None) == (v is None), k
+        if v is not None:
+            assert a[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
