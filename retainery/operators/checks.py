@@ -160,14 +160,15 @@ def row_gate(df: DataFrame, min_rows: int = 100) -> DataFrame:
 def upload_validation(df: DataFrame, arms: Sequence[str] = ("gate_30", "gate_40")) -> DataFrame:
     """All eight checks of the raw player contract, reported together.
 
-    One scan: rows are grouped by player id with each player's cell-check
-    failures summed (every task pre-aggregates, so an id holding a large share of
-    the rows never lands whole in one task), and one small aggregate over those
-    groups gives both the cell checks and the repeated-id surplus.  Null ids form
-    one group that counts toward the cell checks but not toward repeats.
+    One global aggregate covers the cell checks (one partial row per task is
+    shuffled); the repeated-id check is a second, pre-aggregated group-by that
+    reads only the id column.  Folding the cell checks into the per-id grouping
+    would save re-reading one column but shuffle several counts per row, since
+    players have only a few uploads each and partial aggregation combines little.
     """
     cols = set(df.columns)
     missing = [c for c in RAW_COLUMNS if c not in cols]
+    spark = df.sparkSession
     lit0 = F.lit(0).cast("long")
 
     def have(c):
@@ -177,25 +178,30 @@ def upload_validation(df: DataFrame, arms: Sequence[str] = ("gate_30", "gate_40"
     for c in RAW_COLUMNS:
         if have(c):
             null_cells = null_cells + _is_null(df, c).cast("long")
-    cell_checks = {
-        "null_userid": F.count_if(F.col("userid").isNull()) if have("userid") else lit0,
-        "null_cells": F.sum(null_cells),
-        "negative_rounds": F.count_if(F.col("sum_gamerounds") < 0) if have("sum_gamerounds") else lit0,
-        **{f"bad_{c}": (F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(0, 1)) if have(c) else lit0)
-           for c in ("retention_1", "retention_7")},
-        "unknown_version": (F.count_if(F.col("version").isNotNull() & ~F.col("version").isin(list(arms)))
-                            if have("version") else lit0),
-    }
-    names = list(cell_checks)
-    key = [F.col("userid")] if have("userid") else []
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"),
-                                   *[v.alias(n) for n, v in cell_checks.items()])
-    surplus = (F.when(F.col("userid").isNotNull(), F.col("_rows") - 1) if have("userid") else lit0)
-    totals = per_key.agg(*[F.sum(n).alias(n) for n in names], F.sum(surplus).alias("duplicate_userid"))
+    aggs = [
+        F.count_if(F.col("userid").isNull()).alias("null_userid") if have("userid") else lit0.alias("null_userid"),
+        F.sum(null_cells).alias("null_cells"),
+        F.count_if(F.col("sum_gamerounds") < 0).alias("negative_rounds") if have("sum_gamerounds")
+        else lit0.alias("negative_rounds"),
+        *[(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(0, 1)) if have(c) else lit0).alias(f"bad_{c}")
+          for c in ("retention_1", "retention_7")],
+        (F.count_if(F.col("version").isNotNull() & ~F.col("version").isin(list(arms))) if have("version")
+         else lit0).alias("unknown_version"),
+    ]
+    cells = df.agg(*aggs)
+    names = ["null_userid", "null_cells", "negative_rounds", "bad_retention_1", "bad_retention_7",
+             "unknown_version"]
     rows = F.array(F.struct(F.lit("missing_columns").alias("check"), F.lit(len(missing)).cast("long").alias("n_bad")),
                    *[F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), lit0).cast("long").alias("n_bad"))
-                     for n in names + ["duplicate_userid"]])
-    return totals.select(F.inline(rows)).withColumn("passed", F.col("n_bad") == 0)
+                     for n in names])
+    out = cells.select(F.inline(rows))
+    if have("userid"):
+        dups = unique_key_check(df.where(F.col("userid").isNotNull()).select("userid")).agg(
+            F.coalesce(F.sum("n_extra"), lit0).cast("long").alias("n_bad")).select(
+            F.lit("duplicate_userid").alias("check"), "n_bad")
+    else:
+        dups = spark.createDataFrame([("duplicate_userid", 0)], "check string, n_bad bigint")
+    return out.unionByName(dups).withColumn("passed", F.col("n_bad") == 0)
 
 
 def require_valid(checks: DataFrame, label: str) -> None:

@@ -310,31 +310,26 @@ def overall_frame(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(), weight
 
 def experiment_integrity(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(),
                          id_column: str = "userid") -> DataFrame:
-    """The split's checks in order, with the measured value and a pass flag.
-
-    Two passes: rows grouped by player id carry the per-id counts (arm sizes,
-    missing cells, repeats; pre-aggregated in every task, so a hot id stays
-    spread), and a grouping by arm label counts the distinct labels.
-    """
+    """The split's checks in order, with the measured value and a pass flag."""
     arm = F.col(spec.arm_column)
-    counts = {
-        "nc": F.count_if(arm == spec.control),
-        "nt": F.count_if(arm == spec.treatment),
-        "miss_arm": F.count_if(arm.isNull()),
-        **{f"miss_{o}": F.count_if(F.col(o).isNull()) for o in spec.outcomes},
-        "miss_id": F.count_if(F.col(id_column).isNull()),
-    }
-    per_id = df.groupBy(id_column).agg(F.count(F.lit(1)).alias("_rows"), *[v.alias(k) for k, v in counts.items()])
-    surplus_col = F.when(F.col(id_column).isNotNull(), F.col("_rows") - 1)
-    stats = per_id.agg(F.sum("_rows").alias("n"), *[F.sum(k).alias(k) for k in counts],
-                       F.coalesce(F.sum(surplus_col), F.lit(0)).alias("surplus"))
+    n = F.count(F.lit(1))
+    stats = df.agg(
+        n.alias("n"),
+        F.count_if(arm == spec.control).alias("nc"),
+        F.count_if(arm == spec.treatment).alias("nt"),
+        F.count_if(arm.isNull()).alias("miss_arm"),
+        *[F.count_if(F.col(o).isNull()).alias(f"miss_{o}") for o in spec.outcomes],
+        F.count_if(F.col(id_column).isNull()).alias("miss_id"),
+    )
     labels = df.where(arm.isNotNull()).groupBy(arm.alias("label")).agg(F.lit(1).alias("one")).agg(
         F.count(F.lit(1)).alias("n_labels"),
         F.count_if(F.col("label").isin(spec.control, spec.treatment)).alias("n_known"))
-    s = {k: (v or 0) for k, v in stats.first().asDict().items()}
+    dups = df.where(F.col(id_column).isNotNull()).groupBy(id_column).count().agg(
+        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("surplus"))
+    s = stats.first()
     lab = labels.first()
-    surplus = s["surplus"]
-    total = s["n"]
+    surplus = dups.first()["surplus"]
+    total = s["n"] or 0
     smaller, larger = min(s["nc"], s["nt"]), max(s["nc"], s["nt"])
 
     def share(v):
