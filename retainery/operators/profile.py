@@ -284,40 +284,52 @@ def box_stats(df: DataFrame, value: str = "engagement_score", by: str = "lifecyc
 
 
 def score_density(df: DataFrame, value: str = "priority_score", by: str = "action_category",
-                  grid: int = 100) -> DataFrame:
+                  grid: int = 100, weight: str | None = None) -> DataFrame:
     """Gaussian kernel density per group on a shared grid (Silverman bandwidth).
 
-    Distinct values are counted first; each (group, value, count) row is spread
-    over the grid points by a generator, and the contributions are summed.
+    Players are first counted by (group, value) and checkpointed, a table bounded
+    by the distinct values; the bandwidth statistics (sample std around the group
+    mean, exact weighted IQR), the grid range and the density all read it, so the
+    input is scanned once.  Each (group, value, count) row is spread over the grid
+    points by a generator, and the contributions are summed.  ``weight`` names a
+    count column when each input row stands for several players.
     """
     x = F.col(value).cast("double")
-    stats = df.where(x.isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("std"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("_q")).limit(MAX_GROUPS + 1).collect()
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    counts = materialize(df.where(x.isNotNull()).groupBy(F.col(by).alias(by), x.alias("v")).agg(
+        F.sum(w).alias("c")))
+    v, c = F.col("v"), F.col("c")
+    stats = counts.groupBy(by).agg(
+        F.sum(c).alias("n"), (F.sum(c * v) / F.sum(c)).alias("mean"),
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), c).alias("_q")).limit(MAX_GROUPS + 1).collect()
     if len(stats) > MAX_GROUPS:
         raise ValueError("too many groups for density estimation")
+    means = {r[by]: r["mean"] for r in stats}
+    m = _lookup(means, F.col(by))
+    squares = {r[by]: r["ss"] for r in counts.groupBy(by).agg(F.sum(c * (v - m) * (v - m)).alias("ss")).collect()}
     band = {}
     sizes = {}
     for r in stats:
-        if r["n"] >= 2 and r["std"] and r["std"] > 0:
+        n = r["n"]
+        std = math.sqrt(squares[r[by]] / (n - 1)) if n >= 2 else None
+        if n >= 2 and std and std > 0:
             iqr = r["_q"][1] - r["_q"][0]
-            spread = min(r["std"], iqr / 1.349) if iqr > 0 else r["std"]
-            band[r[by]] = 1.059 * spread * r["n"] ** (-0.2)
-            sizes[r[by]] = r["n"]
-    s = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+            spread = min(std, iqr / 1.349) if iqr > 0 else std
+            band[r[by]] = 1.059 * spread * n ** (-0.2)
+            sizes[r[by]] = n
+    s = counts.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     lo, hi = s["lo"], s["hi"]
     step = (hi - lo) / (grid - 1) if grid > 1 else 0.0
     spark = df.sparkSession
     schema = f"{by} string, grid_index bigint, score double, density double"
     if not band:
         return spark.createDataFrame([], schema)
-    counts = df.where(x.isNotNull() & F.col(by).isin(list(band))).groupBy(by, x.alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
     h, n = _lookup(band, F.col(by)), _lookup(sizes, F.col(by))
-    pts = counts.withColumn("grid_index", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(grid - 1).cast("long"))))
+    pts = counts.where(F.col(by).isin(list(band))).withColumn(
+        "grid_index", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(grid - 1).cast("long"))))
     g = F.lit(lo) + F.col("grid_index") * F.lit(step)
-    u = (g - F.col("v")) / h
-    contrib = F.col("c") * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
+    u = (g - v) / h
+    contrib = c * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
     dens = pts.groupBy(by, "grid_index").agg(F.sum(contrib).alias("k"))
     return dens.select(by, "grid_index", (F.lit(lo) + F.col("grid_index") * F.lit(step)).alias("score"),
                        (F.col("k") / (n * h)).alias("density"))

@@ -344,7 +344,9 @@ def top_action_segments(spark, folder):
 
 
 def score_density(spark, folder):
-    return PR.score_density(_flow(spark, folder).decisions())
+    wf = _flow(spark, folder)
+    wf.decisions()  # enforces the minimum number of players
+    return PR.score_density(wf.decision_counts, weight="cnt")
 
 
 def preview(spark, folder):

@@ -170,3 +170,33 @@ def test_box_stats_against_python(spark):
             assert r.whisker_low == min(v for v in vs if v >= low)
             assert r.whisker_high == max(v for v in vs if v <= high)
             assert r.n_outliers == sum(1 for v in vs if v < low or v > high)
+
+
+def test_score_density_against_formula(spark):
+    import math
+    import statistics
+    from retainery.operators.profile import score_density
+    # Made-up scores: two groups with spread, one single-value group (no density).
+    data = {"a": [10.0, 12.5, 12.5, 20.0, 31.0, 33.0], "b": [50.0, 55.0, 61.0, 61.0], "c": [40.0]}
+    rows = [(g, v) for g, vs in data.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.grid_index): r for r in score_density(df, "v", "g", grid=11).collect()}
+    allv = [v for vs in data.values() for v in vs]
+    lo, hi = min(allv), max(allv)
+    step = (hi - lo) / 10
+
+    def q(vs, p):
+        vs = sorted(vs)
+        pos = (len(vs) - 1) * p
+        i = int(pos)
+        return vs[i] + (vs[min(i + 1, len(vs) - 1)] - vs[i]) * (pos - i)
+    assert {g for g, _ in got} == {"a", "b"}
+    for g in ("a", "b"):
+        vs = data[g]
+        std, iqr = statistics.stdev(vs), q(vs, 0.75) - q(vs, 0.25)
+        h = 1.059 * (min(std, iqr / 1.349) if iqr > 0 else std) * len(vs) ** -0.2
+        for k in range(11):
+            x = lo + k * step
+            want = sum(math.exp(-0.5 * ((x - v) / h) ** 2) / math.sqrt(2 * math.pi) for v in vs) / (len(vs) * h)
+            assert got[(g, k)].score == pytest.approx(x, rel=1e-12)
+            assert got[(g, k)].density == pytest.approx(want, rel=1e-9, abs=1e-300)

@@ -148,3 +148,14 @@ def test_correlations_from_profiles_equal_player_rows(flow):
         assert (a[k] is None) == (v is None), k
         if v is not None:
             assert a[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
+
+
+def test_density_from_profiles_equals_player_rows(flow):
+    from retainery.operators import profile as PR
+    a = {(r.action_category, r.grid_index): (r.score, r.density)
+         for r in PR.score_density(flow.decision_counts, weight="cnt").collect()}
+    b = {(r.action_category, r.grid_index): (r.score, r.density) for r in PR.score_density(flow.decisions()).collect()}
+    assert a.keys() == b.keys() and a
+    for k, (score, dens) in b.items():
+        assert a[k][0] == pytest.approx(score, rel=1e-12, abs=1e-12)
+        assert a[k][1] == pytest.approx(dens, rel=1e-9, abs=1e-15)
