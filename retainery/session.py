@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,42 +29,48 @@ def build_session(master: str = "local[8]", app: str = "retainery",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not shared_folder(spark):
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or ``None`` when none is named."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
-    return spark.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which all machines share.
+
+    A session on a single machine that names none gets a temporary folder; on a
+    cluster that is an error, because other machines would not see such a folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        folder = tempfile.mkdtemp(prefix="retainery-")
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder for one run's outputs.
+    """A fresh, unique folder for one run's outputs, under the shared checkpoint folder."""
+    return f"{shared_folder(spark).rstrip('/')}/retainery/{label}-{uuid.uuid4().hex[:12]}"
+
 
-    Falls back to the warehouse folder when no checkpoint folder is named.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small intermediate result with a reliable checkpoint in the
+    shared folder, so that a lost executor does not force the whole chain to run again.
     """
-    base = shared_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/retainery/{label}-{uuid.uuid4().hex[:12]}"
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, written once as Parquet in the shared folder and read back.
 
-    Uses a reliable checkpoint in the shared folder when one is named, so a lost
-    executor does not force recomputation of the whole chain; otherwise persists
-    to memory and disk.
+    Later steps read the columns they need from the files; nothing upstream runs again.
     """
-    spark = df.sparkSession
-    folder = shared_folder(spark)
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    path = scratch_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
