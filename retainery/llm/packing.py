@@ -9,80 +9,59 @@ own place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from ..session import stored
 
 CAPACITY = 2048
 #: Ids are kept as little-endian unsigned 32-bit numbers, four bytes each.
 ID_BYTES = 4
-#: A space after white space does not always start a token; such texts are encoded whole.
-INNER_SPACE = re.compile(r"\s ")
+#: How the byte-level vocabularies split a text into words before merging bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-class Encoder:
-    """Token ids of texts under a byte-level BPE tokenizer, as bytes.
+def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer for a file of tokens (base64) and their ranks; no string in a text is special."""
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
-    A space that follows a visible character always starts a new token, so a text is cut
-    at such spaces and each distinct word is encoded only once while it stays in memory.
-    """
 
-    def __init__(self, tokenizer_json: str, keep_characters: int = 3_000_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.keep_characters, self.kept = keep_characters, 0
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        if INNER_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        words = [first, *(" " + word for word in rest)]
-        if self.kept > self.keep_characters:
-            self.words, self.kept = {}, 0
-        missing = list(set(words).difference(self.words))
-        self.words.update(zip(missing, self._encode(missing), strict=True))
-        self.kept += sum(map(len, missing))
-        return b"".join(map(self.words.__getitem__, words))
-
-
-def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY, end_id: int = 0,
+def token_pieces(docs: DataFrame, rank_file: str | None = None, capacity: int = CAPACITY, end_id: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut every document's token ids into pieces of at most ``capacity`` ids.
 
+    ``rank_file`` is the vocabulary of a byte-level BPE tokenizer; by default the one in the folder
+    that the environment variable TOKENIZER_DIR names.
+
     A document is its text's ids followed by ``end_id``; null text counts as empty, so every
     row gives at least one piece. In a document that is cut, only the first piece may be
     shorter than ``capacity``. Ids in the id column may be null or repeat. Columns: the id,
     ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``token_ids``.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = Encoder(tokenizer.value)
+        encoding = load_encoding(ranks.value)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encode(text) + end
+                ids = encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() + end
                 total = len(ids) // ID_BYTES
                 for piece, stop in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
                     start = max(0, stop - capacity)
