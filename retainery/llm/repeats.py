@@ -2,10 +2,10 @@
 
 Every window of ``WIDTH`` bytes has an anchor: the short string inside it with the smallest hash.
 Equal windows have equal anchors in the same place, so only windows around an anchor that occurs
-twice can repeat. Consecutive windows with one anchor form a run. Runs around the same anchor are
-first compared as a whole, which settles the inside of every copied passage; where passages begin
-or end, the windows of each distinct run are compared one by one. The work is in proportion to
-the text, and no step gathers the copies of a passage in one place.
+twice can repeat. Neighbouring windows are judged together, as a piece: if all bytes that a piece
+covers (its hull) occur twice, so do all its windows; if the bytes that they have in common (its
+core) occur once, none does. Only pieces in between, where copied passages begin or end, are split
+further. The work is in proportion to the text, and no step gathers the copies of a passage.
 """
 
 from __future__ import annotations
@@ -18,20 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .hashing import Stretches
+from .hashing import Stretches, mixed
 
 #: Length in bytes of the shortest passage that counts, and of an anchor.
 WIDTH, ANCHOR = 400, 48
+#: Windows in a piece, after those with one anchor have been judged together.
+PIECES = (16, 1)
 #: Windows handled at a time; long texts are taken in overlapping parts.
 PART = 1 << 19
 PLACE = np.uint64((1 << 20) - 1)
 
 
 def window_runs(data: bytes) -> Iterator[np.ndarray]:
-    """Runs of windows with one anchor, as columns (start, last, anchor, content).
+    """Pieces of all neighbouring windows with one anchor, as columns (start, last, anchor, core, hull).
 
-    ``start`` and ``last`` are the first and last window's start; ``anchor`` and ``content`` are
-    hashes of the anchor and of all that the run's windows cover.
+    ``start`` and ``last`` are the first and last window's start and ``anchor`` is the anchor's;
+    ``core`` and ``hull`` are hashes, the core here being the anchor itself.
     """
     for offset in range(0, len(data) - WIDTH + 1, PART):
         part = Stretches(data[offset:offset + PART + WIDTH - 1])
@@ -47,38 +49,72 @@ def window_runs(data: bytes) -> Iterator[np.ndarray]:
         at = (least & PLACE).astype(np.int64)
         start = np.flatnonzero(np.diff(at, prepend=-1))
         last = np.append(start[1:], count) - 1
-        yield np.stack([start + offset, last + offset, hashes[at[start]].view(np.int64),
+        yield np.stack([start + offset, last + offset, at[start] + offset, hashes[at[start]].view(np.int64),
                         part.hash(start, last + WIDTH).view(np.int64)])
 
 
-def _runs(texts: DataFrame) -> DataFrame:
+def split(data: bytes, pieces: list[dict], size: int) -> np.ndarray:
+    """Split pieces into such of ``size`` windows; columns (start, last, anchor, alone, core, hull).
+
+    The cuts are counted from the anchor, so that they fall alike in all copies. A piece at the end
+    of a run may be smaller, but its core is that of a full one.
+    """
+    start, last, anchor, alone = (np.array([p[x] for p in pieces], np.int64) for x in ("start", "last", "anchor", "alone"))
+    first = (start - anchor) // size
+    count = (last - anchor) // size - first + 1
+    of = np.repeat(np.arange(len(pieces)), count)
+    ahead = (first[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)) * size
+    low, hashes = anchor[of] + ahead, Stretches(data)
+    start, last = np.maximum(low, start[of]), np.minimum(low + size - 1, last[of])
+    core = mixed(hashes.hash(low + size - 1, low + WIDTH) + ahead.view(np.uint64))
+    hull = mixed(hashes.hash(start, last + WIDTH) + ahead.view(np.uint64))
+    return np.stack([start, last, anchor[of], alone[of], core.view(np.int64), hull.view(np.int64)])
+
+
+NAMES = ["node", "start", "last", "anchor", "alone", "core", "hull"]
+SCHEMA = ", ".join(f"{name} long" for name in NAMES)
+
+
+def _batch(found: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(pa.array, np.hstack([np.zeros((7, 0), np.int64), *found]))), NAMES)
+
+
+def _first_pieces(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((5, 0), np.int64)]
-            for node, text in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for runs in window_runs(text.encode()):
-                    found.append(np.vstack([np.full(runs.shape[1], node), runs]))
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.hstack(found))),
-                                              ["node", "start", "last", "anchor", "content"])
+            yield _batch([np.insert(np.vstack([np.full(runs.shape[1], node), runs]), 4, 1, axis=0)
+                          for node, text in zip(batch["node"].to_pylist(), batch["text"].to_pylist(), strict=True)
+                          for runs in window_runs(text.encode())])
 
-    return texts.mapInArrow(find, "node long, start long, last long, anchor long, content long")
+    return texts.mapInArrow(find, SCHEMA)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """Each window of the listed ``runs`` of a text: (node, start, alone, anchor, window)."""
+def _smaller_pieces(texts: DataFrame, size: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, text, runs in zip(*(batch[x].to_pylist() for x in ("node", "text", "runs")), strict=True):
-                data, found = text.encode(), []
-                for run in runs:
-                    hashes = Stretches(data[run["start"]:run["last"] + WIDTH]).every(WIDTH).view(np.int64)
-                    same = [np.full(len(hashes), run[x], np.int64) for x in ("alone", "anchor")]
-                    found.append([np.arange(len(hashes)) + run["start"], *same, hashes])
-                start, alone, anchor, window = map(np.concatenate, zip(*found, strict=True))
-                columns = (np.full(len(start), node), start, alone.astype(bool), anchor, window)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["node", "start", "alone", "anchor", "window"])
+            found = []
+            for node, text, pieces in zip(*(batch[x].to_pylist() for x in ("node", "text", "pieces")), strict=True):
+                made = split(text.encode(), pieces, size)
+                found.append(np.vstack([np.full(made.shape[1], node), made]))
+            yield _batch(found)
+
+    return texts.mapInArrow(find, SCHEMA)
 
-    return texts.mapInArrow(find, "node long, start long, alone boolean, anchor long, window long")
+
+def _judge(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pieces of repeated windows, and one piece of each kind that has to be split.
+
+    ``alone`` is 1 for pieces whose windows are still in question; others only help to judge them.
+    """
+    twice = pieces.groupBy("core").count().where("count > 1").select("core")
+    pieces = stored(pieces.join(twice, "core"), "pieces")
+    kinds = stored(pieces.groupBy("core", "hull").agg(
+        F.count("*").alias("n"), *(F.first(x).alias(x) for x in NAMES[:5])), "kinds")
+    kinds = kinds.withColumn("alone", F.when(F.col("n") == 1, F.col("alone")).otherwise(0))
+    whole = pieces.where("alone = 1").join(kinds.where("n > 1").select("core", "hull"), ["core", "hull"])
+    mixed_cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.max("alone").alias("alone"))
+    unclear = kinds.join(mixed_cores.where("kinds > 1 AND alone = 1").select("core"), "core")
+    return whole.select("node", "start", "last"), unclear.select("node", "start", "last", "anchor", "alone")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
@@ -86,19 +122,14 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
     ``texts`` has one row per document, with its ``text`` and the text's hash, ``node``.
     """
-    runs = stored(_runs(texts), "window-runs")
-    twice = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = stored(runs.join(twice, "anchor"), "shared-runs")
-    contents = stored(runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), *(F.first(x).alias(x) for x in ("node", "start", "last"))), "run-contents")
-    whole = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-    several = contents.groupBy("anchor").count().where("count > 1").select("anchor")
-    compare = contents.join(several, "anchor").groupBy("node").agg(F.collect_list(
-        F.struct("start", "last", (F.col("n") == 1).alias("alone"), "anchor")).alias("runs"))
-    windows = stored(_windows(texts.groupBy("node").agg(F.first("text").alias("text")).join(compare, "node")), "windows")
-    shared = windows.groupBy("anchor", "window").agg(F.count("*").alias("n"), F.max("alone").alias("alone"))
-    single = windows.where("alone").join(shared.where("n > 1 AND alone").select("anchor", "window"), ["anchor", "window"])
-    return whole.select("node", "start", "last").unionByName(single.select("node", "start", F.col("start").alias("last")))
+    found, unclear = _judge(stored(_first_pieces(texts), "pieces"))
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    for size in PIECES:
+        pieces = unclear.groupBy("node").agg(F.collect_list(F.struct("start", "last", "anchor", "alone")).alias("pieces"))
+        texts = stored(texts.join(pieces, "node"), "texts")
+        more, unclear = _judge(stored(_smaller_pieces(texts, size), "pieces"))
+        found, texts = found.unionByName(more), texts.drop("pieces")
+    return found
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
