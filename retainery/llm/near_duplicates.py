@@ -11,7 +11,6 @@ similarity, and the cost grows with elements plus darts rather than with their p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, stored
+from ..session import stored
 from .hashing import mixed, shingles
 
 #: Documents at the similarity of 0.8 share no band with a probability of 2 in 100,000.
@@ -28,7 +27,7 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: Band groups are compared with one leader a round while comparing all their members that are
 #: not linked yet would cost more than so many pairs a member, but for so many rounds at most.
-PAIRS_A_MEMBER, LEADER_ROUNDS = 10, 6
+PAIRS_A_MEMBER, LEADER_ROUNDS = 1, 6
 #: Probability that a unit square holds at most 0, 1, 2, ... darts: a Poisson law of mean 1.
 AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 13)]))
 UNIT = 2.0**-64
@@ -107,39 +106,40 @@ def components(labels: DataFrame, links: DataFrame) -> DataFrame:
     Each round gives every node the smallest class among its neighbours and then follows the
     class of that class, so that chains shorten to half their length.
     """
-    edges = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
     while True:
         near = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("class").alias("near"))
         nearer = labels.join(near.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         ahead = nearer.select(F.col("node").alias("class"), F.col("class").alias("next"))
-        labels = materialize(nearer.join(ahead, "class").select("node", "old", F.least("class", "next").alias("class")))
+        labels = stored(nearer.join(ahead, "class").select("node", "old", F.least("class", "next").alias("class")), "links")
         if labels.where("class < old").isEmpty():
             return labels.select("node", "class")
         labels = labels.select("node", "class")
 
 
-def _open_pairs(groups: DataFrame, labels: DataFrame, rounds: int) -> tuple[DataFrame | None, bool]:
-    """Pairs to compare next, from the band groups whose members are in several classes.
-
-    Also says whether these are all pairs that are left.
-    """
-    members = groups.join(labels, "node")
+def _open_groups(groups: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, float]:
+    """The band groups with several classes: their members, how many, and how many pairs are open."""
+    members = stored(groups.select("key", "node").join(labels, "node"), "links")
     sizes = members.groupBy("key", "class").count().groupBy("key").agg(
         F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"), F.count("*").alias("classes"))
-    sizes = materialize(sizes.where("classes > 1"))
+    sizes = stored(sizes.where("classes > 1"), "links")
     n, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("linked")) / 2)).first()
-    if n is None:
-        return None, True
-    members = members.join(sizes.select("key"), "key")
-    last = pairs <= PAIRS_A_MEMBER * n or rounds == LEADER_ROUNDS
-    if last:
-        other = members.select("key", F.col("node").alias("other"), F.col("class").alias("other_class"))
-        found = members.join(other, "key").where("class < other_class")
-    else:
-        leader = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(rounds)), "node", "class")).alias("l"))
-        found = members.join(leader, "key").where(F.col("class") != F.col("l.class")).withColumn("other", F.col("l.node"))
-    return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), last
+    return stored(members.join(sizes.select("key"), "key"), "links"), n or 0, pairs or 0
+
+
+def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """One pair for each member: itself and the first leader of its groups that is in another class."""
+    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), F.col("node").alias("other"), "class")
+    leaders = members.groupBy("key").agg(F.min(order).alias("leader"))
+    found = members.join(leaders, "key").where(F.col("class") != F.col("leader.class"))
+    return found.groupBy("node").agg(F.min("leader").alias("leader")).select("node", "leader.other")
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of members of one group that are in different classes."""
+    other = members.select("key", F.col("node").alias("other"), F.col("class").alias("other_class"))
+    return members.join(other, "key").where("class < other_class").select("node", "other")
 
 
 def text_classes(texts: DataFrame) -> DataFrame:
@@ -154,14 +154,17 @@ def text_classes(texts: DataFrame) -> DataFrame:
     bands = stored(bands, "bands").select("node", F.explode("keys").alias("key"))
     shared = bands.groupBy("key").count().where("count > 1").select("key")
     groups = stored(bands.join(shared, "key"), "band-groups")
-    labels = materialize(groups.select("node").distinct().withColumn("class", F.col("node")))
+    labels = stored(groups.select("node").distinct().withColumn("class", F.col("node")), "links")
     distinct = texts.groupBy("node").agg(F.first("text").alias("text")).join(labels.select("node"), "node")
     sets = stored(_map_text(distinct, "words", "binary", lambda text: shingles(text, SHINGLE_WORDS).tobytes()), "shingles")
-    links = materialize(labels.where("false").select(F.col("node").alias("a"), F.col("node").alias("b")))
-    for rounds in count():
-        pairs, last = _open_pairs(groups, labels, rounds)
-        if pairs is not None:
-            links = materialize(links.unionByName(_similar(pairs, sets)))
+    links = stored(labels.where("false").select(F.col("node").alias("a"), F.col("node").alias("b")), "links")
+    for turn in range(LEADER_ROUNDS + 1):
+        groups, n, open_pairs = _open_groups(groups, labels)
+        last = turn == LEADER_ROUNDS or open_pairs <= PAIRS_A_MEMBER * n
+        pairs = _all_pairs(groups) if last else _leader_pairs(groups, turn)
+        if n:
+            pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            links = stored(links.unionByName(_similar(pairs, sets)), "links")
             labels = components(labels, links)
         if last:
             break

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..session import materialize
+from ..session import stored
 
 TYPES = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
@@ -105,17 +105,17 @@ def call_levels(calls: DataFrame) -> DataFrame:
     nodes = calls.select("conv_id", "call_id").distinct()
     needs = calls.select("conv_id", "call_id", F.explode(F.array_distinct("depends_on")).alias("need"))
     there = nodes.withColumnRenamed("call_id", "need")
-    waiting = materialize(needs.join(there, ["conv_id", "need"]))
+    waiting = stored(needs.join(there, ["conv_id", "need"]), "calls")
     done, level = [], 0
-    open_calls = materialize(nodes)
+    open_calls = stored(nodes, "calls")
     while not open_calls.isEmpty():
-        ready = materialize(open_calls.join(waiting, ["conv_id", "call_id"], "left_anti"))
+        ready = stored(open_calls.join(waiting, ["conv_id", "call_id"], "left_anti"), "calls")
         if ready.isEmpty():
             done.append(open_calls.withColumn("level", F.lit(None).cast("int")))
             break
         done.append(ready.withColumn("level", F.lit(level)))
-        open_calls = materialize(open_calls.join(ready, ["conv_id", "call_id"], "left_anti"))
-        waiting = materialize(waiting.join(ready.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_anti"))
+        open_calls = stored(open_calls.join(ready, ["conv_id", "call_id"], "left_anti"), "calls")
+        waiting = stored(waiting.join(ready.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_anti"), "calls")
         level += 1
     out = done[0] if done else nodes.withColumn("level", F.lit(0))
     for more in done[1:]:
