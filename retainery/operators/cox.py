@@ -370,15 +370,17 @@ def ph_test(collapsed: DataFrame, model: CoxModel, alpha: float = 0.05) -> DataF
     """Proportional-hazards check per covariate (Grambsch-Therneau with ranked time).
 
     Scaled Schoenfeld residuals r* = D V r are correlated with the mid-rank of the
-    event time.  All events at one time share the rank and the risk-set mean, so
-    the statistic needs only per-time sums.
+    event time.  All events at one time share the rank, and their expected
+    covariates follow from the same Efron tie sums as in the fit, so that the
+    residuals sum to zero and the statistic needs only per-time sums.
     """
     p = len(model.covariates)
     h = partial_hazard_column(model)
     c, e = F.col("cnt").cast("double"), F.col("event").cast("double")
     xs = [F.col(x).cast("double") for x in model.covariates]
     per_t = collapsed.groupBy("duration").agg(
-        F.sum(c * h).alias("s0"), F.sum(c * e).alias("d"),
+        F.sum(c * h).alias("s0"), F.sum(c * e).alias("d"), F.sum(c * e * h).alias("e0"),
+        *[F.sum(c * e * h * xs[j]).alias(f"e1_{j}") for j in range(p)],
         *[F.sum(c * h * xs[j]).alias(f"s1_{j}") for j in range(p)],
         *[F.sum(c * e * xs[j]).alias(f"ex_{j}") for j in range(p)])
     suffix = Window.orderBy(F.col("duration").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -388,14 +390,15 @@ def ph_test(collapsed: DataFrame, model: CoxModel, alpha: float = 0.05) -> DataF
         "g", F.coalesce(F.sum("d").over(before), F.lit(0.0)) + (F.col("d") + 1) / 2.0)
     total_d = float(model.n_events)
     gbar = (total_d + 1.0) / 2.0
-    dev = F.col("g") - F.lit(gbar)
-    row = per_t.agg(F.sum(F.col("d") * dev * dev).alias("den"),
-                    *[F.sum(dev * (F.col(f"ex_{j}") - F.col("d") * F.col(f"S1_{j}") / F.col("S0"))).alias(f"u{j}")
-                      for j in range(p)]).first()
+    u, den = np.zeros(p), 0.0
+    for row in per_t.collect():
+        _, a0, a1, *_ = _tie_sums(collapsed.sparkSession, row["S0"], row["e0"], int(round(row["d"])))
+        residual = [row[f"ex_{j}"] - (a0 * row[f"S1_{j}"] - a1 * row[f"e1_{j}"]) for j in range(p)]
+        u += (row["g"] - gbar) * np.array(residual)
+        den += row["d"] * (row["g"] - gbar) ** 2
     cov = np.array(model.covariance)
-    u = np.array([row[f"u{j}"] for j in range(p)])
     num = (total_d * cov @ u) ** 2
-    stats = num / (total_d * np.diag(cov) * row["den"])
+    stats = num / (total_d * np.diag(cov) * den)
     spark = collapsed.sparkSession
     df = spark.createDataFrame([(x, float(stats[j])) for j, x in enumerate(model.covariates)],
                                "covariate string, test_statistic double")

@@ -159,7 +159,7 @@ SUMMARY_POINTS = (0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 
 
 def segment_summary(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES) -> DataFrame:
-    """Per assigned action: size, share, score distribution and feature spreads."""
+    """Per assigned action, by rule priority: size, share, score distribution and feature spreads."""
     s = F.col("priority_score")
     pts = F.array(*[F.lit(p) for p in SUMMARY_POINTS])
 
@@ -179,7 +179,8 @@ def segment_summary(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_
     stat_cols = ["score_mean", "score_std", "score_min", *names, "score_max", "engagement_mean", "engagement_std",
                  "survival7_mean", "survival7_std", "sessions_mean", "sessions_std"]
     return g.select("action_category", rule_priority_column(rules).alias("rule_priority"),
-                    F.col("n_players").cast("long"), "pct", *[F.round(F.col(c), 4).alias(c) for c in stat_cols])
+                    F.col("n_players").cast("long"), "pct", *[F.round(F.col(c), 4).alias(c) for c in stat_cols]
+                    ).orderBy("rule_priority")
 
 
 def segment_mix(decisions: DataFrame, weight: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ KEYS_OVERALL = ("outcome",)
 KEYS_SEGMENT = ("dimension", "segment", "outcome")
 
 _FISHER_CHUNK = 50_000
-_FISHER_WIDTH_SD = 40.0
+_FISHER_WIDTH_SD, _FISHER_WIDTH_TERMS = 40.0, 500
 _FISHER_REL_TOL = 1e-7
 
 
@@ -148,8 +148,9 @@ def with_chi_square(counts: DataFrame) -> DataFrame:
 def fisher_p_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two-sided Fisher exact p per table: ``keys`` plus ``fisher_p``.
 
-    The hypergeometric support is limited to 40 standard deviations around the
-    mode (the omitted mass is below e^-800) and generated in chunks, so a huge
+    The hypergeometric support is limited to 500 terms plus 40 standard deviations
+    on each side of the mode. By Bernstein's inequality the rest is zero in double
+    precision, for sparse tables too. It is generated in chunks, so a huge
     table spreads over many tasks.  Each term's log-probability comes from
     log-factorials, normalised by the mode's term.
     """
@@ -173,8 +174,8 @@ def fisher_p_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     hi = F.least(F.col("nc"), F.col("k"))
     t = t.withColumns({"mode": F.least(F.greatest(mode, lo), hi), "sd": sd, "lo": lo, "hi": hi})
     t = t.withColumns({
-        "from": F.greatest(F.col("lo"), F.floor(F.col("mode") - _FISHER_WIDTH_SD * F.col("sd") - 1).cast("long")),
-        "to": F.least(F.col("hi"), F.ceil(F.col("mode") + _FISHER_WIDTH_SD * F.col("sd") + 1).cast("long")),
+        "from": F.greatest(F.col("lo"), F.floor(F.col("mode") - _FISHER_WIDTH_SD * F.col("sd") - _FISHER_WIDTH_TERMS).cast("long")),
+        "to": F.least(F.col("hi"), F.ceil(F.col("mode") + _FISHER_WIDTH_SD * F.col("sd") + _FISHER_WIDTH_TERMS).cast("long")),
         "lp_mode": F.expr(lp("mode")),
         "lp_obs": F.expr(lp("x_obs")),
     })

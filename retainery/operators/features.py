@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from ..config import (COMPARISON_OPS, FEATURE_COLUMNS, FeatureConfig, StageRule, Condition,
                       DEFAULT_STAGE_RULES)
@@ -289,12 +288,3 @@ def number_sorted(df: DataFrame, order: list[Column], name: str = "position") ->
     index = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     out = ids.withColumn("_part", part).join(F.broadcast(table), "_part")
     return out.select(*df.columns, (F.col("_offset") + index + 1).cast("long").alias(name))
-
-
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number the rows of a report-sized result 1..n in ``order``.
-
-    Only used on aggregated results (distinct values, top-k lists, rule tables),
-    whose size is bounded by a domain, never on player rows.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))

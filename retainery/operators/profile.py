@@ -185,6 +185,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
             x, y = xs[i], xs[j]
             aggs += [F.regr_sxy(y, x).alias(f"xy{i}_{j}"), F.regr_sxx(y, x).alias(f"xx{i}_{j}"),
                      F.regr_syy(y, x).alias(f"yy{i}_{j}")]
+    for i, j in pairs:  # rounding can leave a constant column with a small sum of squares
+        there = xs[i].isNotNull() & xs[j].isNotNull()
+        varies = [F.min(F.when(there, x)) < F.max(F.when(there, x)) for x in (xs[i], xs[j])]
+        aggs.append((varies[0] & varies[1]).alias(f"varies{i}_{j}"))
     wide = df.agg(*aggs)
     entries = []
     for i, a in enumerate(cols):
@@ -193,7 +197,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
             xx, yy = F.col(f"xx{lo}_{hi}"), F.col(f"yy{lo}_{hi}")
             r = F.try_divide(F.col(f"xy{lo}_{hi}"), F.sqrt(xx * yy))
             if i == j:
-                r = F.when(xx > 0, F.lit(1.0))
+                r = F.lit(1.0)
+            r = F.when(F.col(f"varies{lo}_{hi}"), r)
             entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("corr")))
     return wide.select(F.inline(F.array(*entries)))
 

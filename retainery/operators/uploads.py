@@ -44,13 +44,14 @@ def consolidate_uploads(uploads: DataFrame, window_start: str, window_days: int
                         excluded_ids: Sequence[int] = ()) -> DataFrame:
     """One row per player from the upload log, in the experiment export's columns.
 
+    ``window_start`` is a UTC time, whatever the session's time zone.
     Keeps uploads that arrived in ``[window_start, window_start + window_days)``,
     whose id is not excluded (test devices), and whose cleaned values are valid;
     of those, the latest arrival wins, ties broken by more rounds, then by the
     flags and the arm, so the result does not depend on row order.
     """
-    start = F.to_timestamp(F.lit(window_start))
-    end = start + F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(window_days)))
+    start = F.to_timestamp(F.lit(f"{window_start}+00:00"))
+    end = F.timestamp_seconds(F.unix_seconds(start) + int(window_days) * 86_400)
     rows = uploads.where(F.col("userid").isNotNull()
                          & (F.col("uploaded_at") >= start) & (F.col("uploaded_at") < end))
     if excluded_ids:

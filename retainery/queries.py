@@ -26,7 +26,8 @@ from .plans.workflow import Workflow
 from .session import scratch_path
 from .sources import files as IO
 from .sources import manifest as MF
-from .sources.tables import read_table
+from .sources.tables import read_table, table_path
+from .streaming.uploads import daily_check_counts
 
 
 def _players(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,8 @@ def _players(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "player_uploads")
+    """The upload log with the columns and types of its files, so that checks see what is there."""
+    return spark.read.parquet(table_path(folder, "player_uploads"))
 
 
 def _flow(spark: SparkSession, folder: str) -> Workflow:
@@ -588,15 +590,5 @@ def all_phases(spark, folder):
 
 
 def upload_checks_daily(spark, folder):
-    """Failed cell checks of the upload log per arrival day, computed as a stream.
-
-    With a finite source, days within the lateness bound of the last upload stay
-    open; the batch form of the same aggregation closes them all.
-    """
-    from .streaming.uploads import daily_check_counts, run_daily_checks
-    base = scratch_path(spark, "upload_stream")
-    streamed = run_daily_checks(spark, folder, f"{base}/sink", f"{base}/checkpoint",
-                                file_pattern="player_uploads.parquet")
-    closed = streamed.select("day")
-    batch = daily_check_counts(_uploads(spark, folder))
-    return streamed.unionByName(batch.join(closed, "day", "left_anti"))
+    """Failed cell checks of the upload log per arrival day in UTC."""
+    return daily_check_counts(_uploads(spark, folder))

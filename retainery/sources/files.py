@@ -8,13 +8,14 @@ path.  Byte sizes and SHA-256 digests of written files are computed by Spark's
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.features import number_sorted
+
 # Raw player contract: column name and target type.
 PLAYER_CONTRACT = (("userid", "bigint"), ("sum_gamerounds", "bigint"), ("retention_1", "bigint"),
                    ("retention_7", "bigint"), ("version", "string"))
@@ -72,9 +73,10 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     """A content hash independent of row order and partitioning.
 
     Sums of two 64-bit row hashes (as exact decimals), with the row count, are
-    combined by SHA-256.  It detects accidental change, not tampering.
+    combined by SHA-256.  It detects accidental change, not tampering.  Spark's
+    hashes skip nulls, so each column's null flag is hashed as well.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     s = df.agg(F.count(F.lit(1)).alias("rows"),
                F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("h1"),
                F.coalesce(F.sum(F.hash(*cols).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("h2"))
@@ -135,22 +137,20 @@ def parquet_sink_verified(df: DataFrame, path: str, rel_tol: float = 1e-5) -> Da
 
 
 def _approx_equal(a: DataFrame, b: DataFrame, rel_tol: float) -> bool:
-    """Row multisets equal with doubles within a relative tolerance (rounded keys)."""
-    digits = max(0, int(-math.log10(rel_tol)))
-
-    def key(df):
-        cols = []
-        for f in df.schema.fields:
-            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-                cols.append(F.round(F.col(f.name).cast("double"), digits).alias(f.name))
-            else:
-                cols.append(F.col(f.name))
-        return df.select(*cols)
-    ka, kb = key(a), key(b)
-    return ka.exceptAll(kb).limit(1).count() == 0 and kb.exceptAll(ka).limit(1).count() == 0
-
-
-# ---------------------------------------------------------------- JSON reports
+    """Rows equal one by one once both tables are sorted, doubles within a relative tolerance."""
+    floating = {f.name for f in a.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    order = [F.col(c) for c in sorted(a.columns, key=lambda c: (c in floating, a.columns.index(c)))]
+    left, right = (number_sorted(x, order, "_at").select("_at", F.struct(*a.columns).alias(side))
+                   for x, side in ((a, "l"), (b, "r")))
+    same = F.col("l").isNotNull() & F.col("r").isNotNull()
+    for c in a.columns:
+        x, y = F.col("l")[c], F.col("r")[c]
+        close = x.eqNullSafe(y)
+        if c in floating:
+            close = close | F.coalesce(F.abs(x - y) <= rel_tol * F.greatest(F.abs(x), F.abs(y)), F.lit(False))
+        same = same & close
+    return left.join(right, "_at", "full").where(~same).isEmpty()
+
 
 def json_report_sink(effects: DataFrame, path: str, levels: Sequence[str] = ("dimension", "segment", "outcome"),
                      fields: Sequence[str] = ("lift", "p_value")) -> str:

@@ -23,7 +23,7 @@ DAILY_COLUMNS = ("day", "n_rows", "null_userid", "null_cells", "negative_rounds"
 
 def daily_check_counts(uploads: DataFrame, arms: Sequence[str] = ("gate_30", "gate_40"),
                        lateness: str = "21 days") -> DataFrame:
-    """Per arrival day: rows and failures of each cell check (batch or stream)."""
+    """Per arrival day in UTC: rows and failures of each cell check (batch or stream)."""
     nulls = sum(F.col(c).isNull().cast("long") for c in ("userid", "version", "sum_gamerounds", "retention_1",
                                                           "retention_7"))
     flagged = uploads.withWatermark("uploaded_at", lateness).select(
@@ -38,7 +38,7 @@ def daily_check_counts(uploads: DataFrame, arms: Sequence[str] = ("gate_30", "ga
         F.sum("_nulls").alias("null_cells"), F.count_if("_neg").alias("negative_rounds"),
         F.count_if("_bad1").alias("bad_retention_1"), F.count_if("_bad7").alias("bad_retention_7"),
         F.count_if("_arm").alias("unknown_version"))
-    return daily.select(F.to_date(F.col("w.start")).alias("day"), *DAILY_COLUMNS[1:])
+    return daily.select(F.date_from_unix_date((F.unix_seconds("w.start") / 86_400).cast("int")).alias("day"), *DAILY_COLUMNS[1:])
 
 
 def run_daily_checks(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
