@@ -27,7 +27,7 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: Band groups are compared with one leader a round while comparing all their members that are
 #: not linked yet would cost more than so many pairs a member, but for so many rounds at most.
-PAIRS_A_MEMBER, LEADER_ROUNDS = 1, 6
+PAIRS_A_MEMBER, LEADER_ROUNDS = 3, 3
 #: Probability that a unit square holds at most 0, 1, 2, ... darts: a Poisson law of mean 1.
 AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 13)]))
 UNIT = 2.0**-64
@@ -106,7 +106,7 @@ def components(labels: DataFrame, links: DataFrame) -> DataFrame:
     Each round gives every node the smallest class among its neighbours and then follows the
     class of that class, so that chains shorten to half their length.
     """
-    edges = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     while True:
         near = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("class").alias("near"))
         nearer = labels.join(near.withColumnRenamed("a", "node"), "node", "left").select(
@@ -120,7 +120,7 @@ def components(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _open_groups(groups: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, float]:
     """The band groups with several classes: their members, how many, and how many pairs are open."""
-    members = stored(groups.select("key", "node").join(labels, "node"), "links")
+    members = groups.select("key", "node").join(labels, "node")
     sizes = members.groupBy("key", "class").count().groupBy("key").agg(
         F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"), F.count("*").alias("classes"))
     sizes = stored(sizes.where("classes > 1"), "links")
