@@ -63,5 +63,5 @@ def consolidate_uploads(uploads: DataFrame, window_start: str, window_days: int
                        F.col("retention_7").cast("long").alias("retention_7"),
                        "uploaded_at").where(valid_snapshot(arms))
     latest = rows.groupBy("userid").agg(F.max(F.struct(
-        "uploaded_at", "sum_gamerounds", "retention_1", "retention_7", "version")).alias("s"))
+        "uploaded_at", "sum_gamerounds", "retention_7", "retention_1", "version")).alias("s"))
     return latest.select("userid", *[F.col(f"s.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]])

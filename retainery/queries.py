@@ -23,7 +23,7 @@ from .operators import survival as SV
 from .operators import uploads as UP
 from .plans import jobs as JB
 from .plans.workflow import Workflow
-from .session import scratch_path
+from .session import scratch_path, stored
 from .sources import files as IO
 from .sources import manifest as MF
 from .sources.tables import read_table, table_path
@@ -85,6 +85,12 @@ def experiment_integrity(spark, folder):
     return EX.experiment_integrity(_uploads(spark, folder))
 
 
+def upload_feature_store(spark, folder):
+    """The feature table of the players in the upload log, written for the later phases."""
+    players = stored(upload_snapshots(spark, folder), "upload-players")
+    return stored(FE.feature_store(players), "upload-features")
+
+
 def categorical_profile(spark, folder):
     return PR.categorical_profile(_uploads(spark, folder), "version")
 

@@ -66,3 +66,11 @@ def test_uploads_do_not_depend_on_the_time_zone(spark, sf0001):
 def test_segment_summary_follows_the_rules(spark, sf0001):
     order = [r.rule_priority for r in Q.segment_summary(spark, sf0001).collect()]
     assert order == sorted(order)
+
+
+def test_upload_features_follow_from_the_snapshots(spark, sf0001):
+    features = Q.upload_feature_store(spark, sf0001)
+    snapshots = Q.upload_snapshots(spark, sf0001)
+    assert features.columns == [*Q.feature_store(spark, sf0001).columns]
+    assert features.select(*snapshots.columns).exceptAll(snapshots).isEmpty()
+    assert features.count() == snapshots.count()
