@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from ..config import COX_COVARIATES, RISK_GROUPS, SurvivalConfig
 from ..functions.stats import chi2_sf_1df, normal_two_sided_p, z_critical
 from ..session import materialize
-from .survival import MAX_TIMELINE
 
 _LOG = logging.getLogger(__name__)
-_TIE_CHUNK = 1_000_000
-_DRIVER_TIES = 10_000_000
+#: Tied events that are added one by one; the sum over further ones is an integral.
+_LAST_TIES = 4096
 
 
 @dataclass(frozen=True)
@@ -93,34 +92,41 @@ def _sym_pairs(p: int):
     return [(j, k) for j in range(p) for k in range(j, p)]
 
 
-def _tie_sums(spark, s0: float, e0: float, d: int) -> np.ndarray:
+def _tie_sums(s0: float, e0: float, d: int) -> np.ndarray:
     """Efron sums over l = 0..d-1 with f = l / d and phi = S0 - f E0:
     (sum ln phi, sum 1/phi, sum f/phi, sum 1/phi^2, sum f/phi^2, sum f^2/phi^2).
 
-    Up to ``_DRIVER_TIES`` tied events the index range is summed in vectorised
-    chunks; beyond that the range is generated and summed by Spark.
+    The last terms, where phi may come close to zero, are added one by one.  Before
+    them the terms change slowly, and their sum is an integral (midpoint rule with
+    its first correction), taken over panels that double their distance from the
+    zero of phi.  The cost does not depend on the number of tied events.
     """
-    if d <= _DRIVER_TIES:
-        out = np.zeros(6)
-        for lo in range(0, d, _TIE_CHUNK):
-            f = np.arange(lo, min(d, lo + _TIE_CHUNK), dtype=float) / d
-            phi = s0 - f * e0
-            inv = 1.0 / phi
-            inv2 = inv * inv
-            out += [np.log(phi).sum(), inv.sum(), (f * inv).sum(), inv2.sum(), (f * inv2).sum(),
-                    (f * f * inv2).sum()]
-        return out
-    f = F.col("id").cast("double") / F.lit(float(d))
-    phi = F.lit(s0) - f * F.lit(e0)
-    row = spark.range(0, d).agg(F.sum(F.log(phi)), F.sum(1.0 / phi), F.sum(f / phi), F.sum(1.0 / (phi * phi)),
-                                F.sum(f / (phi * phi)), F.sum(f * f / (phi * phi))).first()
-    return np.array(list(row), dtype=float)
+    gap, unit = max(s0 - e0, 0.0), e0 / d
+
+    def terms(k: np.ndarray) -> np.ndarray:  # k = d - l
+        phi, f = gap + k * unit, (d - k) / d
+        return np.array([np.log(phi), 1 / phi, f / phi, phi**-2, f / phi**2, (f / phi) ** 2])
+
+    last = min(d, _LAST_TIES)
+    total = terms(np.arange(1.0, last + 1)).sum(axis=1)
+    if last == d:
+        return total
+    low, high = last + 0.5, d + 0.5
+    distance = gap / unit + low
+    doublings = np.log1p((high - low) / distance)
+    edges = low + distance * np.expm1(np.linspace(0, doublings, int(doublings / np.log(2)) + 2))
+    nodes, weights = np.polynomial.legendre.leggauss(20)
+    half = np.diff(edges)[:, None] / 2
+    total += (terms(edges[:-1, None] + half * (nodes + 1)) * half * weights).sum(axis=(1, 2))
+    ends = terms(np.array([last, last + 1.0, d, d + 1.0]))
+    return total + (ends[:, 1] - ends[:, 0] - ends[:, 3] + ends[:, 2]) / 24
 
 
 def _per_time_sums(collapsed: DataFrame, p: int, beta: np.ndarray, shift: float):
     """One Spark aggregate: per distinct duration, weighted sums of the risk
     weights r = exp(x.beta - shift) and their products with x, over all rows and
-    over events.  The result has one row per distinct duration.
+    over events.  The result has one row per distinct duration in whole days, so its
+    size depends on how long players are observed and not on how many there are.
 
     The expressions are written as SQL text so the plan is built in one call.
     """
@@ -136,8 +142,6 @@ def _per_time_sums(collapsed: DataFrame, p: int, beta: np.ndarray, shift: float)
     aggs += [f"sum(c * r * _x{j} * _x{k}) AS s2_{j}_{k}" for j, k in pairs]
     aggs += [f"sum(c * e * r * _x{j} * _x{k}) AS e2_{j}_{k}" for j, k in pairs]
     rows = pre.groupBy("duration").agg(*[F.expr(a) for a in aggs]).collect()
-    if len(rows) > MAX_TIMELINE:
-        raise ValueError(f"more than {MAX_TIMELINE} distinct durations")
     return sorted(rows, key=lambda r: r["duration"])
 
 
@@ -145,7 +149,6 @@ def _evaluate(collapsed: DataFrame, p: int, beta: np.ndarray, shift: float):
     """Efron log-likelihood, gradient and information at ``beta`` (scaled design)."""
     rows = _per_time_sums(collapsed, p, beta, shift)
     pairs = _sym_pairs(p)
-    spark = collapsed.sparkSession
     # Risk set at t: all rows with duration >= t, a suffix sum over the timeline.
     s0 = np.array([r["s0"] for r in rows])
     s1 = np.array([[r[f"s1_{j}"] for j in range(p)] for r in rows])
@@ -168,7 +171,7 @@ def _evaluate(collapsed: DataFrame, p: int, beta: np.ndarray, shift: float):
         events += d
         E0 = r["e0"]
         E1 = np.array([r[f"e1_{j}"] for j in range(p)])
-        L, a0, a1, b0, b1, b2 = _tie_sums(spark, S0[i], E0, d)
+        L, a0, a1, b0, b1, b2 = _tie_sums(S0[i], E0, d)
         ll += r["eeta"] - L
         grad += np.array([r[f"ex_{j}"] for j in range(p)]) - (a0 * S1[i] - a1 * E1)
         info += (a0 * S2[i] - a1 * e2[i] - b0 * np.outer(S1[i], S1[i])
@@ -285,9 +288,7 @@ def baseline_hazard(collapsed: DataFrame, model: CoxModel) -> list[tuple[int, fl
     asc = Window.orderBy(F.col("duration").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     table = per_t.withColumn("risk", F.sum("hsum").over(suffix)).withColumn(
         "H0", F.sum(F.col("d") / F.col("risk")).over(asc)).orderBy("duration")
-    rows = table.select("duration", "H0").limit(MAX_TIMELINE + 1).collect()
-    if len(rows) > MAX_TIMELINE:
-        raise ValueError(f"more than {MAX_TIMELINE} distinct durations")
+    rows = table.select("duration", "H0").collect()
     return [(int(r["duration"]), float(r["H0"])) for r in rows]
 
 
@@ -340,12 +341,11 @@ def concordance_index(collapsed: DataFrame, model: CoxModel) -> DataFrame:
     same duration and no event.  Each comparable row group is sent to the event
     times it is comparable for; per time, a prefix sum over hazard order counts
     comparable rows with lower hazard.  Cost is event times x distinct hazards.
+    Pair counts beyond 64 bits are null; the index itself is still right.
     """
     h = partial_hazard_column(model)
     g = collapsed.groupBy(h.alias("risk"), "duration", "event").agg(F.sum("cnt").alias("n"))
     times = [r[0] for r in g.where(F.col("event") == 1).select("duration").distinct().collect()]
-    if len(times) > MAX_TIMELINE:
-        raise ValueError(f"more than {MAX_TIMELINE} distinct event times")
     arr = F.array(*[F.lit(int(t)).cast("long") for t in sorted(times)]) if times else \
         F.array().cast("array<bigint>")
     d, e = F.col("duration"), F.col("event")
@@ -359,11 +359,12 @@ def concordance_index(collapsed: DataFrame, model: CoxModel) -> DataFrame:
     below = F.coalesce(F.sum("comp_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     total = F.sum("comp_n").over(Window.partitionBy("t"))
     cells = cells.withColumns({"below": below, "total": total})
-    s = cells.agg(F.sum(F.col("ev_n") * F.col("total")).cast("long").alias("n_admissible"),
-                  F.sum(F.col("ev_n") * F.col("below")).cast("long").alias("n_concordant"),
-                  F.sum(F.col("ev_n") * F.col("comp_n")).cast("long").alias("n_tied_risk"))
-    conc = F.try_divide(F.col("n_concordant") + F.col("n_tied_risk") / 2.0, F.col("n_admissible").cast("double"))
-    return s.select(conc.alias("concordance"), "n_admissible", "n_concordant", "n_tied_risk")
+    counts = {"n_admissible": "total", "n_concordant": "below", "n_tied_risk": "comp_n"}
+    wide = "decimal(19,0)"  # the product of two counts can exceed 64 bits
+    s = cells.agg(*[F.sum(F.col("ev_n").cast(wide) * F.col(c).cast(wide)).alias(name) for name, c in counts.items()])
+    admissible, concordant, tied = (F.col(name).cast("double") for name in counts)
+    return s.select(F.try_divide(concordant + tied / 2.0, admissible).alias("concordance"),
+                    *[F.col(name).try_cast("bigint").alias(name) for name in counts])
 
 
 def ph_test(collapsed: DataFrame, model: CoxModel, alpha: float = 0.05) -> DataFrame:
@@ -392,7 +393,7 @@ def ph_test(collapsed: DataFrame, model: CoxModel, alpha: float = 0.05) -> DataF
     gbar = (total_d + 1.0) / 2.0
     u, den = np.zeros(p), 0.0
     for row in per_t.collect():
-        _, a0, a1, *_ = _tie_sums(collapsed.sparkSession, row["S0"], row["e0"], int(round(row["d"])))
+        _, a0, a1, *_ = _tie_sums(row["S0"], row["e0"], int(round(row["d"])))
         residual = [row[f"ex_{j}"] - (a0 * row[f"S1_{j}"] - a1 * row[f"e1_{j}"]) for j in range(p)]
         u += (row["g"] - gbar) * np.array(residual)
         den += row["d"] * (row["g"] - gbar) ** 2

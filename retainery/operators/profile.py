@@ -241,26 +241,12 @@ def grouped_histogram(df: DataFrame, value: str = "survival_prob_day7", by: str
                     (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("hi"), "n_players")
 
 
-def _lookup(mapping: dict, key: Column) -> Column:
-    """Literal map lookup for a small, bounded set of groups."""
-    if not mapping:
-        return F.lit(None).cast("double")
-    entries = []
-    for k, v in mapping.items():
-        entries += [F.lit(k), F.lit(float(v)) if v is not None else F.lit(None).cast("double")]
-    return F.element_at(F.create_map(*entries), key)
-
-
-MAX_GROUPS = 10_000
-
-
 def box_stats(df: DataFrame, value: str = "engagement_score", by: str = "lifecycle_stage",
               weight: str | None = None) -> DataFrame:
     """Per group: mean, sample std, quartiles and 1.5 IQR whiskers.
 
     Quartiles and means come from one grouped aggregate; the fences and means are
-    read back (one row per group, bounded) and applied in a second aggregate,
-    which also sums squared deviations from the mean for the sample std.
+    joined back to the rows for a second aggregate, which also sums squared deviations from the mean for the sample std.
     ``weight`` names a count column when each row stands for several players;
     the quartiles are then exact weighted percentiles.
     """
@@ -272,17 +258,14 @@ def box_stats(df: DataFrame, value: str = "engagement_score", by: str = "lifecyc
     q = rows.groupBy(by).agg(F.sum(w).alias("n"), (F.sum(x * w) / F.sum(w)).alias("mean"), pct.alias("_q"))
     q = q.select(by, "n", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
-    fences = q.limit(MAX_GROUPS + 1).collect()
-    if len(fences) > MAX_GROUPS:
-        raise ValueError("too many groups for box statistics")
-    low = {r[by]: r["q1"] - 1.5 * (r["q3"] - r["q1"]) for r in fences}
-    high = {r[by]: r["q3"] + 1.5 * (r["q3"] - r["q1"]) for r in fences}
-    means = {r[by]: r["mean"] for r in fences}
-    lo_f, hi_f, m = _lookup(low, F.col(by)), _lookup(high, F.col(by)), _lookup(means, F.col(by))
-    spread = rows.groupBy(by).agg(
-        F.min(F.when(x >= lo_f, x)).alias("whisker_low"), F.max(F.when(x <= hi_f, x)).alias("whisker_high"),
-        F.coalesce(F.sum(F.when((x < lo_f) | (x > hi_f), w)), F.lit(0)).cast("long").alias("n_outliers"),
-        F.sum(w * (x - m) * (x - m)).alias("_ss"))
+    q = materialize(q)
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    fences = q.select(by, F.col("mean").alias("_mean"), (F.col("q1") - reach).alias("_low"), (F.col("q3") + reach).alias("_high"))
+    spread = rows.join(fences, by).groupBy(by).agg(
+        F.min(F.when(x >= F.col("_low"), x)).alias("whisker_low"),
+        F.max(F.when(x <= F.col("_high"), x)).alias("whisker_high"),
+        F.coalesce(F.sum(F.when((x < F.col("_low")) | (x > F.col("_high")), w)), F.lit(0)).cast("long").alias("n_outliers"),
+        F.sum(w * (x - F.col("_mean")) * (x - F.col("_mean"))).alias("_ss"))
     std = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
     return q.join(spread, by).select(by, F.col("n").cast("long"), "mean", std.alias("std"), "q1", "median", "q3",
                                      "whisker_low", "whisker_high", "n_outliers")
@@ -304,40 +287,25 @@ def score_density(df: DataFrame, value: str = "priority_score", by: str = "actio
     counts = materialize(df.where(x.isNotNull()).groupBy(F.col(by).alias(by), x.alias("v")).agg(
         F.sum(w).alias("c")))
     v, c = F.col("v"), F.col("c")
-    stats = counts.groupBy(by).agg(
+    stats = materialize(counts.groupBy(by).agg(
         F.sum(c).alias("n"), (F.sum(c * v) / F.sum(c)).alias("mean"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), c).alias("_q")).limit(MAX_GROUPS + 1).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError("too many groups for density estimation")
-    means = {r[by]: r["mean"] for r in stats}
-    m = _lookup(means, F.col(by))
-    squares = {r[by]: r["ss"] for r in counts.groupBy(by).agg(F.sum(c * (v - m) * (v - m)).alias("ss")).collect()}
-    band = {}
-    sizes = {}
-    for r in stats:
-        n = r["n"]
-        std = math.sqrt(squares[r[by]] / (n - 1)) if n >= 2 else None
-        if n >= 2 and std and std > 0:
-            iqr = r["_q"][1] - r["_q"][0]
-            spread = min(std, iqr / 1.349) if iqr > 0 else std
-            band[r[by]] = 1.059 * spread * n ** (-0.2)
-            sizes[r[by]] = n
-    s = counts.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    lo, hi = s["lo"], s["hi"]
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), c).alias("_q")))
+    squares = counts.join(stats.select(by, "mean"), by).groupBy(by).agg(
+        F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("ss"))
+    std, iqr = F.sqrt(F.col("ss") / (F.col("n") - 1)), F.col("_q")[1] - F.col("_q")[0]
+    spread = F.least(std, F.when(iqr > 0, iqr / 1.349))  # least() skips the null of a zero range
+    bands = stats.join(squares, by).where("n > 1 AND ss > 0").select(
+        by, "n", (1.059 * spread * F.pow("n", F.lit(-0.2))).alias("h"))
+    lo, hi = counts.agg(F.min(v), F.max(v)).first()
+    lo, hi = lo or 0.0, hi or 0.0
     step = (hi - lo) / (grid - 1) if grid > 1 else 0.0
-    spark = df.sparkSession
-    schema = f"{by} string, grid_index bigint, score double, density double"
-    if not band:
-        return spark.createDataFrame([], schema)
-    h, n = _lookup(band, F.col(by)), _lookup(sizes, F.col(by))
-    pts = counts.where(F.col(by).isin(list(band))).withColumn(
+    pts = counts.join(bands, by).withColumn(
         "grid_index", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(grid - 1).cast("long"))))
-    g = F.lit(lo) + F.col("grid_index") * F.lit(step)
-    u = (g - v) / h
-    contrib = c * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
-    dens = pts.groupBy(by, "grid_index").agg(F.sum(contrib).alias("k"))
-    return dens.select(by, "grid_index", (F.lit(lo) + F.col("grid_index") * F.lit(step)).alias("score"),
-                       (F.col("k") / (n * h)).alias("density"))
+    score = F.lit(lo) + F.col("grid_index") * F.lit(step)
+    u = (score - v) / F.col("h")
+    kernel = c * F.exp(-0.5 * u * u) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    return pts.groupBy(by, "grid_index").agg(F.sum(kernel).alias("density")).select(
+        by, "grid_index", score.alias("score"), "density")
 
 
 def retention_by_arm(df: DataFrame, arm: str = "version",

@@ -17,9 +17,6 @@ from ..config import COX_COVARIATES, STAGES, SurvivalConfig
 from ..functions.stats import chi2_sf_1df, z_critical
 from ..session import materialize
 
-# Upper bound on distinct durations for operators that read the timeline back.
-MAX_TIMELINE = 10_000
-
 
 def duration_event_columns(r1: Column, r7: Column) -> tuple[Column, Column]:
     """(duration, event): r1 = 0 -> (1, 1); r1 = 1, r7 = 0 -> (3, 1); both -> (7, 0).
@@ -212,12 +209,6 @@ def survival_summary(data: DataFrame, weight: str | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- log-rank
 
-def pair_key(a: str, b: str) -> str:
-    def norm(s: str) -> str:
-        return s.lower().replace("-", "_").replace(" ", "_")
-    return f"{norm(a)}_vs_{norm(b)}"
-
-
 def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
                      strata: Sequence[str] = STAGES, weight: str | None = None) -> DataFrame:
     """Two-group log-rank test for every pair of non-empty strata.
@@ -228,17 +219,12 @@ def logrank_pairwise(data: DataFrame, by: str = "lifecycle_stage",
     """
     rows = data.where(F.col(by).isin(list(strata)))
     life = materialize(life_table(rows, [by], weight))
-    times = [r[0] for r in life.select("time_days").distinct().collect()]
-    if len(times) > MAX_TIMELINE:
-        raise ValueError(f"{len(times)} distinct durations exceed the supported {MAX_TIMELINE}")
-    times.sort()
-    cells = life.groupBy(by).agg(*[
-        F.struct(F.lit(t).cast("long").alias("t"),
-                 F.sum(F.when(F.col("time_days") >= t, F.col("n_rows")).otherwise(0)).alias("n"),
-                 F.sum(F.when(F.col("time_days") == t, F.col("n_events")).otherwise(0)).alias("d"))
-        .alias(f"c{i}") for i, t in enumerate(times)])
-    long = cells.select(F.col(by).alias("stage"),
-                        F.inline(F.array(*[F.col(f"c{i}") for i in range(len(times))])))
+    grid = life.select("time_days").distinct().withColumn(by, F.explode(F.array(*[F.lit(s) for s in strata])))
+    cells = grid.join(life, [by, "time_days"], "left").fillna(0, ["n_rows", "n_events"])
+    later = Window.partitionBy(by).orderBy(F.col("time_days").desc())
+    long = cells.select(F.col(by).alias("stage"), F.col("time_days").alias("t"), F.sum("n_rows").over(later).alias("n"),
+                        F.col("n_events").alias("d"), F.sum("n_rows").over(Window.partitionBy(by)).alias("size"))
+    long = long.where("size > 0").drop("size")
     long = long.withColumn("ord", F.array_position(F.array(*[F.lit(s) for s in strata]), F.col("stage")))
     a = long.select(*[F.col(c).alias(f"{c}_a") for c in ("stage", "ord", "n", "d")], "t")
     b = long.select(*[F.col(c).alias(f"{c}_b") for c in ("stage", "ord", "n", "d")], "t")

@@ -23,7 +23,7 @@ from ..operators import profile as PR
 from ..operators import survival as SV
 from ..sources import files as IO
 from ..sources import manifest as MF
-from ..session import materialize
+from ..session import materialize, stored
 from ..sources.tables import PLAYER_SCHEMA
 
 MAIN_OUTPUT = {1: "feature_store", 2: "survival_predictions", 3: "player_decisions", 4: "deployment_decision"}
@@ -73,10 +73,12 @@ def feature_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     csv_path = f"{run}/lifecycle_distribution"
     IO.csv_export(dist.select("lifecycle_stage", "n_players", "pct"), csv_path, single_file=True,
                   order=[F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("lifecycle_stage"))])
+    IO.write_report(IO.table_fingerprint(raw), f"{run}/raw_players")
     n = written.count()
     MF.record(spark, out_dir, [
         MF.describe_artifact(spark, 1, "feature_store", fs_path, written, rows=n),
         MF.describe_artifact(spark, 1, "data_profile", prof),
+        MF.describe_artifact(spark, 1, "raw_players", f"{run}/raw_players"),
         MF.describe_artifact(spark, 1, "lifecycle_distribution", csv_path, rows=len(STAGES)),
     ])
     _require_verified(spark, out_dir, 1)
@@ -129,7 +131,10 @@ def survival_job(spark: SparkSession, features: DataFrame, out_dir: str,
 def decision_job(spark: SparkSession, features: DataFrame, predictions: DataFrame, out_dir: str,
                  config: DecisionConfig = DecisionConfig()) -> DataFrame:
     """Checked join, priority score, one action per player, summary and audit."""
-    profiles = DC.player_profiles(features, predictions)
+    profiles = stored(DC.player_profiles(features, predictions), "profiles")
+    surplus = predictions.count() - profiles.count()
+    if surplus:
+        raise ValueError(f"{surplus} predictions have no feature row")
     decisions = DC.player_decisions(profiles, config)
     run = _run_dir(out_dir, 3)
     path = f"{run}/player_decisions"
@@ -156,7 +161,7 @@ def experiment_dataset(features: DataFrame, predictions: DataFrame, decisions: D
                         "engagement_score")
     p = predictions.select("userid", "risk_group", "partial_hazard", "survival_prob_day7")
     d = decisions.select("userid", "priority_score", "action_category")
-    joined = f.join(p, "userid", "left").join(d, "userid", "left")
+    joined = stored(f.join(p, "userid", "left").join(d, "userid", "left"), "experiment")
     edges = DC.decile_edges(joined)
     return joined.withColumn("priority_decile", DC.decile_columns(edges)["priority_decile"])
 
@@ -213,15 +218,31 @@ def _artifact(spark: SparkSession, out_dir: str, phase: int, name: str) -> str:
     return row["path"]
 
 
+def _is_current(spark: SparkSession, out_dir: str, phase: int, raw: DataFrame) -> bool:
+    """The phase's outputs verify, and what they were made from has not changed since:
+    the raw rows for phase 1, the outputs of every earlier phase for the others."""
+    if not _verify_phase(spark, out_dir, phase):
+        return False
+    entries = MF.read_manifest(spark, out_dir)
+    if phase == 1:
+        before = entries.where("phase = 1 AND name = 'raw_players'").first()
+        return before is not None and (spark.read.json(before["path"]).first()["content_hash"]
+                                       == IO.table_fingerprint(raw).first()["content_hash"])
+    made, inputs = entries.agg(F.min(F.when(F.col("phase") == phase, F.col("created_at"))),
+                               F.max(F.when(F.col("phase") < phase, F.col("created_at")))).first()
+    return inputs <= made
+
+
 def all_phases(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Run the phases in order, each from the verified outputs of the one before.
 
-    A phase whose outputs already verify against the manifest is skipped, so a
-    rerun after a stop resumes where it stopped and gives the same rows.
+    A phase whose outputs verify against the manifest and whose input is unchanged is
+    skipped, so a rerun after a stop resumes where it stopped and gives the same rows,
+    and new raw players or a phase that was run again bring the later phases up to date.
     """
     results = []
     for phase in (1, 2, 3, 4):
-        if not _verify_phase(spark, out_dir, phase):
+        if not _is_current(spark, out_dir, phase, raw):
             if phase == 1:
                 feature_job(spark, raw, out_dir)
             elif phase == 2:

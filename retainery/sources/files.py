@@ -26,8 +26,9 @@ PLAYER_CONTRACT = (("userid", "bigint"), ("sum_gamerounds", "bigint"), ("retenti
 def _parse(c: str, kind: str) -> Column:
     raw = F.col(c)
     text = F.trim(raw)
+    blank = F.raise_error(F.lit(f"blank cell in column {c}"))
     if kind == "string":
-        return raw
+        return F.when(F.coalesce(text, F.lit("")) == "", blank.cast(kind)).otherwise(raw)
     if c.startswith("retention_"):
         lowered = F.lower(text)
         parsed = (F.when(lowered == "true", F.lit(1)).when(lowered == "false", F.lit(0))
@@ -35,14 +36,16 @@ def _parse(c: str, kind: str) -> Column:
     else:
         parsed = text.try_cast(kind)
     bad = F.raise_error(F.concat(F.lit(f"unparsable {c}: "), raw))
-    return F.when(raw.isNull(), F.lit(None).cast(kind)).when(parsed.isNull(), bad.cast(kind)).otherwise(parsed)
+    return F.when(F.coalesce(text, F.lit("")) == "", blank.cast(kind)).when(parsed.isNull(), bad.cast(kind)).otherwise(parsed)
 
 
 def csv_scan(spark: SparkSession, path: str, contract: Sequence[tuple[str, str]] = PLAYER_CONTRACT) -> DataFrame:
     """Read a headered CSV, binding columns by header name, casting to the
     contract types.  Flags written as true/false become 1/0.  A missing file, a
-    missing column or an unparsable value raises; extra columns are dropped."""
-    df = spark.read.option("header", "true").option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
+    missing column, a line with too few or too many fields and a blank or unparsable
+    cell raise; extra columns are dropped."""
+    # Without pruning, the parser sees every field of a line and can count them.
+    df = spark.read.option("header", "true").option("mode", "FAILFAST").option("columnPruning", "false").csv(path)
     missing = [c for c, _ in contract if c not in df.columns]
     if missing:
         raise ValueError(f"CSV lacks required columns: {', '.join(missing)}")
