@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Characters before a match in which context words count.
 CONTEXT = 40
+#: So many matches of one kind, each of two characters or more, fill the context.
+PIECES = CONTEXT // 2
 #: Least score of a span: that of its kind, and more if a context word is near.
 LEAST_SCORE = 0.5
 CONTEXT_SCORE = 0.4
@@ -86,19 +88,35 @@ def _running_sum(steps: Column) -> Column:
     return F.flatten(F.aggregate(blocks, start, next_block)["starts"])
 
 
-def _propose(docs: DataFrame, text: str, kind: Kind) -> DataFrame:
-    """Add ``_gaps``, the text between the kind's matches, and ``_found``, the judged matches."""
-    def judge(gap: Column, match: Column) -> Column:
-        nearby = F.lower(F.right(gap, F.lit(CONTEXT))).rlike(kind.context)
-        score = F.lit(kind.score) + F.when(nearby, F.lit(CONTEXT_SCORE)).otherwise(F.lit(0.0))
+def _propose(docs: DataFrame, text: str, kind: Kind, known: Column | None = None) -> DataFrame:
+    """Add ``_gaps``, the text between the kind's matches, and ``_found``, the judged matches.
+
+    Matches in the array ``known`` count as if a context word were near.
+    """
+    def piece(gap: Column, match: Column) -> Column:
         return F.struct(match.alias("text"), F.length(gap).cast("long").alias("gap"),
-                        F.length(match).cast("long").alias("size"), F.least(score, F.lit(1.0)).alias("score"),
-                        (kind.check(match) & (score >= LEAST_SCORE)).alias("valid"))
+                        F.length(match).cast("long").alias("size"), F.right(gap, F.lit(CONTEXT)).alias("before"),
+                        F.right(match, F.lit(CONTEXT)).alias("last"))
+
+    def judge(x: Column, k: Column) -> Column:
+        earlier = F.slice("_pieces", F.greatest(k - PIECES, F.lit(0)) + 1, F.least(k, F.lit(PIECES)))
+        earlier = F.array_join(F.transform(earlier, lambda e: F.concat(e["before"], e["last"])), "")
+        nearby = F.lower(F.right(F.concat(earlier, x["before"]), F.lit(CONTEXT))).rlike(kind.context)
+        if known is not None:
+            nearby = nearby | F.array_contains(known, x["text"])
+        score = F.when(nearby, F.lit(min(kind.score + CONTEXT_SCORE, 1.0))).otherwise(F.lit(kind.score))
+        return F.struct(x["text"].alias("text"), x["gap"].alias("gap"), x["size"].alias("size"),
+                        F.when(kind.check(x["text"]), score).otherwise(F.lit(0.0)).alias("score"))
 
     docs = docs.withColumn("_matches", F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
     docs = docs.withColumn("_gaps", F.when(F.size("_matches") > 0, F.split(text, kind.pattern, -1)))
     before = F.slice("_gaps", 1, F.size("_matches"))
-    return docs.withColumn("_found", F.when(F.size("_matches") > 0, F.zip_with(before, "_matches", judge)))
+    docs = docs.withColumn("_pieces", F.when(F.size("_matches") > 0, F.zip_with(before, "_matches", piece)))
+    return docs.withColumn("_found", F.transform("_pieces", judge))
+
+
+def _valid(found: Column) -> Column:
+    return found["score"] >= LEAST_SCORE
 
 
 def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -115,10 +133,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         starts = _running_sum(F.transform("_found", lambda x: x["gap"] + x["size"]))
         placed = F.zip_with("_found", starts, lambda x, start: F.struct(
             F.lit(kind.name).alias("kind"), (start + x["gap"]).alias("start"),
-            (start + x["gap"] + x["size"]).alias("end"), x["text"].alias("text"), x["score"].alias("score"),
-            x["valid"].alias("valid")))
-        valid = F.transform(F.filter(placed, lambda x: x["valid"]), lambda x: x.dropFields("valid"))
-        docs = docs.withColumn(f"_{kind.name}", F.when(F.col("_found").isNotNull(), valid).otherwise(
+            (start + x["gap"] + x["size"]).alias("end"), x["text"].alias("text"), x["score"].alias("score")))
+        docs = docs.withColumn(f"_{kind.name}", F.when(F.col("_found").isNotNull(), F.filter(placed, _valid)).otherwise(
             F.array().cast(NO_SPANS)))
     return docs.select(*others, F.concat(*(f"_{kind.name}" for kind in KINDS)).alias("spans"))
 
@@ -126,14 +142,20 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace personal data in the text by its kind in angle brackets, such as ``<EMAIL>``.
 
-    Kinds are replaced one after the other, so where two overlap the earlier kind counts. Null
-    text stays null, and all other columns stay as they are.
+    Kinds are replaced one after the other, so where two overlap the earlier kind counts. A number
+    that needs context is replaced wherever it stands once the original text has context for it.
+    Null text stays null, and all other columns stay as they are.
     """
     columns = docs.columns
-    for kind in KINDS:
+    unsure = [kind for kind in KINDS if kind.score < LEAST_SCORE]
+    for kind in unsure:
         docs = _propose(docs, text_column, kind)
+        numbers = F.array_distinct(F.transform(F.filter("_found", _valid), lambda x: x["text"]))
+        docs = docs.withColumn(f"_known_{kind.name}", F.coalesce(numbers, F.array().cast("array<string>")))
+    for kind in KINDS:
+        docs = _propose(docs, text_column, kind, F.col(f"_known_{kind.name}") if kind in unsure else None)
         parts = F.zip_with(F.slice("_gaps", 1, F.size("_found")), "_found", lambda gap, x: F.concat(
-            gap, F.when(x["valid"], F.lit(f"<{kind.name.upper()}>")).otherwise(x["text"])))
+            gap, F.when(_valid(x), F.lit(f"<{kind.name.upper()}>")).otherwise(x["text"])))
         whole = F.concat(F.array_join(parts, ""), F.element_at("_gaps", -1))
         docs = docs.withColumn(text_column, F.when(F.col("_found").isNotNull(), whole).otherwise(F.col(text_column)))
     return docs.select(*columns)

@@ -49,8 +49,19 @@ def test_basic_kinds_match_a_plain_search(table, odd_texts):
 def test_checksum_and_context_decide(table):
     found = {r.doc_id: [s.text for s in r.spans if s.kind not in PATTERNS] for r in find_personal_data(table(MADE_UP)).collect()}
     assert found[6] == ["GB82 WEST 1234 5698 7654 32"]
-    assert found[7] == ["219-09-9999"]
-    assert sum(map(len, found.values())) == 2
+    assert found[7] == ["219-09-9999", "219-09-9998"]
+    assert sum(map(len, found.values())) == 3
+
+
+def test_context_reaches_back_over_earlier_matches(table):
+    # Made-up numbers and addresses; the last number of the second text is too far from "SSN".
+    texts = ["SSN: 219-09-9999, 219-09-9998", "SSN 219-09-9999 " + "." * 28 + " 219-09-9998", "ssn@mail.example 219-09-9999"]
+    found = {r.doc_id: [s.text for s in r.spans if s.kind == "social_security"] for r in find_personal_data(table(texts)).collect()}
+    assert found == {0: ["219-09-9999", "219-09-9998"], 1: ["219-09-9999"], 2: ["219-09-9999"]}
+    masked = {r.doc_id: r.text for r in redact(table(texts)).collect()}
+    assert masked[0] == "SSN: <SOCIAL_SECURITY>, <SOCIAL_SECURITY>"
+    assert masked[1].endswith(". 219-09-9998")
+    assert masked[2] == "<EMAIL> <SOCIAL_SECURITY>"
 
 
 def test_redacted_text_has_no_personal_data(table, odd_texts):
