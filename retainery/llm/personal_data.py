@@ -45,6 +45,26 @@ def _leaves_one(match: Column) -> Column:
         c.between("0", "9"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97) == 1
 
 
+#: Countries by the length of their account numbers, those outside the official registry included.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four with or without spaces, each as long as its country has it."""
+    def rest(size: int) -> str:
+        groups, last = divmod(size - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{last}}}" if last else "")
+
+    numbers = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}{rest(size)}" for size, names in IBAN_COUNTRIES.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: a pattern, a check of its matches, and what speaks for a match."""
@@ -64,8 +84,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, 0.6, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15), 0.6,
          "tel|phone|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _leaves_one, 0.6, "iban|account|bank"),
+    Kind("iban", _iban_pattern(), _leaves_one, 0.6, "iban|account|bank"),
     Kind("social_security", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda match: F.lit(True), 0.2, "ssn|social security"),
 )

@@ -64,6 +64,15 @@ def test_context_reaches_back_over_earlier_matches(table):
     assert masked[2] == "<EMAIL> <SOCIAL_SECURITY>"
 
 
+def test_account_number_ends_before_the_next_word(table):
+    # Account numbers from public examples, in made-up sentences.
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "BE68539007547034"]
+    texts = [f"pay to {number} BIC ABCDEF12 now" for number in numbers]
+    found = {r.doc_id: [s.text for s in r.spans if s.kind == "iban"] for r in find_personal_data(table(texts)).collect()}
+    assert found == {k: [number] for k, number in enumerate(numbers)}
+    assert not any("BIC" not in r.text or "7034" in r.text for r in redact(table(texts)).collect())
+
+
 def test_redacted_text_has_no_personal_data(table, odd_texts):
     rows = {r.doc_id: r.text for r in redact(table(MADE_UP + odd_texts)).collect()}
     assert rows[4] == "😀 é <EMAIL> 😀 <PHONE>"
