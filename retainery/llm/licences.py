@@ -40,6 +40,14 @@ class Licence:
         return {k - start: word for k, word in enumerate(notice)}
 
 
+def _gnu(label: str, name: str, version: str) -> tuple[Licence, ...]:
+    """A GNU licence with its version right behind its name or, as in source files, behind its publisher."""
+    name = f"gnu {name} public license"
+    published = f"{name} as published by the free software foundation"
+    phrases = f"{published} version {version}", f"{published} either version {version}"
+    return Licence(label, f"{name} version {version}"), *(Licence(label, x, f"under the terms of the {x}") for x in phrases)
+
+
 #: Phrases that name a licence by themselves.
 NAMES = (
     Licence("mit", "under the mit license"),
@@ -48,8 +56,15 @@ NAMES = (
 )
 #: Further names, and the opening words of the licences' standard notices.
 NOTICES = (
-    Licence("gpl-3", "gnu general public license version 3"),
-    Licence("gpl-2", "gnu general public license version 2"),
+    *_gnu("gpl-3", "general", "3"),
+    *_gnu("gpl-2", "general", "2"),
+    *_gnu("gpl-1", "general", "1"),
+    *_gnu("lgpl-3", "lesser general", "3"),
+    *_gnu("lgpl-2.1", "lesser general", "2 1"),
+    *_gnu("lgpl-2", "lesser general", "2 of"),
+    *_gnu("lgpl-2", "lesser general", "2 or"),
+    *_gnu("lgpl-2", "library general", "2"),
+    *_gnu("agpl-3", "affero general", "3"),
     Licence("mpl-2", "mozilla public license v 2 0",
             "this source code form is subject to the terms of the mozilla public license v 2 0"),
     Licence("mit", "permission is hereby granted free of charge",

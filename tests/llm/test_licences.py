@@ -31,6 +31,17 @@ def test_notices_are_scored_by_what_surrounds_them(table):
     assert rows == {0: [("bsd", 1.0)], 1: [("bsd", 0.5)], 2: [("gpl-3", 1.0)], 3: [], 4: [("bsd", 0.94)]}
 
 
+def test_gnu_notices_of_source_files(table):
+    notice = (" * This {} is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as "
+              "published by\n * the Free Software Foundation{} version {} of the License, or\n * (at your option) any later version.")
+    cases = [("program", ":", "General", ", either", "3", "gpl-3"), ("program", ";", "General", "; either", "2", "gpl-2"),
+             ("library", ";", "Lesser General", "; either", "2.1", "lgpl-2.1"), ("library", ";", "Library General", "; either", "2", "lgpl-2"),
+             ("library", ";", "Lesser General", "; either", "2", "lgpl-2"), ("library", ":", "Lesser General", ", either", "3", "lgpl-3"),
+             ("program", ":", "Affero General", ", either", "3", "agpl-3"), ("program", ";", "General", ";", "2", "gpl-2")]
+    found = find_licences(table([notice.format(*case[:-1]) for case in cases])).collect()
+    assert {r.doc_id: [(x.label, x.score) for x in r.licences] for r in found} == {k: [(case[-1], 1.0)] for k, case in enumerate(cases)}
+
+
 def test_whole_table(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     for row in document_licences(spark, sf001).collect():
