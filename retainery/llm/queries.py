@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_tokens import decode, encode
+from .filter_audit import audit_filters
 from .licences import find_licences
 from .line_quality import fit_line_model, score_quality
 from .mixing import count_words, mix
@@ -18,6 +20,7 @@ from .nearest import nearest
 from .packing import pack, token_pieces
 from .personal_data import find_personal_data
 from .repeats import remove_repeats
+from .token_alignment import align_tokens, count_links
 from .warc import read_archives, write_archives
 
 
@@ -97,3 +100,23 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, read the archives back, and list their records."""
     return read_archives(write_archives(_table(spark, folder, "pages"))).drop("payload", "url")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each source, at every place in every order."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and how usual its links are."""
+    found = align_tokens(_table(spark, folder, "documents"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return count_links(found.withColumn("groups_sha256", groups).drop("groups"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of each document's token ids, and a checksum of their decoded bytes."""
+    tokens = decode(encode(_table(spark, folder, "documents")))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                         F.sha2("data", 256).alias("decoded_sha256"))
