@@ -9,8 +9,9 @@ out once and looked up by its ids from then on.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from ..session import stored
 from .packing import load_encoding
 
-#: Window alignments that a worker remembers, and the longest such window in tokens.
-MEMORY, LONGEST = 1 << 16, 32
+#: Window alignments that a worker remembers at most, and the most ids that one of them has.
+MEMORY, LONGEST = 1 << 17, 32
+SECOND = 1 << 30
+#: Texts aligned at a time.
+ROWS = 256
 #: Pairs with at least this share of all links are looked up in memory: there are at most 2^18.
 COMMON = 2.0**-18
 SPACE = "▁"
@@ -34,49 +38,73 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(name[3:5], 16)]) if pieces.is_byte(k) else name.replace(SPACE, " ").encode() for k, name in enumerate(names)]
 
 
+class Windows(dict):
+    """Alignments of windows by their ids, each worked out when it is first asked for.
+
+    A key is the ids as 32-bit numbers, those of the second tokenizer raised by ``SECOND``. The value
+    is the groups of ids that cover the same bytes, as text, and all pairs of ids that share a
+    byte, as 64-bit numbers: the first tokenizer's id, then the other's in the lower 32 bits.
+    """
+
+    def __init__(self, a_sizes: list[int], b_sizes: list[int]):
+        super().__init__()
+        self.sizes = a_sizes, b_sizes
+        self.names = list(map(str, range(max(map(len, self.sizes)))))
+
+    def __missing__(self, key: bytes) -> tuple[str, bytes]:
+        ids = memoryview(key).cast("i").tolist()
+        found = self.align([x for x in ids if x < SECOND], [x - SECOND for x in ids if x >= SECOND])
+        if len(ids) <= LONGEST:
+            if len(self) == MEMORY:
+                self.clear()
+            self[key] = found
+        return found
+
+    def align(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+        (a_sizes, b_sizes), name = self.sizes, self.names
+        groups, links, i, j = [], [], 0, 0
+        while i < len(a):
+            x, y = a[i], b[j]
+            a_end, b_end, a_text, b_text = a_sizes[x], b_sizes[y], name[x], name[y]
+            links.append(x << 32 | y)
+            while a_end != b_end:
+                if a_end < b_end:
+                    i += 1
+                    x = a[i]
+                    a_end, a_text = a_end + a_sizes[x], f"{a_text},{name[x]}"
+                else:
+                    j += 1
+                    y = b[j]
+                    b_end, b_text = b_end + b_sizes[y], f"{b_text},{name[y]}"
+                links.append(x << 32 | y)
+            groups.append(f"{a_text}|{b_text}")
+            i, j = i + 1, j + 1
+        return ";".join(groups), array("q", links).tobytes()
+
+
 class Aligner:
     """Aligns the ids of two tokenizers, given the bytes of each one's tokens."""
 
     def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]):
-        self.lengths = [np.array(list(map(len, tokens))) for tokens in (a_tokens, b_tokens)]
+        self.sizes = [np.array(list(map(len, tokens))) for tokens in (a_tokens, b_tokens)]
         self.spaced = [np.array([token.startswith(b" ") for token in tokens]) for tokens in (a_tokens, b_tokens)]
-        self.remembered = lru_cache(MEMORY)(self.window)
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, bytes]:
-        """Groups of ids that cover the same bytes, their number, and all pairs that share a byte."""
-        a_ends, b_ends = (np.cumsum(lengths[list(ids)]).tolist() for lengths, ids in zip(self.lengths, (a, b), strict=True))
-        groups, links, i, j, a_from, b_from = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links += a[i], b[j]
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-                a_from, b_from = i, j
-        return ";".join(groups), len(groups), np.array(links, np.int32).tobytes()
-
-    def anchors(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """The tokens at which windows begin, and the ends of both lists."""
-        starts = []
-        for ids, lengths, spaced in zip((a, b), self.lengths, self.spaced, strict=True):
-            ids = np.array(ids)
-            token = np.flatnonzero(spaced[ids])
-            starts.append((token, np.cumsum(lengths[ids])[token] - lengths[ids[token]]))
-        (a_token, a_start), (b_token, b_start) = starts
-        _, a_at, b_at = np.intersect1d(a_start, b_start, assume_unique=True, return_indices=True)
-        return tuple(sorted({0, len(ids), *token[at].tolist()}) for ids, token, at in ((a, a_token, a_at), (b, b_token, b_at)))
-
-    def align(self, a: list[int], b: list[int]) -> tuple[str, int, np.ndarray]:
-        """Like ``window``, for the ids of a whole text; the pairs come as rows."""
-        if not a:
-            return "", 0, np.zeros((0, 2), np.int32)
-        a_cuts, b_cuts = self.anchors(a, b)
-        a, b, found = tuple(a), tuple(b), []
-        for k in range(len(a_cuts) - 1):
-            window = a[a_cuts[k]:a_cuts[k + 1]], b[b_cuts[k]:b_cuts[k + 1]]
-            found.append((self.remembered if len(window[0]) + len(window[1]) <= LONGEST else self.window)(*window))
-        groups, counts, links = zip(*found, strict=True)
-        return ";".join(groups), sum(counts), np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
+        self.windows = Windows(*(sizes.tolist() for sizes in self.sizes))
+
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
+        """The groups and links of a text that begins with a space, from its ids by both tokenizers."""
+        if not len(a):
+            return "", np.zeros(0, np.int64)
+        (a_token, a_start), (b_token, b_start) = (
+            (token, np.cumsum(sizes[ids])[token] - sizes[ids[token]])
+            for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced, strict=True) for token in [np.flatnonzero(spaced[ids])])
+        at = np.searchsorted(b_start, a_start).clip(max=len(b_start) - 1)
+        shared = b_start[at] == a_start  # true for the first token of both
+        parts = []
+        for ids, cuts in ((a, a_token[shared]), (b + SECOND, b_token[at[shared]])):
+            cuts = (4 * np.append(cuts, len(ids))).tolist()
+            parts.append(map(ids.astype(np.int32).tobytes().__getitem__, map(slice, cuts, cuts[1:])))
+        groups, links = zip(*map(self.windows.__getitem__, map(add, *parts)), strict=True)
+        return ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 def align_tokens(docs: DataFrame, rank_file: str | None = None, piece_file: str | None = None,
@@ -104,15 +132,16 @@ def align_tokens(docs: DataFrame, rank_file: str | None = None, piece_file: str
         a_tokens, b_tokens = encoding.token_byte_values(), piece_bytes(pieces)
         a_tokens.sort(key=encoding.encode_single_token)
         aligner = Aligner(a_tokens, b_tokens)
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
             rows, links = [], []
             for text in batch["text"].to_pylist():
-                a, b = encoding.encode(" " + text, disallowed_special=()) if text else [], pieces.encode(text)
-                if b"".join(map(b_tokens.__getitem__, b)) != (" " + text).encode():
-                    a, b = [], []
-                groups, n_groups, pairs = aligner.align(a, b)
-                codes, times = np.unique(pairs[:, 0].astype(np.int64) << 32 | pairs[:, 1], return_counts=True)
-                rows.append((len(a), len(b), n_groups, groups, len(pairs)))
+                data, a, b = f" {text}".encode(), np.zeros(0, np.int32), pieces.encode(text)
+                if text and b"".join(map(b_tokens.__getitem__, b)) == data:
+                    a = encoding.encode_to_numpy(f" {text}", disallowed_special=())
+                b = np.array(b if len(a) else [], np.int32)
+                groups, pairs = aligner.align(a, b)
+                codes, times = np.unique(pairs, return_counts=True)
+                rows.append((len(a), len(b), groups.count("|"), groups, len(pairs)))
                 links.append((codes, times))
             columns = [pa.array(column, kind) for column, kind in zip(
                 zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()), strict=True)]
