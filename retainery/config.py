@@ -86,17 +86,17 @@ _ALL_RISK = RISK_GROUPS
 # the configured LiveOps offers of the retention workflow.
 DEFAULT_ACTION_RULES = (
     ActionRule(1, "High Priority Reactivation", ("Dormant", "At-Risk"), ("High Churn Risk",),
-               "Emergency reactivation — push notification + exclusive limited-time offer", "red"),
+               "Emergency reactivation — push notification + exclusive limited-time offer"),
     ActionRule(2, "At-Risk Retention", ("At-Risk",), ("Medium Churn Risk", "High Churn Risk"),
-               "Retention campaign — personalized reward + daily bonus streak reinstatement", "orange"),
+               "Retention campaign — personalized reward + daily bonus streak reinstatement"),
     ActionRule(3, "Onboarding Nurture", ("Onboarding",), _ALL_RISK,
-               "Onboarding nudge — tutorial completion bonus + first-week milestone reward", "blue"),
+               "Onboarding nudge — tutorial completion bonus + first-week milestone reward"),
     ActionRule(4, "Active Growth", ("Active",), ("Medium Churn Risk", "High Churn Risk"),
-               "Growth campaign — social challenge invitation + friend referral bonus", "green"),
+               "Growth campaign — social challenge invitation + friend referral bonus"),
     ActionRule(5, "Loyalty Reward", ("Active",), ("Low Churn Risk",),
-               "Loyalty program — VIP recognition + exclusive content unlock", "purple"),
+               "Loyalty program — VIP recognition + exclusive content unlock"),
     ActionRule(6, "Monitor and Observe", STAGES, _ALL_RISK,
-               "Passive monitoring — standard communications only, no active intervention", "gray"),
+               "Passive monitoring — standard communications only, no active intervention"),
 )
 
 

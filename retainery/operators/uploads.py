@@ -16,9 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import ExperimentSpec, FeatureConfig
+from ..session import stored
+from .features import derive_features, feature_stats
+
 # Full-width digits (U+FF10 to U+FF19) and the ASCII digits they stand for.
 FULLWIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
@@ -39,29 +43,144 @@ def valid_snapshot(arms: Sequence[str]) -> Column:
             & F.col("retention_1").isin(0, 1) & F.col("retention_7").isin(0, 1))
 
 
-def consolidate_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
-                        arms: Sequence[str] = ("gate_30", "gate_40"),
-                        excluded_ids: Sequence[int] = ()) -> DataFrame:
-    """One row per player from the upload log, in the experiment export's columns.
+def observation_window(window_start: str, window_days: int) -> tuple[Column, Column]:
+    """The window's first moment and the first one after it; ``window_start`` is a UTC time."""
+    start = F.to_timestamp(F.lit(f"{window_start}+00:00"))
+    return start, F.timestamp_seconds(F.unix_seconds(start) + int(window_days) * 86_400)
 
-    ``window_start`` is a UTC time, whatever the session's time zone.
-    Keeps uploads that arrived in ``[window_start, window_start + window_days)``,
-    whose id is not excluded (test devices), and whose cleaned values are valid;
-    of those, the latest arrival wins, ties broken by more rounds, then by the
-    flags and the arm, so the result does not depend on row order.
+
+def counted_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
+                    arms: Sequence[str] = ("gate_30", "gate_40"), excluded_ids: Sequence[int] = ()) -> DataFrame:
+    """The uploads that count, with clean values: valid ones of real players that arrived in
+    ``[window_start, window_start + window_days)``.  Works on streams too.
     """
-    start = F.to_timestamp(F.lit(f"{window_start}+00:00"))
-    end = F.timestamp_seconds(F.unix_seconds(start) + int(window_days) * 86_400)
+    start, end = observation_window(window_start, window_days)
     rows = uploads.where(F.col("userid").isNotNull()
                          & (F.col("uploaded_at") >= start) & (F.col("uploaded_at") < end))
     if excluded_ids:
         rows = rows.where(~F.col("userid").isin([int(i) for i in excluded_ids]))
-    rows = rows.select(F.col("userid").cast("long").alias("userid"),
+    return rows.select(F.col("userid").cast("long").alias("userid"),
                        clean_arm_label(F.col("version")).alias("version"),
                        F.col("sum_gamerounds").cast("long").alias("sum_gamerounds"),
                        F.col("retention_1").cast("long").alias("retention_1"),
                        F.col("retention_7").cast("long").alias("retention_7"),
                        "uploaded_at").where(valid_snapshot(arms))
-    latest = rows.groupBy("userid").agg(F.max(F.struct(
-        "uploaded_at", "sum_gamerounds", "retention_7", "retention_1", "version")).alias("s"))
+
+
+def snapshot_order() -> Column:
+    """Ranks the uploads of one player: by arrival, then by rounds, flags and arm."""
+    return F.struct("uploaded_at", "sum_gamerounds", "retention_7", "retention_1", "version")
+
+
+def consolidate_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
+                        arms: Sequence[str] = ("gate_30", "gate_40"),
+                        excluded_ids: Sequence[int] = ()) -> DataFrame:
+    """One row per player from the upload log, in the experiment export's columns.
+
+    Of the uploads that count, the latest arrival wins, ties broken by more rounds, then by
+    the flags and the arm, so the result does not depend on row order.
+    """
+    rows = counted_uploads(uploads, window_start, window_days, arms, excluded_ids)
+    latest = rows.groupBy("userid").agg(F.max(snapshot_order()).alias("s"))
     return latest.select("userid", *[F.col(f"s.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]])
+
+
+# ---------------------------------------------------------------- quarantine
+
+#: Copies of one upload that a task writes out at a time.
+_COPIES = 1 << 16
+
+
+def rejection_reasons(window_start: str, window_days: int, arms: Sequence[str], excluded_ids: Sequence[int],
+                      resent: Column) -> Column:
+    """The names of all reasons against an upload, joined by commas; empty if there is none."""
+    start, end = observation_window(window_start, window_days)
+    values = [F.col(c) for c in (*SNAPSHOT_COLUMNS, "uploaded_at")]
+    bad_flag = F.lit(False)
+    for flag in ("retention_1", "retention_7"):
+        bad_flag = bad_flag | F.coalesce(~F.col(flag).isin(0, 1), F.lit(False))
+    tests = {
+        "qa_device": F.col("userid").isin([int(i) for i in excluded_ids]),
+        "outside_window": (F.col("uploaded_at") < start) | (F.col("uploaded_at") >= end),
+        "missing_value": F.greatest(*(v.isNull() for v in values)),
+        "negative_rounds": F.col("sum_gamerounds") < 0,
+        "bad_flag": bad_flag,
+        "unknown_arm": ~clean_arm_label(F.col("version")).isin(list(arms)),
+        "resent": resent,
+    }
+    return F.concat_ws(",", *[F.when(test, F.lit(name)) for name, test in tests.items()])
+
+
+def split_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
+                  arms: Sequence[str] = ("gate_30", "gate_40"),
+                  excluded_ids: Sequence[int] = ()) -> DataFrame:
+    """Every upload exactly as sent, with the ``reasons`` to reject it (empty: accepted).
+
+    Of several equal uploads one is judged on its own and the others are also ``resent``.  Equal
+    rows are counted, not compared: the counts combine in every task before the shuffle, which is by
+    all values, so neither a busy device nor an upload sent a million times lands in one task.  The
+    copies are then written out again in blocks.
+    """
+    columns = (*SNAPSHOT_COLUMNS, "uploaded_at")
+    sent = stored(uploads.groupBy(*columns).agg(F.count(F.lit(1)).alias("_sent")), "distinct-uploads")
+
+    def judged(rows: DataFrame, resent: bool) -> DataFrame:
+        reasons = rejection_reasons(window_start, window_days, arms, excluded_ids, F.lit(resent))
+        return rows.select(*columns, reasons.alias("reasons"))
+
+    more = F.col("_sent") - 1
+    first = F.explode(F.sequence(F.lit(0).cast("long"), more - 1, F.lit(_COPIES).cast("long")))
+    blocks = sent.where("_sent > 1").withColumn("_first", first)
+    size = F.least(F.lit(_COPIES).cast("long"), more - F.col("_first")).cast("int")
+    copies = blocks.withColumn("_size", size).repartition(*columns, "_first").withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("_size"))))
+    return judged(sent, False).unionByName(judged(copies, True))
+
+
+# ---------------------------------------------------------------- players over time
+
+def first_and_latest(counted: DataFrame) -> DataFrame:
+    """Each player's ``first`` and ``latest`` upload that counts, and whether they named both arms."""
+    return counted.groupBy("userid").agg(
+        F.min(snapshot_order()).alias("first"), F.max(snapshot_order()).alias("latest"),
+        (F.min("version") != F.max("version")).alias("mixed"))
+
+
+def stage_transitions(players: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """How players moved between lifecycle stages from their first upload to their latest.
+
+    ``players`` comes from ``first_and_latest``.  Both stages use the scales of the latest uploads of
+    all players; only players with uploads at different times are counted.  ``share`` is of all
+    these players with the same ``from_stage``.
+    """
+    stats = feature_stats(players.select("latest.*"), config)
+    moved = players.where("first.uploaded_at < latest.uploaded_at")
+    # both uploads as rows, so that one pass of the rules serves both
+    uploads = moved.select("userid", F.inline(F.array(
+        F.struct(F.lit(0).alias("place"), "first.*"), F.struct(F.lit(1).alias("place"), "latest.*"))))
+    staged = derive_features(uploads, stats, config, ("place",))
+    stage = [F.max(F.when(F.col("place") == k, F.col("lifecycle_stage"))).alias(name)
+             for k, name in enumerate(("from_stage", "to_stage"))]
+    moved = staged.groupBy("userid").agg(*stage)
+    pairs = moved.groupBy("from_stage", "to_stage").agg(
+        F.count(F.lit(1)).alias("n_players"))
+    return pairs.withColumn("share", F.col("n_players") / F.sum("n_players").over(Window.partitionBy("from_stage")))
+
+
+def contamination_check(players: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """Players whose uploads name both arms, and the lift per outcome with and without them.
+
+    ``players`` comes from ``first_and_latest``; arm and outcomes are those of the latest upload.  A
+    lift is null if an arm is empty.
+    """
+    def lift(outcome: str, keep: Column) -> Column:
+        arm, value = F.col("latest")[spec.arm_column], F.col("latest")[outcome]
+        return F.avg(F.when(keep & (arm == spec.treatment), value)) - F.avg(F.when(keep & (arm == spec.control), value))
+
+    everyone, unmixed = F.lit(True), ~F.col("mixed")
+    lifts = [f(o) for o in spec.outcomes for f in (lambda o: lift(o, everyone).alias(f"{o}_all"),
+                                                   lambda o: lift(o, unmixed).alias(f"{o}_unmixed"))]
+    one = players.agg(F.count(F.lit(1)).alias("n_players"), F.count_if("mixed").alias("n_mixed"), *lifts)
+    rows = F.array(*[F.struct(F.lit(o).alias("outcome"), "n_players", "n_mixed", F.col(f"{o}_all").alias("lift"),
+                              F.col(f"{o}_unmixed").alias("lift_unmixed")) for o in spec.outcomes])
+    return one.select(F.inline(rows))

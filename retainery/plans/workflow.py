@@ -153,6 +153,16 @@ class Workflow:
         return CX.prediction_columns(frame.withColumn("version_gate_40", design["version_gate_40"]),
                                      self.model, self.baseline, self.cuts, self.survival_config)
 
+    def score(self, players: DataFrame) -> DataFrame:
+        """Add the predictions to players that took no part in the training.
+
+        Bin edges, coefficients, baseline and risk cuts stay those of this workflow's own players;
+        only rounds and arm are looked at."""
+        rate = FE.sessions_per_day(F.col("sum_gamerounds"), self.features_config.observation_days)
+        binned = players.withColumn("sessions_per_day", rate).withColumn(
+            "session_frequency_bin", FE.bin_by_edges(F.col("sessions_per_day"), self.feature_stats["edges"]))
+        return self._predict(binned)
+
     @property
     def combined(self) -> DataFrame:
         """Feature columns plus every prediction column, one row per player."""
@@ -229,13 +239,14 @@ class Workflow:
                          lambda: self._with_decile(self.decided).select(*EXPERIMENT_COLUMNS))
 
     @property
-    def _cube_experiment(self) -> DataFrame:
+    def experiment_counts(self) -> DataFrame:
+        """What the experiment compares, per distinct raw profile, with its player count in ``cnt``."""
         return self._with_decile(self._cube_decided)
 
     @property
     def segments(self) -> DataFrame:
-        return self._get("segments", lambda: EX.segment_frame(self._cube_experiment, self.spec, WEIGHT))
+        return self._get("segments", lambda: EX.segment_frame(self.experiment_counts, self.spec, WEIGHT))
 
     @property
     def overall(self) -> DataFrame:
-        return self._get("overall", lambda: EX.overall_frame(self._cube_experiment, self.spec, WEIGHT))
+        return self._get("overall", lambda: EX.overall_frame(self.experiment_counts, self.spec, WEIGHT))

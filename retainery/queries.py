@@ -18,15 +18,18 @@ from .operators import cox as CX
 from .operators import decisions as DC
 from .operators import experiment as EX
 from .operators import features as FE
+from .operators import findings as FI
+from .operators import monitoring as MO
 from .operators import profile as PR
 from .operators import survival as SV
 from .operators import uploads as UP
 from .plans import jobs as JB
-from .plans.workflow import Workflow
+from .plans.workflow import PREDICTION_COLUMNS, Workflow
 from .session import scratch_path, stored
 from .sources import files as IO
 from .sources import manifest as MF
 from .sources.tables import read_table, table_path
+from .streaming.scoring import current_scores, score_uploads
 from .streaming.uploads import daily_check_counts
 
 
@@ -102,6 +105,29 @@ def upload_snapshots(spark, folder, config: UploadConfig = UploadConfig()):
                                   config.arms, config.excluded_ids)
 
 
+def _counted_uploads(spark, folder, config: UploadConfig = UploadConfig()):
+    return UP.counted_uploads(_uploads(spark, folder), config.window_start, config.window_days, config.arms,
+                              config.excluded_ids)
+
+
+def upload_quarantine(spark, folder, config: UploadConfig = UploadConfig()):
+    """Write accepted and rejected uploads as two tables; the rejected ones, with every reason against them."""
+    judged = UP.split_uploads(_uploads(spark, folder), config.window_start, config.window_days, config.arms,
+                              config.excluded_ids)
+    stored(judged.where("reasons = ''").drop("reasons"), "accepted-uploads")
+    return stored(judged.where("reasons <> ''"), "rejected-uploads")
+
+
+def stage_transitions(spark, folder):
+    """How players moved between lifecycle stages from their first upload to their latest."""
+    return UP.stage_transitions(stored(UP.first_and_latest(_counted_uploads(spark, folder)), "upload-players"))
+
+
+def contamination_check(spark, folder):
+    """Players seen in both arms, and the effect with and without them."""
+    return UP.contamination_check(UP.first_and_latest(_counted_uploads(spark, folder)))
+
+
 def distinct_values(spark, folder):
     return FE.distinct_values(_uploads(spark, folder), "version").select("position", "value")
 
@@ -155,9 +181,8 @@ def rule_filter(spark, folder, priority: int = 2):
 
 def segment_filter(spark, folder):
     master = _flow(spark, folder).master
-    out = FE.segment_filter(master, stages=["At-Risk", "Dormant"], risk_groups=["High Churn Risk"], actions=[],
-                            arm="gate_40")
-    return out.select("userid", "lifecycle_stage", "risk_group", "action_category", "version")
+    return FE.segment_filter(master, stages=["At-Risk", "Dormant"], risk_groups=["High Churn Risk"], actions=[],
+                             arm="gate_40")
 
 
 def dataset_characteristics(spark, folder):
@@ -501,6 +526,44 @@ def experiment_overview(spark, folder):
     return out.select("outcome", *EX.EFFECT_COLUMNS, "chi2", "test", "p_value")
 
 
+def segment_bootstrap(spark, folder):
+    """Bootstrap intervals for the lift of every segment."""
+    return MO.segment_bootstrap(_flow(spark, folder).segments)
+
+
+def verdict_reasons(spark, folder):
+    """The reasons behind the deployment verdict and its confidence grade."""
+    wf = _flow(spark, folder)
+    return FI.verdict_reasons(wf.overall, wf.segments)
+
+
+def analysis_caveats(spark, folder):
+    """What the four phases left out or doubt."""
+    wf = _flow(spark, folder)
+    return FI.analysis_caveats(wf.experiment_data, wf.experiment_counts, CX.ph_test(wf.collapsed, wf.model), "cnt", wf.spec,
+                               wf.survival_config.min_stratum_size)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def live_risk_scoring(spark, folder):
+    """Score players from the upload stream with the churn model of the experiment's players."""
+    path = scratch_path(spark, "live-scores")
+    source = f"{table_path(folder, 'player_uploads')}*"  # a pattern may name a single file, too
+    score_uploads(spark, source, f"{path}/scores", f"{path}/progress", _flow(spark, folder).score)
+    return current_scores(spark.read.parquet(f"{path}/scores"), PREDICTION_COLUMNS[1:])
+
+
+def prediction_monitor(spark, folder):
+    """Predicted against observed survival of the players in the upload log."""
+    return MO.prediction_monitor(live_risk_scoring(spark, folder), upload_snapshots(spark, folder))
+
+
+def interim_looks(spark, folder, config: UploadConfig = UploadConfig()):
+    """The running experiment at the end of each day, with its stopping boundary."""
+    return MO.interim_looks(_counted_uploads(spark, folder, config), config.window_start, config.window_days)
+
+
 # ---------------------------------------------------------------- sources and sinks
 
 def parquet_scan(spark, folder):
