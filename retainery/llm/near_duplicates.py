@@ -25,9 +25,13 @@ from .hashing import mixed, shingles
 BANDS, BAND_WIDTH = 36, 6
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-#: Band groups are compared with one leader a round while comparing all their members that are
-#: not linked yet would cost more than so many pairs a member, but for so many rounds at most.
-PAIRS_A_MEMBER, LEADER_ROUNDS = 3, 3
+#: How often all members of a band group are compared with one of them, before any are with each other.
+LEADER_ROUNDS = 2
+#: Members compared with each other at a time, and the coordinates of their signatures that must
+#: agree: at the similarity of 0.8 fewer do with a probability of 3 in 100,000.
+BLOCK, AGREEING = 256, 149
+#: Texts handled at a time.
+ROWS = 256
 #: Probability that a unit square holds at most 0, 1, 2, ... darts: a Poisson law of mean 1.
 AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 13)]))
 UNIT = 2.0**-64
@@ -63,26 +67,32 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS
         height *= 2
 
 
-def band_keys(text: str) -> list[int]:
-    """One key per band of a text's signature, each word run having weight one."""
-    elements = shingles(text, SHINGLE_WORDS)
-    signature = dart_signature(elements, np.ones(len(elements)))
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """One key per band of a signature."""
     key = np.arange(BANDS if len(signature) else 0, dtype=np.uint64)
     for column in signature.reshape(-1, BAND_WIDTH).T:
         key = mixed(key * np.uint64(3) + column)
-    return key.view(np.int64).tolist()
+    return key.view(np.int64)
+
+
+def signed(text: str) -> tuple[np.ndarray, bytes]:
+    """A text's band keys, and the last byte of every coordinate of its signature.
 
+    Each word run has weight one.
+    """
+    elements = shingles(text, SHINGLE_WORDS)
+    signature = dart_signature(elements, np.ones(len(elements)))
+    return band_keys(signature), signature.astype(np.uint8).tobytes()
 
-def _map_text(texts: DataFrame, column: str, kind: str, function: Callable) -> DataFrame:
-    """Replace ``text`` by ``column``, made by ``function`` from each text."""
-    arrow = {"array<bigint>": pa.list_(pa.int64()), "binary": pa.binary()}[kind]
 
+def _map_text(texts: DataFrame, columns: dict[str, pa.DataType], schema: str, function: Callable) -> DataFrame:
+    """Replace ``text`` by ``columns``, made by ``function`` from each text."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = pa.array([function(text) for text in batch["text"].to_pylist()], arrow)
-            yield pa.RecordBatch.from_arrays([batch["node"], made], ["node", column])
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
+            made = zip(*map(function, batch["text"].to_pylist()), strict=True)
+            yield pa.RecordBatch.from_arrays([batch["node"], *map(pa.array, made, columns.values())], ["node", *columns])
 
-    return texts.select("node", "text").mapInArrow(each, f"node bigint, {column} {kind}")
+    return texts.select("node", "text").mapInArrow(each, f"node bigint, {schema}")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -97,7 +107,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pd.Series(out, dtype=bool)
 
     left, right = (sets.select(F.col("node").alias(k), F.col("words").alias(f"{k}_words")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").where(close("a_words", "b_words")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(close("a_words", "b_words"))
 
 
 def components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -118,56 +128,79 @@ def components(labels: DataFrame, links: DataFrame) -> DataFrame:
         labels = labels.select("node", "class")
 
 
-def _open_groups(groups: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, float]:
-    """The band groups with several classes: their members, how many, and how many pairs are open."""
+def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of band groups that hold several classes, with the group's ``size``."""
     members = groups.select("key", "node").join(labels, "node")
-    sizes = members.groupBy("key", "class").count().groupBy("key").agg(
-        F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"), F.count("*").alias("classes"))
-    sizes = stored(sizes.where("classes > 1"), "links")
-    n, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("linked")) / 2)).first()
-    return stored(members.join(sizes.select("key"), "key"), "links"), n or 0, pairs or 0
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+    return stored(members.join(sizes.where("low < high").select("key", "size"), "key"), "open-groups")
 
 
 def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
     """One pair for each member: itself and the first leader of its groups that is in another class."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), F.col("node").alias("other"), "class")
+    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), F.col("node").alias("b"), F.col("class").alias("b_class"))
     leaders = members.groupBy("key").agg(F.min(order).alias("leader"))
-    found = members.join(leaders, "key").where(F.col("class") != F.col("leader.class"))
-    return found.groupBy("node").agg(F.min("leader").alias("leader")).select("node", "leader.other")
+    found = members.join(leaders, "key").where(F.col("class") != F.col("leader.b_class"))
+    found = found.groupBy(F.col("node").alias("a"), F.col("class").alias("a_class")).agg(F.min("leader").alias("leader"))
+    return found.select("a", "a_class", "leader.b", "leader.b_class")
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of members of one group that are in different classes."""
-    other = members.select("key", F.col("node").alias("other"), F.col("class").alias("other_class"))
-    return members.join(other, "key").where("class < other_class").select("node", "other")
+def _agreeing_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs of members of one group that are in different classes and whose signatures mostly agree.
+
+    A group is cut into blocks, and each task compares two of them, so that no task holds more than
+    two blocks and only pairs that are probably near copies leave it.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    rows = members.join(marks, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        within = (rows["block"] == rows["other"]).all()
+        left, right = (rows, rows) if within else (rows[rows["block"] < rows["other"]], rows[rows["block"] > rows["other"]])
+        a, b = (np.frombuffer(b"".join(side["marks"]), np.uint8).reshape(len(side), BANDS * BAND_WIDTH)
+                for side in (left, right))
+        agree = np.array([(row == b).sum(axis=1) for row in a], np.int64).reshape(len(a), len(b)) >= AGREEING
+        apart = (np.less if within else np.not_equal).outer(left["class"].to_numpy(), right["class"].to_numpy())
+        i, j = np.nonzero(agree & apart)
+        return pd.DataFrame({"a": left["node"].to_numpy()[i], "a_class": left["class"].to_numpy()[i],
+                             "b": right["node"].to_numpy()[j], "b_class": right["class"].to_numpy()[j]})
+
+    cells = rows.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return cells.applyInPandas(compare, "a long, a_class long, b long, b_class long").distinct()
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after joining the classes that ``links`` connect."""
+    links = stored(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct(), "links")
+    classes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("class", F.col("node"))
+    joined = components(classes, links).select(F.col("node").alias("class"), F.col("class").alias("joined"))
+    return stored(labels.join(joined, "class", "left").select("node", F.coalesce("joined", "class").alias("class")), "labels")
 
 
 def text_classes(texts: DataFrame) -> DataFrame:
     """The class of each text that has near copies, as (node, class).
 
     ``texts`` has a ``text`` and its hash, ``node``. Texts are compared within groups that share
-    a band of their signatures. A large group is first compared with one leader at a time, which
-    costs one comparison a member and links most copies; members still in different classes are
-    then compared with each other, so that no pair that shares a band is lost.
+    a band of their signatures. Each member is first compared with one leader of its groups, which
+    costs one comparison a member and links most copies; members still in different classes are then
+    compared with each other, so that no pair that shares a band is lost.
     """
-    bands = _map_text(texts, "keys", "array<bigint>", band_keys).groupBy("node").agg(F.first("keys").alias("keys"))
-    bands = stored(bands, "bands").select("node", F.explode("keys").alias("key"))
-    shared = bands.groupBy("key").count().where("count > 1").select("key")
-    groups = stored(bands.join(shared, "key"), "band-groups")
-    labels = stored(groups.select("node").distinct().withColumn("class", F.col("node")), "links")
+    bands = _map_text(texts, {"keys": pa.list_(pa.int64()), "marks": pa.binary()}, "keys array<bigint>, marks binary", signed)
+    bands = stored(bands.groupBy("node").agg(F.first(F.struct("keys", "marks")).alias("of")).select("node", "of.*"), "bands")
+    keys = bands.select("node", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    groups = stored(keys.join(shared, "key"), "band-groups")
+    labels = stored(groups.select("node").distinct().withColumn("class", F.col("node")), "labels")
     distinct = texts.groupBy("node").agg(F.first("text").alias("text")).join(labels.select("node"), "node")
-    sets = stored(_map_text(distinct, "words", "binary", lambda text: shingles(text, SHINGLE_WORDS).tobytes()), "shingles")
-    links = stored(labels.where("false").select(F.col("node").alias("a"), F.col("node").alias("b")), "links")
+    sets = stored(_map_text(distinct, {"words": pa.binary()}, "words binary",
+                            lambda text: (shingles(text, SHINGLE_WORDS).tobytes(),)), "shingles")
     for turn in range(LEADER_ROUNDS + 1):
-        groups, n, open_pairs = _open_groups(groups, labels)
-        last = turn == LEADER_ROUNDS or open_pairs <= PAIRS_A_MEMBER * n
-        pairs = _all_pairs(groups) if last else _leader_pairs(groups, turn)
-        if n:
-            pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-            links = stored(links.unionByName(_similar(pairs, sets)), "links")
-            labels = components(labels, links)
-        if last:
-            break
+        members = _open_groups(groups, labels)
+        if turn < LEADER_ROUNDS:
+            pairs = _leader_pairs(members, turn)
+        else:
+            pairs = _agreeing_pairs(members, bands.select("node", "marks"))
+        labels = _merged(labels, _similar(pairs, sets))
     return labels
 
 
@@ -189,9 +222,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "doc_id", F.coalesce("class", "node").alias("class_id"))
 
 
-def one_per_group(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Keep one document of each group of near copies, with all its columns."""
-    rows = _with_node(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), "text")
+def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep one document of each group of near copies, with all its columns.
+
+    Of equal texts, the one with the smallest id stays, so that a rerun keeps the same documents.
+    """
+    rows = _with_node(docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), "text")
     classes = text_classes(rows.select("node", F.coalesce("text", F.lit("")).alias("text")))
-    firsts = rows.groupBy("node").agg(F.first("row").alias("row"))
-    return firsts.join(classes, "node", "left").where("class IS NULL OR class = node").select("row.*")
+    firsts = rows.groupBy("node").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id")).alias("row"))
+    return firsts.join(classes.where("class <> node"), "node", "left_anti").select("row.*")

@@ -64,13 +64,20 @@ def test_classes_equal_a_comparison_of_all_pairs(table, odd_texts):
     assert same_partition([r.class_id for r in rows], brute_classes(texts))
 
 
-def test_leaders_and_pairs_find_the_same(table, monkeypatch):
-    monkeypatch.setattr(N, "PAIRS_A_MEMBER", 0.01)
-    texts = copies(40)
+def test_blocks_alone_find_the_same(table, monkeypatch):
+    monkeypatch.setattr(N, "LEADER_ROUNDS", 0)
+    monkeypatch.setattr(N, "BLOCK", 3)
+    texts = copies(60)
     rows = near_duplicates(table(texts)).orderBy("doc_id").collect()
     assert same_partition([r.class_id for r in rows], brute_classes(texts))
 
 
+def test_the_smallest_id_of_equal_texts_stays(spark):
+    rows = [(5, "b", "one text"), (3, "a", "one text"), (None, "c", "one text"), (3, "a", "one text"), (9, "d", None), (8, "e", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, node string, text string").repartition(4)
+    assert sorted(map(tuple, one_per_group(docs).collect())) == [(3, "a", "one text"), (8, "e", "")]
+
+
 def test_one_document_of_each_group_stays(table, odd_texts):
     texts = copies() + odd_texts
     kept = one_per_group(table(texts)).collect()
