@@ -25,11 +25,10 @@ from .hashing import mixed, shingles
 BANDS, BAND_WIDTH = 36, 6
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-#: How often all members of a band group are compared with one of them, before any are with each other.
-LEADER_ROUNDS = 2
-#: Members compared with each other at a time, and the coordinates of their signatures that must
-#: agree: at the similarity of 0.8 fewer do with a probability of 3 in 100,000.
-BLOCK, AGREEING = 256, 149
+#: Members compared with each other at a time, and the coordinates of their signatures that must agree.
+#: At a similarity of exactly 0.8 fewer do with a probability of 0.4%, at 0.83 of 1 in 30,000; pairs with
+#: the leader of a group are compared in any case, so this concerns groups of three and more.
+BLOCK, AGREEING = 256, 158
 #: Texts handled at a time.
 ROWS = 256
 #: Probability that a unit square holds at most 0, 1, 2, ... darts: a Poisson law of mean 1.
@@ -135,20 +134,21 @@ def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(members.join(sizes.where("low < high").select("key", "size"), "key"), "open-groups")
 
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
+def _leader_pairs(members: DataFrame) -> DataFrame:
     """One pair for each member: itself and the first leader of its groups that is in another class."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), F.col("node").alias("b"), F.col("class").alias("b_class"))
+    order = F.struct(F.xxhash64("node").alias("turn"), F.col("node").alias("b"), F.col("class").alias("b_class"))
     leaders = members.groupBy("key").agg(F.min(order).alias("leader"))
     found = members.join(leaders, "key").where(F.col("class") != F.col("leader.b_class"))
     found = found.groupBy(F.col("node").alias("a"), F.col("class").alias("a_class")).agg(F.min("leader").alias("leader"))
     return found.select("a", "a_class", "leader.b", "leader.b_class")
 
 
-def _agreeing_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
+def _agreeing_pairs(members: DataFrame, marks: DataFrame, closest: bool) -> DataFrame:
     """Pairs of members of one group that are in different classes and whose signatures mostly agree.
 
     A group is cut into blocks, and each task compares two of them, so that no task holds more than
-    two blocks and only pairs that are probably near copies leave it.
+    two blocks and only pairs that are probably near copies leave it. With ``closest``, each member
+    is paired only with the one in the other block that it agrees with most.
     """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     rows = members.join(marks, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
@@ -159,9 +159,12 @@ def _agreeing_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
         left, right = (rows, rows) if within else (rows[rows["block"] < rows["other"]], rows[rows["block"] > rows["other"]])
         a, b = (np.frombuffer(b"".join(side["marks"]), np.uint8).reshape(len(side), BANDS * BAND_WIDTH)
                 for side in (left, right))
-        agree = np.array([(row == b).sum(axis=1) for row in a], np.int64).reshape(len(a), len(b)) >= AGREEING
-        apart = (np.less if within else np.not_equal).outer(left["class"].to_numpy(), right["class"].to_numpy())
-        i, j = np.nonzero(agree & apart)
+        agree = np.array([(row == b).sum(axis=1) for row in a], np.int64).reshape(len(a), len(b))
+        apart = np.not_equal if closest or not within else np.less
+        agree *= apart.outer(left["class"].to_numpy(), right["class"].to_numpy())
+        if closest and agree.size:
+            agree[agree < agree.max(axis=1, keepdims=True)] = 0
+        i, j = np.nonzero(agree >= AGREEING)
         return pd.DataFrame({"a": left["node"].to_numpy()[i], "a_class": left["class"].to_numpy()[i],
                              "b": right["node"].to_numpy()[j], "b_class": right["class"].to_numpy()[j]})
 
@@ -181,9 +184,10 @@ def text_classes(texts: DataFrame) -> DataFrame:
     """The class of each text that has near copies, as (node, class).
 
     ``texts`` has a ``text`` and its hash, ``node``. Texts are compared within groups that share
-    a band of their signatures. Each member is first compared with one leader of its groups, which
-    costs one comparison a member and links most copies; members still in different classes are then
-    compared with each other, so that no pair that shares a band is lost.
+    a band of their signatures. Each member is first compared with one leader of its groups, then with
+    the members whose signatures are closest to its own, which links most copies at little cost. Members
+    still in different classes are then compared with each other, so that no pair that shares a
+    band is lost.
     """
     bands = _map_text(texts, {"keys": pa.list_(pa.int64()), "marks": pa.binary()}, "keys array<bigint>, marks binary", signed)
     bands = stored(bands.groupBy("node").agg(F.first(F.struct("keys", "marks")).alias("of")).select("node", "of.*"), "bands")
@@ -194,13 +198,9 @@ def text_classes(texts: DataFrame) -> DataFrame:
     distinct = texts.groupBy("node").agg(F.first("text").alias("text")).join(labels.select("node"), "node")
     sets = stored(_map_text(distinct, {"words": pa.binary()}, "words binary",
                             lambda text: (shingles(text, SHINGLE_WORDS).tobytes(),)), "shingles")
-    for turn in range(LEADER_ROUNDS + 1):
-        members = _open_groups(groups, labels)
-        if turn < LEADER_ROUNDS:
-            pairs = _leader_pairs(members, turn)
-        else:
-            pairs = _agreeing_pairs(members, bands.select("node", "marks"))
-        labels = _merged(labels, _similar(pairs, sets))
+    marks = bands.select("node", "marks")
+    for pairs in (_leader_pairs, lambda members: _agreeing_pairs(members, marks, True), lambda members: _agreeing_pairs(members, marks, False)):
+        labels = _merged(labels, _similar(pairs(_open_groups(groups, labels)), sets))
     return labels
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from retainery.llm import near_duplicates as N
 from retainery.llm.near_duplicates import dart_signature, near_duplicates, one_per_group
@@ -65,7 +66,7 @@ def test_classes_equal_a_comparison_of_all_pairs(table, odd_texts):
 
 
 def test_blocks_alone_find_the_same(table, monkeypatch):
-    monkeypatch.setattr(N, "LEADER_ROUNDS", 0)
+    monkeypatch.setattr(N, "_leader_pairs", lambda members: N._agreeing_pairs(members.limit(0), members.select("node", F.lit(b"").alias("marks")), True))
     monkeypatch.setattr(N, "BLOCK", 3)
     texts = copies(60)
     rows = near_duplicates(table(texts)).orderBy("doc_id").collect()
