@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 #: At a similarity of exactly 0.8 fewer do with a probability of 0.4%, at 0.83 of 1 in 30,000; pairs with
 #: the leader of a group are compared in any case, so this concerns groups of three and more.
 BLOCK, AGREEING = 256, 158
+#: Groups of more members are searched for the closest copies before all pairs are compared.
+FEW = 16
 #: Texts handled at a time.
 ROWS = 256
 #: Probability that a unit square holds at most 0, 1, 2, ... darts: a Poisson law of mean 1.
@@ -199,7 +201,9 @@ def text_classes(texts: DataFrame) -> DataFrame:
     sets = stored(_map_text(distinct, {"words": pa.binary()}, "words binary",
                             lambda text: (shingles(text, SHINGLE_WORDS).tobytes(),)), "shingles")
     marks = bands.select("node", "marks")
-    for pairs in (_leader_pairs, lambda members: _agreeing_pairs(members, marks, True), lambda members: _agreeing_pairs(members, marks, False)):
+    large = F.col("size") > FEW  # in smaller groups, comparing all at once costs less
+    for pairs in (_leader_pairs, lambda members: _agreeing_pairs(members.where(large), marks, True),
+                  lambda members: _agreeing_pairs(members, marks, False)):
         labels = _merged(labels, _similar(pairs(_open_groups(groups, labels)), sets))
     return labels
 

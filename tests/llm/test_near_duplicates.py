@@ -68,6 +68,7 @@ def test_classes_equal_a_comparison_of_all_pairs(table, odd_texts):
 def test_blocks_alone_find_the_same(table, monkeypatch):
     monkeypatch.setattr(N, "_leader_pairs", lambda members: N._agreeing_pairs(members.limit(0), members.select("node", F.lit(b"").alias("marks")), True))
     monkeypatch.setattr(N, "BLOCK", 3)
+    monkeypatch.setattr(N, "FEW", 0)
     texts = copies(60)
     rows = near_duplicates(table(texts)).orderBy("doc_id").collect()
     assert same_partition([r.class_id for r in rows], brute_classes(texts))
