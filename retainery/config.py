@@ -8,6 +8,7 @@ thresholds without touching code.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 # Canonical lifecycle stage order, used for reports and pair ordering.
 STAGES = ("Dormant", "Onboarding", "Active", "At-Risk", "Variable")
@@ -99,6 +100,16 @@ DEFAULT_ACTION_RULES = (
                "Passive monitoring — standard communications only, no active intervention"),
 )
 
+# Owner, main measure and objective of each default action, by rule priority.
+ACTION_PLAYBOOK = {
+    1: ("LiveOps", "D7 Retention", "Prevent churn before player is permanently lost"),
+    2: ("LiveOps", "D7 Retention", "Slow disengagement trajectory before player reaches Dormant"),
+    3: ("Growth", "D1 to D7 Retention conversion", "Convert new players to habitual sessions within first 7 days"),
+    4: ("LiveOps", "Sessions per week", "Strengthen engagement depth before early risk signals escalate"),
+    5: ("CRM", "30-day retention", "Sustain and reward existing healthy engagement — avoid intervention fatigue"),
+    6: ("Analytics", "Natural retention rate", "Conserve LiveOps budget — do not intervene without sufficient signal"),
+}
+
 
 @dataclass(frozen=True)
 class FeatureConfig:
@@ -134,6 +145,14 @@ class DecisionConfig:
     min_players: int = 100
 
 
+@dataclass(frozen=True)
+class CampaignConfig:
+    """What contacting players costs, and the budgets for it, in the currency of the offers."""
+    contact_cost: Decimal = Decimal("4.99")
+    budgets: tuple[tuple[str, int], ...] = (("conservative", 50_000), ("balanced", 150_000), ("aggressive", 300_000))
+    never_contacted: tuple[str, ...] = ("Monitor and Observe",)
+
+
 @dataclass(frozen=True)
 class ExperimentSpec:
     arm_column: str = "version"
@@ -170,3 +189,5 @@ class UploadConfig:
     window_days: int = 14
     arms: tuple[str, ...] = ("gate_30", "gate_40")
     excluded_ids: tuple[int, ...] = (777000000000001,)
+    # Players first seen from this moment on (UTC) are kept for testing a retrained model.
+    test_players_from: str = "2026-03-09 00:00:00"

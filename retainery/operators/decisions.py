@@ -158,20 +158,27 @@ def rule_priority_column(rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES,
 SUMMARY_POINTS = (0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 
 
-def segment_summary(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES) -> DataFrame:
-    """Per assigned action, by rule priority: size, share, score distribution and feature spreads."""
+def segment_summary(decisions: DataFrame, rules: Sequence[ActionRule] = DEFAULT_ACTION_RULES,
+                    weight: str | None = None) -> DataFrame:
+    """Per assigned action, by rule priority: size, share, score distribution and feature spreads.
+
+    ``weight`` names a count column when each row stands for several players.  Spreads come from sums of
+    squares: the columns are far from constant compared with their size, and four places are kept.
+    """
     s = F.col("priority_score")
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     pts = F.array(*[F.lit(p) for p in SUMMARY_POINTS])
 
-    def std(c):
-        return F.coalesce(F.stddev_samp(c), F.lit(0.0))
+    def spread(column: str, name: str) -> list[Column]:
+        x = F.col(column)
+        n, total, squares = F.sum(w), F.sum(x * w), F.sum(x * x * w)
+        variance = F.greatest(F.try_divide(squares - total * total / n, n - 1), F.lit(0.0))
+        return [(total / n).alias(f"{name}_mean"), F.sqrt(variance).alias(f"{name}_std")]
 
     g = decisions.groupBy("action_category").agg(
-        F.count(F.lit(1)).alias("n_players"), F.avg(s).alias("score_mean"), std(s).alias("score_std"),
-        F.min(s).alias("score_min"), F.percentile(s, pts).alias("_q"), F.max(s).alias("score_max"),
-        F.avg("engagement_score").alias("engagement_mean"), std(F.col("engagement_score")).alias("engagement_std"),
-        F.avg("survival_prob_day7").alias("survival7_mean"), std(F.col("survival_prob_day7")).alias("survival7_std"),
-        F.avg("sessions_per_day").alias("sessions_mean"), std(F.col("sessions_per_day")).alias("sessions_std"))
+        F.sum(w).alias("n_players"), F.min(s).alias("score_min"), F.percentile(s, pts, w).alias("_q"), F.max(s).alias("score_max"),
+        *spread("priority_score", "score"), *spread("engagement_score", "engagement"),
+        *spread("survival_prob_day7", "survival7"), *spread("sessions_per_day", "sessions"))
     total = F.sum("n_players").over(Window.partitionBy())
     names = ("score_p25", "score_p50", "score_p75", "score_p90", "score_p95", "score_p99")
     g = g.withColumns({n: F.col("_q")[i] for i, n in enumerate(names)})

@@ -83,28 +83,24 @@ def outcome_counts(df: DataFrame, spec: ExperimentSpec = ExperimentSpec(),
 
 # ---------------------------------------------------------------- effects
 
-def with_effects(counts: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
-    """Rates, lift, relative lift, unpooled SE, Wald interval and Cohen's h.
-
-    Rates, lifts, SE and interval are rounded half-to-even to 6 places, h to 4.
-    """
-    z = z_critical(spec.alpha)
+def effect_columns(alpha: float) -> dict[str, Column]:
+    """Rates, lift, relative lift, unpooled SE, Wald interval and Cohen's h, not rounded."""
+    z = z_critical(alpha)
     nc, nt = F.col("n_control").cast("double"), F.col("n_treatment").cast("double")
     pc = F.try_divide(F.col("successes_control").cast("double"), nc)
     pt = F.try_divide(F.col("successes_treatment").cast("double"), nt)
     lift = pt - pc
     se = F.sqrt(F.try_divide(pc * (1 - pc), nc) + F.try_divide(pt * (1 - pt), nt))
     h = 2 * (F.asin(F.sqrt(pt)) - F.asin(F.sqrt(pc)))
-    return counts.withColumns({
-        "rate_control": round_half_even(pc, 6),
-        "rate_treatment": round_half_even(pt, 6),
-        "lift": round_half_even(lift, 6),
-        "relative_lift": round_half_even(F.when(pc != 0, F.try_divide(lift, pc)), 6),
-        "se": round_half_even(se, 6),
-        "ci_lower": round_half_even(lift - F.lit(z) * se, 6),
-        "ci_upper": round_half_even(lift + F.lit(z) * se, 6),
-        "cohens_h": round_half_even(h, 4),
-    })
+    return {"rate_control": pc, "rate_treatment": pt, "lift": lift,
+            "relative_lift": F.when(pc != 0, F.try_divide(lift, pc)), "se": se,
+            "ci_lower": lift - F.lit(z) * se, "ci_upper": lift + F.lit(z) * se, "cohens_h": h}
+
+
+def with_effects(counts: DataFrame, spec: ExperimentSpec = ExperimentSpec()) -> DataFrame:
+    """The effect columns, rounded half-to-even: h to 4 places, all others to 6."""
+    return counts.withColumns({name: round_half_even(column, 4 if name == "cohens_h" else 6)
+                               for name, column in effect_columns(spec.alpha).items()})
 
 
 EFFECT_COLUMNS = ("n_control", "n_treatment", "rate_control", "rate_treatment", "lift",

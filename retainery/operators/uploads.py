@@ -15,6 +15,7 @@ separate ``distinct``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,10 +50,10 @@ def observation_window(window_start: str, window_days: int) -> tuple[Column, Col
     return start, F.timestamp_seconds(F.unix_seconds(start) + int(window_days) * 86_400)
 
 
-def counted_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
-                    arms: Sequence[str] = ("gate_30", "gate_40"), excluded_ids: Sequence[int] = ()) -> DataFrame:
-    """The uploads that count, with clean values: valid ones of real players that arrived in
-    ``[window_start, window_start + window_days)``.  Works on streams too.
+def cleaned_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
+                    excluded_ids: Sequence[int] = ()) -> DataFrame:
+    """Uploads of real players that arrived in ``[window_start, window_start + window_days)``, with clean arm
+    labels and whatever other values they have.
     """
     start, end = observation_window(window_start, window_days)
     rows = uploads.where(F.col("userid").isNotNull()
@@ -64,7 +65,13 @@ def counted_uploads(uploads: DataFrame, window_start: str, window_days: int = 14
                        F.col("sum_gamerounds").cast("long").alias("sum_gamerounds"),
                        F.col("retention_1").cast("long").alias("retention_1"),
                        F.col("retention_7").cast("long").alias("retention_7"),
-                       "uploaded_at").where(valid_snapshot(arms))
+                       "uploaded_at")
+
+
+def counted_uploads(uploads: DataFrame, window_start: str, window_days: int = 14,
+                    arms: Sequence[str] = ("gate_30", "gate_40"), excluded_ids: Sequence[int] = ()) -> DataFrame:
+    """The uploads that count: the cleaned ones with valid values.  Works on streams too."""
+    return cleaned_uploads(uploads, window_start, window_days, excluded_ids).where(valid_snapshot(arms))
 
 
 def snapshot_order() -> Column:
@@ -80,11 +87,25 @@ def consolidate_uploads(uploads: DataFrame, window_start: str, window_days: int
     Of the uploads that count, the latest arrival wins, ties broken by more rounds, then by
     the flags and the arm, so the result does not depend on row order.
     """
-    rows = counted_uploads(uploads, window_start, window_days, arms, excluded_ids)
-    latest = rows.groupBy("userid").agg(F.max(snapshot_order()).alias("s"))
+    return latest_upload(counted_uploads(uploads, window_start, window_days, arms, excluded_ids))
+
+
+def latest_upload(uploads: DataFrame) -> DataFrame:
+    latest = uploads.groupBy("userid").agg(F.max(snapshot_order()).alias("s"))
     return latest.select("userid", *[F.col(f"s.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]])
 
 
+def players_with_gaps(cleaned: DataFrame, arms: Sequence[str] = ("gate_30", "gate_40")) -> DataFrame:
+    """One row per player with a known arm, invalid rounds and flags taken as missing.
+
+    ``cleaned`` comes from ``cleaned_uploads``.  The latest upload counts even if values are missing; of uploads
+    that arrived together, a missing value loses to any other.
+    """
+    valid = {c: F.when(F.col(c).isin(0, 1), F.col(c)) for c in ("retention_1", "retention_7")}
+    valid["sum_gamerounds"] = F.when(F.col("sum_gamerounds") >= 0, F.col("sum_gamerounds"))
+    return latest_upload(cleaned.where(F.col("version").isin(list(arms))).withColumns(valid))
+
+
 # ---------------------------------------------------------------- quarantine
 
 #: Copies of one upload that a task writes out at a time.
@@ -184,3 +205,29 @@ def contamination_check(players: DataFrame, spec: ExperimentSpec = ExperimentSpe
     rows = F.array(*[F.struct(F.lit(o).alias("outcome"), "n_players", "n_mixed", F.col(f"{o}_all").alias("lift"),
                               F.col(f"{o}_unmixed").alias("lift_unmixed")) for o in spec.outcomes])
     return one.select(F.inline(rows))
+
+
+_DAY = 86_400
+
+
+def cohort_retention(counted: DataFrame, window_start: str, window_days: int = 14) -> DataFrame:
+    """Of the players who joined on a date, how many were active again on each later date of the window.
+
+    Dates are in UTC.  A player's active dates are the bits of one number, so each player is
+    one small row after the first step, and players with the same dates are counted together.
+    """
+    start = int(datetime.fromisoformat(f"{window_start}+00:00").timestamp())
+    first, last = start // _DAY, (start + window_days * _DAY - 1) // _DAY
+    if last - first > 62:
+        raise ValueError("a cohort table covers 63 dates at most")
+    day = F.floor(F.unix_seconds("uploaded_at") / _DAY) - first
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day.cast("int"))
+    patterns = counted.groupBy("userid").agg(F.bit_or(bit).alias("dates")).groupBy("dates").agg(F.count(F.lit(1)).alias("n"))
+    dates = F.col("dates")
+    joined = F.bit_count(dates.bitwiseAND(-dates) - 1)  # the place of the lowest bit
+    offsets = patterns.select("dates", "n", joined.alias("joined")).withColumn(
+        "day_offset", F.explode(F.sequence(F.lit(0), F.lit(last - first) - F.col("joined"))))
+    active = F.getbit("dates", F.col("joined") + F.col("day_offset"))
+    table = offsets.groupBy("joined", "day_offset").agg(F.sum("n").alias("n_players"), F.sum(F.col("n") * active).alias("n_active"))
+    return table.select(F.date_from_unix_date(F.col("joined") + first).alias("cohort_date"), F.col("day_offset").cast("long").alias("day_offset"),
+                        "n_players", "n_active", (F.col("n_active") / F.col("n_players")).alias("share"))

@@ -31,6 +31,7 @@ from ..operators import decisions as DC
 from ..operators import experiment as EX
 from ..operators import features as FE
 from ..operators import survival as SV
+from ..operators.churn_model import ChurnModel
 from ..session import materialize
 
 PREDICTION_COLUMNS = ("userid", "sessions_per_day", "session_frequency_bin", "version_gate_40", "partial_hazard",
@@ -153,15 +154,16 @@ class Workflow:
         return CX.prediction_columns(frame.withColumn("version_gate_40", design["version_gate_40"]),
                                      self.model, self.baseline, self.cuts, self.survival_config)
 
+    @property
+    def churn_model(self) -> ChurnModel:
+        return ChurnModel(self.features_config.observation_days, self.feature_stats["edges"], self.model, self.baseline, self.cuts)
+
     def score(self, players: DataFrame) -> DataFrame:
         """Add the predictions to players that took no part in the training.
 
         Bin edges, coefficients, baseline and risk cuts stay those of this workflow's own players;
         only rounds and arm are looked at."""
-        rate = FE.sessions_per_day(F.col("sum_gamerounds"), self.features_config.observation_days)
-        binned = players.withColumn("sessions_per_day", rate).withColumn(
-            "session_frequency_bin", FE.bin_by_edges(F.col("sessions_per_day"), self.feature_stats["edges"]))
-        return self._predict(binned)
+        return self.churn_model.score(players, self.survival_config)
 
     @property
     def combined(self) -> DataFrame:
@@ -203,12 +205,17 @@ class Workflow:
         if check_size and self.n_players() < self.decision_config.min_players:
             raise ValueError(f"{self.n_players()} players is below the minimum of "
                              f"{self.decision_config.min_players}")
-        d = self.decided
-        return d.select("userid", "lifecycle_stage", "risk_group",
-                        round_half_even(F.col("engagement_score"), 6).alias("engagement_score"),
-                        round_half_even(F.col("sessions_per_day"), 6).alias("sessions_per_day"),
-                        round_half_even(F.col("survival_prob_day7"), 6).alias("survival_prob_day7"),
-                        "priority_score", "action_category", "intervention")
+        return self._rounded(self.decided).select(*DC.DECISION_COLUMNS)
+
+    @staticmethod
+    def _rounded(decided: DataFrame) -> DataFrame:
+        return decided.withColumns({c: round_half_even(F.col(c), 6)
+                                    for c in ("engagement_score", "sessions_per_day", "survival_prob_day7")})
+
+    def segment_summary(self) -> DataFrame:
+        """The summary of the decisions table, from the profile counts."""
+        self.decisions()  # enforces the minimum number of players
+        return DC.segment_summary(self._rounded(self._cube_decided), self.decision_config.action_rules, WEIGHT)
 
     @property
     def master(self) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .config import STAGES, UploadConfig
+from .config import RAW_COLUMNS, STAGES, UploadConfig
+from .operators import campaigns as CA
 from .operators import checks as CK
 from .operators import cox as CX
 from .operators import decisions as DC
@@ -21,9 +22,11 @@ from .operators import features as FE
 from .operators import findings as FI
 from .operators import monitoring as MO
 from .operators import profile as PR
+from .operators import robustness as RO
 from .operators import survival as SV
 from .operators import uploads as UP
 from .plans import jobs as JB
+from .plans.retraining import model_retraining as retrained_model
 from .plans.workflow import PREDICTION_COLUMNS, Workflow
 from .session import scratch_path, stored
 from .sources import files as IO
@@ -128,6 +131,11 @@ def contamination_check(spark, folder):
     return UP.contamination_check(UP.first_and_latest(_counted_uploads(spark, folder)))
 
 
+def cohort_retention(spark, folder, config: UploadConfig = UploadConfig()):
+    """Of the players who joined on a date, how many were active again on each later date."""
+    return UP.cohort_retention(_counted_uploads(spark, folder, config), config.window_start, config.window_days)
+
+
 def distinct_values(spark, folder):
     return FE.distinct_values(_uploads(spark, folder), "version").select("position", "value")
 
@@ -345,7 +353,7 @@ def player_decisions(spark, folder):
 
 
 def segment_summary(spark, folder):
-    return DC.segment_summary(_flow(spark, folder).decisions())
+    return _flow(spark, folder).segment_summary()
 
 
 def segment_mix(spark, folder):
@@ -373,7 +381,7 @@ def decision_kpis(spark, folder):
 
 
 def top_action_segments(spark, folder):
-    return DC.top_action_segments(DC.segment_summary(_flow(spark, folder).decisions()))
+    return DC.top_action_segments(_flow(spark, folder).segment_summary())
 
 
 def score_density(spark, folder):
@@ -387,6 +395,24 @@ def preview(spark, folder):
     return PR.preview(_flow(spark, folder).decisions(), cols, 15)
 
 
+def action_playbook(spark, folder):
+    """Per action: its players, intervention, owner, main measure and objective."""
+    return CA.action_playbook(_flow(spark, folder).segment_summary())
+
+
+def outreach_plan(spark, folder):
+    """Write the list of players to contact, most urgent first, as far as the budgets reach."""
+    wf = _flow(spark, folder)
+    return stored(CA.outreach_plan(wf.decisions(), wf.decision_counts, "cnt"), "contact-list")
+
+
+def rule_change_impact(spark, folder):
+    """How the proposed rules in the two rule tables would change players' stages and actions."""
+    stages = FE.stage_rules_from_table(read_table(spark, folder, "stage_rules"))
+    actions = DC.action_rules_from_table(read_table(spark, folder, "action_rules"))
+    return CA.rule_change_impact(_flow(spark, folder).decision_counts, stages, actions, "cnt")
+
+
 # ---------------------------------------------------------------- dashboard
 
 def master_players(spark, folder):
@@ -531,6 +557,17 @@ def segment_bootstrap(spark, folder):
     return MO.segment_bootstrap(_flow(spark, folder).segments)
 
 
+def effect_sensitivity(spark, folder, config: UploadConfig = UploadConfig()):
+    """The effect among uploading players under other assumptions about missing outcomes, and without extreme players."""
+    cleaned = UP.cleaned_uploads(_uploads(spark, folder), config.window_start, config.window_days, config.excluded_ids)
+    return RO.effect_sensitivity(UP.players_with_gaps(cleaned, config.arms))
+
+
+def sample_size_check(spark, folder):
+    """Whether each part of the experiment has enough players to find a lift worth having."""
+    return RO.sample_size_check(_flow(spark, folder).experiment_counts, "cnt")
+
+
 def verdict_reasons(spark, folder):
     """The reasons behind the deployment verdict and its confidence grade."""
     wf = _flow(spark, folder)
@@ -559,6 +596,15 @@ def prediction_monitor(spark, folder):
     return MO.prediction_monitor(live_risk_scoring(spark, folder), upload_snapshots(spark, folder))
 
 
+def model_retraining(spark, folder, config: UploadConfig = UploadConfig()):
+    """Train the churn model again on newer players, compare both on later ones and write the better model."""
+    early = F.col("first.uploaded_at") < F.to_timestamp(F.lit(f"{config.test_players_from}+00:00"))
+    players = stored(UP.first_and_latest(_counted_uploads(spark, folder, config)).select(
+        "userid", *[F.col(f"latest.{c}").alias(c) for c in RAW_COLUMNS[1:]], early.alias("early")), "upload-players")
+    return retrained_model(_flow(spark, folder), Workflow(players.where("early").select(*RAW_COLUMNS)),
+                           players.where("not early"), scratch_path(spark, "churn-model"))
+
+
 def interim_looks(spark, folder, config: UploadConfig = UploadConfig()):
     """The running experiment at the end of each day, with its stopping boundary."""
     return MO.interim_looks(_counted_uploads(spark, folder, config), config.window_start, config.window_days)

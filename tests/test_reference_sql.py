@@ -10,7 +10,7 @@ from retainery import queries
 from retainery.sql import statements
 
 TABLES = ("gate_players", "player_uploads", "stage_rules", "action_rules", "artifact_manifest")
-SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
+SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean", "DATE": "date"}
 
 
 def _norm(v):
