@@ -64,11 +64,30 @@ def _moments(collapsed: DataFrame, covariates: Sequence[str]) -> dict:
     return collapsed.agg(*aggs).first().asDict()
 
 
+def _singular_values(collapsed: DataFrame, covariates: Sequence[str]) -> np.ndarray:
+    """Singular values of the design, each right to about 1e-15 of the largest.
+
+    The columns are made orthogonal one at a time, an aggregate over the counts for each.  The sums of
+    products alone would lose everything below 1e-8 of the largest value.
+    """
+    p, c = len(covariates), F.col("cnt").cast("double")
+    rows = collapsed.select(c.alias("_c"), *[F.col(x).cast("double").alias(f"_v{j}") for j, x in enumerate(covariates)])
+    triangle = np.zeros((p, p))
+    for k in range(p):
+        pivot = F.col(f"_v{k}")
+        dots = np.array([x or 0.0 for x in rows.agg(*[F.sum(F.col("_c") * pivot * F.col(f"_v{j}")) for j in range(k, p)]).first()])
+        if dots[0] > 0:
+            triangle[k, k:] = dots / np.sqrt(dots[0])
+            shares = {f"_v{j}": F.col(f"_v{j}") - F.lit(float(dots[j - k] / dots[0])) * pivot for j in range(k + 1, p)}
+            rows = rows.withColumns(shares) if shares else rows
+    return np.linalg.svd(triangle, compute_uv=False)
+
+
 def design_rank(collapsed: DataFrame, covariates: Sequence[str] = COX_COVARIATES) -> dict:
-    """Numerical rank of the uncentred n x p design, from its Gram matrix.
+    """Numerical rank of the uncentred n x p design: singular values above 1e-10 of the largest.
 
-    Columns are scaled to unit length first; singular values below 1e-10 of the
-    largest (or below the resolution of a Gram matrix, 1e-7) count as zero.
+    Sums of products settle the usual case, in which no singular value is anywhere near zero; the columns
+    are made orthogonal only if one is.  ``separable`` says whether a model can tell the covariates apart.
     """
     m = _moments(collapsed, covariates)
     p = len(covariates)
@@ -76,15 +95,15 @@ def design_rank(collapsed: DataFrame, covariates: Sequence[str] = COX_COVARIATES
     for j in range(p):
         for k in range(j, p):
             gram[j, k] = gram[k, j] = m[f"g{j}_{k}"] or 0.0
+    values = np.sqrt(np.clip(np.linalg.eigvalsh(gram), 0.0, None))
+    if values.min() <= 1e-6 * values.max():
+        values = _singular_values(collapsed, covariates)
+    rank = int(np.sum(values > 1e-10 * values.max()))
     norms = np.sqrt(np.diag(gram))
     safe = np.where(norms > 0, norms, 1.0)
-    scaled = gram / np.outer(safe, safe)
-    sing = np.sqrt(np.clip(np.linalg.eigvalsh(scaled), 0.0, None))
-    top = sing.max() if sing.size else 0.0
-    rank = int(np.sum(sing > max(1e-10, 1e-7) * top)) if top > 0 else 0
-    rank = min(rank, int(np.sum(norms > 0)))
+    separable = bool(np.linalg.eigvalsh(gram / np.outer(safe, safe)).min() > 1e-14)
     constant = [x for j, x in enumerate(covariates) if m[f"lo{j}"] == m[f"hi{j}"]]
-    return {"n_rows": int(m["n"] or 0), "n_covariates": p, "rank": rank, "full_rank": rank == p,
+    return {"n_rows": int(m["n"] or 0), "n_covariates": p, "rank": rank, "full_rank": rank == p, "separable": separable,
             "constant_columns": ",".join(constant), "moments": m}
 
 
@@ -190,8 +209,8 @@ def cox_fit(collapsed: DataFrame, covariates: Sequence[str] = COX_COVARIATES,
     """Unpenalised Cox regression with Efron ties, by Newton steps with halving."""
     info_rank = design_rank(collapsed, covariates)
     m = info_rank["moments"]
-    if not info_rank["full_rank"] or info_rank["constant_columns"]:
-        raise ValueError(f"Cox design is rank deficient or has constant columns: {info_rank}")
+    if not (info_rank["full_rank"] and info_rank["separable"]) or info_rank["constant_columns"]:
+        raise ValueError(f"Cox design is rank deficient, or nearly so, or has constant columns: {info_rank}")
     p, n = len(covariates), float(m["n"])
     means = np.array([m[f"s{j}"] / n for j in range(p)])
     var = np.array([max(m[f"q{j}"] / n - means[j] ** 2, 0.0) for j in range(p)])

@@ -138,6 +138,20 @@ def test_rank_deficient_design_fails(spark):
         CX.cox_fit(collapsed)
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e6])
+@pytest.mark.parametrize("apart", [0.0, 1e-12, 1e-8, 1e-7, 1e-3])
+def test_rank_of_nearly_dependent_covariates(spark, apart, scale):
+    rng = np.random.default_rng(2)
+    a, b, noise = rng.normal(3, 1, (3, 200))
+    design = np.column_stack([a * scale, b * scale, (a + b + apart * noise) * scale])
+    values = np.linalg.svd(design, compute_uv=False)
+    rows = [(*map(float, x), 1, 1, 1) for x in design]
+    names = ("a", "b", "c")
+    found = CX.design_rank(spark.createDataFrame(rows, "a double, b double, c double, duration long, event long, cnt long"), names)
+    assert found["rank"] == (values > 1e-10 * values[0]).sum() == (2 if apart < 1e-10 else 3)
+    assert found["separable"] == (apart > 1e-6)
+
+
 def test_ph_test_shape(spark):
     df, *_ = _random_data(spark)
     collapsed = CX.collapse(df)
