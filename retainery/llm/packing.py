@@ -33,7 +33,7 @@ END_OF_TEXT = "<|endoftext|>"
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer for a file of tokens (base64) and their ranks; no string in a text is special."""
+    """The tokenizer for a file of tokens (base64) and their ranks; ``END_OF_TEXT`` has the id after the last."""
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, rank_file: str | None = None, capacity: int =
     ``rank_file`` is the vocabulary of a byte-level BPE tokenizer; by default the one in the folder
     that the environment variable TOKENIZER_DIR names.
 
-    A document is its text's ids followed by ``end_id``; null text counts as empty, so every
+    A document is its text's ids followed by ``end_id``; the string ``END_OF_TEXT`` in a text is one token. Null text counts as empty, so every
     row gives at least one piece. In a document that is cut, only the first piece may be
     shorter than ``capacity``. Ids in the id column may be null or repeat. Columns: the id,
     ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``token_ids``.
@@ -61,7 +61,7 @@ def token_pieces(docs: DataFrame, rank_file: str | None = None, capacity: int =
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // ID_BYTES
                 for piece, stop in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
                     start = max(0, stop - capacity)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .hashing import Stretches, mixed
+from .skew import spread_join
 
 #: Length in bytes of the shortest passage that counts, and of an anchor.
 WIDTH, ANCHOR = 400, 48
@@ -106,14 +107,16 @@ def _judge(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``alone`` is 1 for pieces whose windows are still in question; others only help to judge them.
     """
-    twice = pieces.groupBy("core").count().where("count > 1").select("core")
-    pieces = stored(pieces.join(twice, "core"), "pieces")
+    twice = stored(pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"), "cores")
+    pieces = stored(spread_join(pieces, twice.select("core"), ["core"], twice), "pieces")
     kinds = stored(pieces.groupBy("core", "hull").agg(
         F.count("*").alias("n"), *(F.first(x).alias(x) for x in NAMES[:5])), "kinds")
     kinds = kinds.withColumn("alone", F.when(F.col("n") == 1, F.col("alone")).otherwise(0))
-    whole = pieces.where("alone = 1").join(kinds.where("n > 1").select("core", "hull"), ["core", "hull"])
-    mixed_cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.max("alone").alias("alone"))
-    unclear = kinds.join(mixed_cores.where("kinds > 1 AND alone = 1").select("core"), "core")
+    again = kinds.where("n > 1")
+    whole = spread_join(pieces.where("alone = 1"), again.select("hull", "core"), ["hull", "core"], again)
+    mixed_cores = kinds.groupBy("core").agg(F.count("*").alias("n"), F.max("alone").alias("alone"))
+    mixed_cores = mixed_cores.where("n > 1 AND alone = 1")
+    unclear = spread_join(kinds.drop("n"), mixed_cores.select("core"), ["core"], mixed_cores)
     return whole.select("node", "start", "last"), unclear.select("node", "start", "last", "anchor", "alone")
 
 
@@ -145,6 +148,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = texts.withColumn("node", F.xxhash64("text"))
     found = repeated_windows(texts.where(F.octet_length("text") >= WIDTH).select("node", "text"))
     found = found.distinct().groupBy("node").agg(F.collect_list(F.struct("start", "last")).alias("found"))
+    copies = texts.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,5 +169,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                               pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(found, "node", "left").select("doc_id", "text", "found").mapInArrow(
+    return spread_join(texts, found, ["node"], copies, "left").select("doc_id", "text", "found").mapInArrow(
         cut, f"doc_id {id_type}, n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept binary")

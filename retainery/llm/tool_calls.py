@@ -24,7 +24,10 @@ TYPES = {
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no white space, and whole numbers without a fraction."""
+    """JSON with sorted keys, no white space, and whole numbers without a fraction.
+
+    Infinite or undefined numbers and halves of surrogate pairs raise ``ValueError``.
+    """
     def plain(x: object) -> object:
         if isinstance(x, dict):
             return {key: plain(item) for key, item in x.items()}
@@ -32,7 +35,9 @@ def canonical(value: object) -> str:
             return [plain(item) for item in x]
         return int(x) if isinstance(x, float) and x.is_integer() and abs(x) < 2**53 else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    out = json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    out.encode()
+    return out
 
 
 def violation(value: object, schema: dict, at: str = "$") -> str | None:
@@ -78,7 +83,9 @@ def argument_problem(arguments: pd.Series, schema: pd.Series) -> pd.Series:
         if rules is None:
             return "no such tool"
         try:
-            return violation(_json(text), json.loads(rules))
+            value = _json(text)
+            canonical(value)  # what cannot be written again is not valid either
+            return violation(value, json.loads(rules))
         except (ValueError, RecursionError):
             return "$: not JSON"
     return pd.Series([problem(*pair) for pair in zip(arguments, schema, strict=True)], dtype=object)
@@ -86,13 +93,13 @@ def argument_problem(arguments: pd.Series, schema: pd.Series) -> pd.Series:
 
 @F.pandas_udf(StringType())
 def canonical_step(call_id: pd.Series, name: pd.Series, arguments: pd.Series, result: pd.Series) -> pd.Series:
-    """A call and its result as one line of canonical JSON; what is not JSON stays a string."""
-    def value(text: str | None) -> object:
+    """A call and its result as one line of canonical JSON; what has no such form stays a string."""
+    def value(text: str | None) -> str:
         try:
-            return None if text is None else _json(text)
+            return canonical(None if text is None else _json(text))
         except (ValueError, RecursionError):
-            return text
-    return pd.Series([canonical({"id": i, "name": n, "arguments": value(a), "result": value(r)})
+            return canonical(text)
+    return pd.Series([f'{{"arguments":{value(a)},"id":{canonical(i)},"name":{canonical(n)},"result":{value(r)}}}'
                       for i, n, a, r in zip(call_id, name, arguments, result, strict=True)], dtype=object)
 
 
@@ -128,9 +135,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON) and depends_on (call ids); ``results``:
     conv_id, turn, call_id and content; ``tools``: name and schema (JSON). Of repeated results the
-    earliest counts, of repeated calls each stays. Calls are sorted within a conversation by
-    ``level``, then turn, then id. ``problem`` is null for a call that can be used: its arguments
-    are valid, its dependencies are not circular, and a result follows it. Rows with a null
+    earliest counts, of repeated calls each stays. Sorted by ``level``, then turn, then id, the calls of
+    a conversation follow those they depend on. ``problem`` is null for a call that can be used: its arguments
+    are valid, its dependencies are not circular, and a result follows it. Numbers out of range, halves
+    of surrogate pairs and nesting too deep to read count as "not JSON". Rows with a null
     conversation or call id are left out.
     """
     keys = ["conv_id", "call_id"]

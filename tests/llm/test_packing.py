@@ -11,9 +11,7 @@ from retainery.llm.queries import packed_sequences
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    out = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    out.encode_special_tokens = True
-    return out
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def check_places(rows, capacity=2048):
@@ -38,6 +36,7 @@ def brute_best_fit(lengths, capacity):
 
 
 def test_pieces_hold_all_token_ids(table, odd_texts, tokenizer):
+    odd_texts = [*odd_texts, "<|endoftext|> tail", "one  <|endoftext|><|endoftext|>\n two <|endoftext"]
     pieces = token_pieces(table(odd_texts)).collect()
     for doc_id, text in enumerate(odd_texts):
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.piece)

@@ -1,8 +1,9 @@
 import json
+import random
 
 import pytest
 
-from retainery.llm.tool_calls import canonical, link_tool_calls, violation
+from retainery.llm.tool_calls import call_levels, canonical, link_tool_calls, violation
 
 # The tool, its calls and their results are made up for the tests.
 SCHEMA = {"type": "object", "required": ["city"], "additionalProperties": False, "properties": {
@@ -46,3 +47,31 @@ def test_calls_meet_their_results_in_order(spark):
     assert rows[1, "a"].json == '{"arguments":{"city":"Rom"},"id":"a","name":"weather","result":{"t":1}}'
     assert rows[1, "b"].json.endswith('"result":"not JSON"}')
     assert link_tool_calls(calls.where("false"), results, tools).count() == 0
+
+
+def test_values_that_json_cannot_hold(spark):
+    nested = "[" * 3000 + "]" * 3000
+    odd = ['{"city": 1e999}', '{"city": "\\ud800"}', nested, '{"\\udc00": 1}', '{"city": ' + "9" * 5000 + "}"]
+    calls = spark.createDataFrame([(1, k, f"c{k}", "weather", text, None) for k, text in enumerate(odd)], CALLS)
+    results = spark.createDataFrame([(1, 9, f"c{k}", text) for k, text in enumerate(odd)], RESULTS)
+    tools = spark.createDataFrame([("weather", json.dumps(SCHEMA))], "name string, schema string")
+    rows = link_tool_calls(calls, results, tools).orderBy("turn").collect()
+    assert [r.problem for r in rows] == ["$: not JSON"] * len(odd)
+    for row, text in zip(rows, odd, strict=True):
+        step = json.loads(row.json)
+        assert (step["arguments"], step["result"]) == (text, text)
+
+
+def test_levels_equal_a_walk_through_every_call(spark):
+    rng = random.Random(5)
+    needs = {(conv, k): rng.sample(range(12), rng.choice([0, 0, 1, 1, 2])) for conv in range(30) for k in range(10)}
+
+    def level(conv, call, above=()):
+        if call in above:
+            return None
+        below = [level(conv, need, (*above, call)) for need in needs[conv, call] if (conv, need) in needs]
+        return None if None in below else max(below, default=-1) + 1
+
+    calls = [(conv, 0, str(k), None, None, list(map(str, need))) for (conv, k), need in needs.items()]
+    rows = call_levels(spark.createDataFrame(calls, CALLS)).collect()
+    assert {(r.conv_id, int(r.call_id)): r.level for r in rows} == {key: level(*key) for key in needs}
