@@ -29,7 +29,9 @@ SHINGLE_WORDS = 5
 #: At a similarity of exactly 0.8 fewer do with a probability of 0.4%, at 0.83 of 1 in 30,000; pairs with
 #: the leader of a group are compared in any case, so this concerns groups of three and more.
 BLOCK, AGREEING = 256, 158
-#: Groups of more members are searched for the closest copies before all pairs are compared.
+#: Bytes of word runs in a block, on average, where texts are long.
+BLOCK_BYTES = 1 << 23
+#: Groups of more members are compared by family and in blocks, smaller ones each as a whole.
 FEW = 16
 #: Texts handled at a time.
 ROWS = 256
@@ -96,16 +98,18 @@ def _map_text(texts: DataFrame, columns: dict[str, pa.DataType], schema: str, fu
     return texts.select("node", "text").mapInArrow(each, f"node bigint, {schema}")
 
 
+def _close(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of word runs have a Jaccard similarity of ``SIMILARITY`` or more."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both >= SIMILARITY * (len(a) + len(b) - both)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets of word runs have a Jaccard similarity of 0.8 or more."""
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(both >= SIMILARITY * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([_close(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                          for a, b in zip(left, right, strict=True)], dtype=bool)
 
     left, right = (sets.select(F.col("node").alias(k), F.col("words").alias(f"{k}_words")) for k in "ab")
     return pairs.join(left, "a").join(right, "b").where(close("a_words", "b_words"))
@@ -145,33 +149,66 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return found.select("a", "a_class", "leader.b", "leader.b_class")
 
 
-def _agreeing_pairs(members: DataFrame, marks: DataFrame, closest: bool) -> DataFrame:
-    """Pairs of members of one group that are in different classes and whose signatures mostly agree.
+def _agreement(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """In how many coordinates each pair of signatures agrees; 0 for pairs within one class."""
+    a, b = (np.frombuffer(b"".join(side["marks"]), np.uint8).reshape(len(side), BANDS * BAND_WIDTH) for side in (left, right))
+    agree = np.array([(row == b).sum(axis=1) for row in a], np.int64).reshape(len(a), len(b))
+    return agree * np.not_equal.outer(left["class"].to_numpy(), right["class"].to_numpy())
+
+
+def _agreeing_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs of members of one small group that are in different classes and whose signatures mostly agree."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        node, label = rows["node"].to_numpy(), rows["class"].to_numpy()
+        i, j = np.nonzero(np.triu(_agreement(rows, rows)) >= AGREEING)
+        first, second = np.where(node[i] < node[j], (i, j), (j, i))
+        return pd.DataFrame({"a": node[first], "a_class": label[first], "b": node[second], "b_class": label[second]})
+
+    pairs = members.join(marks, "node").groupBy("key").applyInPandas(compare, "a long, a_class long, b long, b_class long")
+    return pairs.distinct()
+
+
+def _families(members: DataFrame) -> DataFrame:
+    """The ``family`` of each ``node``: all members that groups with common members connect.
+
+    Near copies share most of their groups, so comparing them by family does it once, not once a group.
+    """
+    first = members.groupBy("key").agg(F.min("node").alias("b"))
+    links = stored(members.join(first, "key").select(F.col("node").alias("a"), "b").distinct(), "links")
+    nodes = links.select(F.col("a").alias("node"), F.col("a").alias("class")).distinct()
+    return components(nodes, links).withColumnRenamed("class", "family")
+
+
+def _family_links(members: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes that near copies in large groups connect, as (a_class, b_class).
 
-    A group is cut into blocks, and each task compares two of them, so that no task holds more than
-    two blocks and only pairs that are probably near copies leave it. With ``closest``, each member
-    is paired only with the one in the other block that it agrees with most.
+    A family is cut into blocks, and each task compares two of them, sets of word runs included. So no
+    task holds more than two blocks, and only links that join two classes leave it, not pairs.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    rows = members.join(marks, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = _families(members).join(members.select("node", "class").distinct(), "node").join(marks, "node").join(sets, "node")
+    sizes = rows.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.length("words")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+    rows = rows.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         within = (rows["block"] == rows["other"]).all()
         left, right = (rows, rows) if within else (rows[rows["block"] < rows["other"]], rows[rows["block"] > rows["other"]])
-        a, b = (np.frombuffer(b"".join(side["marks"]), np.uint8).reshape(len(side), BANDS * BAND_WIDTH)
-                for side in (left, right))
-        agree = np.array([(row == b).sum(axis=1) for row in a], np.int64).reshape(len(a), len(b))
-        apart = np.not_equal if closest or not within else np.less
-        agree *= apart.outer(left["class"].to_numpy(), right["class"].to_numpy())
-        if closest and agree.size:
-            agree[agree < agree.max(axis=1, keepdims=True)] = 0
+        agree = np.triu(_agreement(left, right)) if within else _agreement(left, right)
         i, j = np.nonzero(agree >= AGREEING)
-        return pd.DataFrame({"a": left["node"].to_numpy()[i], "a_class": left["class"].to_numpy()[i],
-                             "b": right["node"].to_numpy()[j], "b_class": right["class"].to_numpy()[j]})
+        likeliest = np.argsort(-agree[i, j], kind="stable")
+        a, b = ([np.frombuffer(words, np.uint64) for words in side["words"]] for side in (left, right))
+        joined = {label: label for label in rows["class"]}
+        links = []
+        for x, y in zip(i[likeliest], j[likeliest], strict=True):
+            one, two = joined[left["class"].iat[x]], joined[right["class"].iat[y]]
+            if one != two and _close(a[x], b[y]):
+                links.append((one, two))
+                joined = {label: one if now == two else now for label, now in joined.items()}
+        return pd.DataFrame(links, columns=["a_class", "b_class"], dtype="int64")
 
-    cells = rows.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return cells.applyInPandas(compare, "a long, a_class long, b long, b_class long").distinct()
+    cells = rows.groupBy("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return cells.applyInPandas(compare, "a_class long, b_class long")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -186,10 +223,9 @@ def text_classes(texts: DataFrame) -> DataFrame:
     """The class of each text that has near copies, as (node, class).
 
     ``texts`` has a ``text`` and its hash, ``node``. Texts are compared within groups that share
-    a band of their signatures. Each member is first compared with one leader of its groups, then with
-    the members whose signatures are closest to its own, which links most copies at little cost. Members
-    still in different classes are then compared with each other, so that no pair that shares a
-    band is lost.
+    a band of their signatures. Each member is first compared with one leader of its groups, which links
+    most copies at little cost. Members still in different classes are then compared with each other,
+    so that no pair that shares a band is lost.
     """
     bands = _map_text(texts, {"keys": pa.list_(pa.int64()), "marks": pa.binary()}, "keys array<bigint>, marks binary", signed)
     bands = stored(bands.groupBy("node").agg(F.first(F.struct("keys", "marks")).alias("of")).select("node", "of.*"), "bands")
@@ -201,11 +237,10 @@ def text_classes(texts: DataFrame) -> DataFrame:
     sets = stored(_map_text(distinct, {"words": pa.binary()}, "words binary",
                             lambda text: (shingles(text, SHINGLE_WORDS).tobytes(),)), "shingles")
     marks = bands.select("node", "marks")
-    large = F.col("size") > FEW  # in smaller groups, comparing all at once costs less
-    for pairs in (_leader_pairs, lambda members: _agreeing_pairs(members.where(large), marks, True),
-                  lambda members: _agreeing_pairs(members, marks, False)):
-        labels = _merged(labels, _similar(pairs(_open_groups(groups, labels)), sets))
-    return labels
+    labels = _merged(labels, _similar(_leader_pairs(_open_groups(groups, labels)), sets))
+    labels = _merged(labels, _family_links(_open_groups(groups, labels).where(F.col("size") > FEW), marks, sets))
+    small = _open_groups(groups, labels).where(F.col("size") <= FEW)
+    return _merged(labels, _similar(_agreeing_pairs(small, marks), sets))
 
 
 def _with_node(docs: DataFrame, text_column: str) -> DataFrame:

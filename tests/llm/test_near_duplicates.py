@@ -1,7 +1,7 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
 
 from retainery.llm import near_duplicates as N
 from retainery.llm.near_duplicates import dart_signature, near_duplicates, one_per_group
@@ -65,10 +65,12 @@ def test_classes_equal_a_comparison_of_all_pairs(table, odd_texts):
     assert same_partition([r.class_id for r in rows], brute_classes(texts))
 
 
-def test_blocks_alone_find_the_same(table, monkeypatch):
-    monkeypatch.setattr(N, "_leader_pairs", lambda members: N._agreeing_pairs(members.limit(0), members.select("node", F.lit(b"").alias("marks")), True))
+@pytest.mark.parametrize("few", [0, 1000])
+def test_comparing_without_leaders_finds_the_same(table, monkeypatch, few):
+    leader_pairs = N._leader_pairs
+    monkeypatch.setattr(N, "_leader_pairs", lambda members: leader_pairs(members.limit(0)))
     monkeypatch.setattr(N, "BLOCK", 3)
-    monkeypatch.setattr(N, "FEW", 0)
+    monkeypatch.setattr(N, "FEW", few)
     texts = copies(60)
     rows = near_duplicates(table(texts)).orderBy("doc_id").collect()
     assert same_partition([r.class_id for r in rows], brute_classes(texts))
