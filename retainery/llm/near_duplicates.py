@@ -173,10 +173,12 @@ def _families(members: DataFrame) -> DataFrame:
 
     Near copies share most of their groups, so comparing them by family does it once, not once a group.
     """
-    first = members.groupBy("key").agg(F.min("node").alias("b"))
-    links = stored(members.join(first, "key").select(F.col("node").alias("a"), "b").distinct(), "links")
-    nodes = links.select(F.col("a").alias("node"), F.col("a").alias("class")).distinct()
-    return components(nodes, links).withColumnRenamed("class", "family")
+    first = members.groupBy("key").agg(F.min("node").alias("first"))
+    nodes = members.join(first, "key").groupBy("node").agg(F.collect_set("first").alias("firsts"))  # one a band at most
+    nodes = stored(nodes.withColumn("b", F.array_min("firsts")), "firsts")
+    links = nodes.select(F.col("node").alias("a"), "b").union(nodes.select("b", F.explode("firsts"))).distinct()
+    nodes = nodes.select("node", F.col("node").alias("class"))
+    return components(nodes, stored(links, "links")).withColumnRenamed("class", "family")
 
 
 def _family_links(members: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
