@@ -7,6 +7,7 @@ aggregate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,25 @@ def null_check(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return wide.select(F.inline(rows)).withColumn("passed", F.col("n_null") == 0)
 
 
+#: Rows that one task counts by key, and the tasks that share the rows of a frequent key.
+TASK_ROWS, TURNS = 1 << 20, 64
+
+
+def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each combination of ``keys``, as ``keys`` and ``n_rows``.
+
+    Made for keys that hardly repeat, of which a task holds nearly all that it reads. The rows are
+    therefore dealt out to as many tasks as their number asks for, so that the memory of a task does not
+    grow with the table. A frequent key is first counted in several tasks.
+    """
+    tasks = math.ceil(df.count() / TASK_ROWS)
+    if tasks <= 1:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    dealt = df.select(*keys, F.pmod(F.monotonically_increasing_id(), F.lit(TURNS)).alias("_turn"))
+    parts = dealt.repartition(tasks, *keys, "_turn").groupBy(*keys, "_turn").agg(F.count(F.lit(1)).alias("_part"))
+    return parts.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("_part").alias("n_rows"))
+
+
 def unique_key_check(df: DataFrame, key: str = "userid") -> DataFrame:
     """Keys carried by more than one row, with the surplus rows.
 

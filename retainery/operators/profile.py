@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import STAGES
 from ..session import materialize
+from .checks import key_counts
 from .features import number_sorted, sessions_per_day
 
 
@@ -88,17 +89,16 @@ def ordinal_profile(df: DataFrame, column: str = "session_frequency_bin", weight
 def data_quality(df: DataFrame) -> DataFrame:
     """Duplicate rows, rows with a null, null cells, completeness and status.
 
-    Equal rows are first grouped (each task pre-aggregates), then one small
-    aggregate derives every figure from the group counts.
+    Equal rows are first grouped, then one small aggregate derives every figure from the group counts.
     """
     cols = df.columns
     nulls = F.lit(0).cast("long")
     for c in cols:
         nulls = nulls + F.col(c).isNull().cast("long")
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_cnt")).withColumn("_nulls", nulls)
-    s = groups.agg(F.sum("_cnt").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                   F.sum(F.when(F.col("_nulls") > 0, F.col("_cnt")).otherwise(0)).alias("rows_with_null"),
-                   F.sum(F.col("_cnt") * F.col("_nulls")).alias("null_cells"))
+    groups = key_counts(df, cols).withColumn("_nulls", nulls)
+    s = groups.agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                   F.sum(F.when(F.col("_nulls") > 0, F.col("n_rows")).otherwise(0)).alias("rows_with_null"),
+                   F.sum(F.col("n_rows") * F.col("_nulls")).alias("null_cells"))
     n_cols = len(cols)
     score = F.lit(1.0) - F.try_divide(F.col("null_cells").cast("double"), F.col("n_rows") * F.lit(float(n_cols)))
     out = s.select(F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
