@@ -103,12 +103,8 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def unique_key_check(df: DataFrame, key: str = "userid") -> DataFrame:
-    """Keys carried by more than one row, with the surplus rows.
-
-    A hot key is pre-aggregated in each task before the shuffle, so a key holding
-    a large share of the rows does not land whole in one task.
-    """
-    g = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    """Keys carried by more than one row, with the surplus rows."""
+    g = key_counts(df, [key]).where(F.col("n_rows") > 1)
     return g.select(key, "n_rows", (F.col("n_rows") - 1).alias("n_extra"))
 
 
@@ -181,7 +177,7 @@ def upload_validation(df: DataFrame, arms: Sequence[str] = ("gate_30", "gate_40"
     """All eight checks of the raw player contract, reported together.
 
     One global aggregate covers the cell checks (one partial row per task is
-    shuffled); the repeated-id check is a second, pre-aggregated group-by that
+    shuffled); the repeated-id check is a second group-by that
     reads only the id column.  Folding the cell checks into the per-id grouping
     would save re-reading one column but shuffle several counts per row, since
     players have only a few uploads each and partial aggregation combines little.
