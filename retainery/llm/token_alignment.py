@@ -1,17 +1,14 @@
 """Which tokens of one tokenizer correspond to which of another.
 
-Both tokenizers mark the space before a word, so most words begin a token in both. Where both
-have a token's end at the same byte and go on with a space, the text is parted; the token ids in
-between form a window, usually one word. Equal windows have equal alignments, so each is worked
-out once and looked up by its ids from then on.
+Both tokenizers cut the same bytes. Where both have a token's end at the same byte, a group of
+corresponding tokens is complete; tokens that share a byte are linked. All ends of a text are
+compared at once.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +19,6 @@ from pyspark.sql import functions as F
 from ..session import stored
 from .packing import load_encoding
 
-#: Window alignments that a worker remembers at most, and the most ids that one of them has.
-MEMORY, LONGEST = 1 << 17, 32
-SECOND = 1 << 30
 #: Texts aligned at a time.
 ROWS = 256
 #: Pairs with at least this share of all links are looked up in memory: there are at most 2^18.
@@ -38,73 +32,35 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(name[3:5], 16)]) if pieces.is_byte(k) else name.replace(SPACE, " ").encode() for k, name in enumerate(names)]
 
 
-class Windows(dict):
-    """Alignments of windows by their ids, each worked out when it is first asked for.
-
-    A key is the ids as 32-bit numbers, those of the second tokenizer raised by ``SECOND``. The value
-    is the groups of ids that cover the same bytes, as text, and all pairs of ids that share a
-    byte, as 64-bit numbers: the first tokenizer's id, then the other's in the lower 32 bits.
-    """
-
-    def __init__(self, a_sizes: list[int], b_sizes: list[int]):
-        super().__init__()
-        self.sizes = a_sizes, b_sizes
-        self.names = list(map(str, range(max(map(len, self.sizes)))))
-
-    def __missing__(self, key: bytes) -> tuple[str, bytes]:
-        ids = memoryview(key).cast("i").tolist()
-        found = self.align([x for x in ids if x < SECOND], [x - SECOND for x in ids if x >= SECOND])
-        if len(ids) <= LONGEST:
-            if len(self) == MEMORY:
-                self.clear()
-            self[key] = found
-        return found
-
-    def align(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
-        (a_sizes, b_sizes), name = self.sizes, self.names
-        groups, links, i, j = [], [], 0, 0
-        while i < len(a):
-            x, y = a[i], b[j]
-            a_end, b_end, a_text, b_text = a_sizes[x], b_sizes[y], name[x], name[y]
-            links.append(x << 32 | y)
-            while a_end != b_end:
-                if a_end < b_end:
-                    i += 1
-                    x = a[i]
-                    a_end, a_text = a_end + a_sizes[x], f"{a_text},{name[x]}"
-                else:
-                    j += 1
-                    y = b[j]
-                    b_end, b_text = b_end + b_sizes[y], f"{b_text},{name[y]}"
-                links.append(x << 32 | y)
-            groups.append(f"{a_text}|{b_text}")
-            i, j = i + 1, j + 1
-        return ";".join(groups), array("q", links).tobytes()
-
-
 class Aligner:
     """Aligns the ids of two tokenizers, given the bytes of each one's tokens."""
 
     def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]):
         self.sizes = [np.array(list(map(len, tokens))) for tokens in (a_tokens, b_tokens)]
-        self.spaced = [np.array([token.startswith(b" ") for token in tokens]) for tokens in (a_tokens, b_tokens)]
-        self.windows = Windows(*(sizes.tolist() for sizes in self.sizes))
+        self.names = [f"{k}{mark}" for k in range(max(map(len, self.sizes))) for mark in ",|;"]
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
-        """The groups and links of a text that begins with a space, from its ids by both tokenizers."""
+        """The groups and links of a text, from its ids by both tokenizers.
+
+        Links are pairs of ids as 64-bit numbers: the first tokenizer's id, then the other's in the lower 32 bits.
+        """
         if not len(a):
             return "", np.zeros(0, np.int64)
-        (a_token, a_start), (b_token, b_start) = (
-            (token, np.cumsum(sizes[ids])[token] - sizes[ids[token]])
-            for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced, strict=True) for token in [np.flatnonzero(spaced[ids])])
-        at = np.searchsorted(b_start, a_start).clip(max=len(b_start) - 1)
-        shared = b_start[at] == a_start  # true for the first token of both
-        parts = []
-        for ids, cuts in ((a, a_token[shared]), (b + SECOND, b_token[at[shared]])):
-            cuts = (4 * np.append(cuts, len(ids))).tolist()
-            parts.append(map(ids.astype(np.int32).tobytes().__getitem__, map(slice, cuts, cuts[1:])))
-        groups, links = zip(*map(self.windows.__getitem__, map(add, *parts)), strict=True)
-        return ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+        a_end, b_end = (np.cumsum(sizes[ids]) for ids, sizes in zip((a, b), self.sizes, strict=True))
+        ends = np.zeros(a_end[-1] + 1, np.int8)
+        ends[a_end] = 1
+        ends[b_end] += 2
+        ends = ends[ends > 0]
+        in_a, in_b, both = ends != 2, ends != 1, ends == 3
+        a_done, b_done, groups = np.cumsum(in_a), np.cumsum(in_b), np.cumsum(both)
+        # between two ends lies one token of each tokenizer, the first that has not ended before
+        links = a[a_done - in_a].astype(np.int64) << 32 | b[b_done - in_b]
+        # a group lists its tokens of the first tokenizer, then those of the other
+        a_group, b_group = (groups - both)[in_a], (groups - both)[in_b]
+        listed = np.empty(len(a) + len(b), np.int64)
+        listed[np.arange(len(a)) + np.append(0, b_done[both])[a_group]] = 3 * a.astype(np.int64) + both[in_a]
+        listed[np.arange(len(b)) + a_done[both][b_group]] = 3 * b.astype(np.int64) + 2 * both[in_b]
+        return "".join(map(self.names.__getitem__, listed.tolist()))[:-1], links
 
 
 def align_tokens(docs: DataFrame, rank_file: str | None = None, piece_file: str | None = None,
