@@ -106,13 +106,9 @@ def _close(a: np.ndarray, b: np.ndarray) -> bool:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets of word runs have a Jaccard similarity of 0.8 or more."""
-    @F.pandas_udf("boolean")
-    def close(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([_close(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-                          for a, b in zip(left, right, strict=True)], dtype=bool)
-
     left, right = (sets.select(F.col("node").alias(k), F.col("words").alias(f"{k}_words")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").where(close("a_words", "b_words"))
+    both = F.size(F.array_intersect("a_words", "b_words"))
+    return pairs.join(left, "a").join(right, "b").where(both >= SIMILARITY * (F.size("a_words") + F.size("b_words") - both))
 
 
 def components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -189,7 +185,7 @@ def _family_links(members: DataFrame, marks: DataFrame, sets: DataFrame) -> Data
     """
     rows = _families(members).join(members.select("node", "class").distinct(), "node").join(marks, "node").join(sets, "node")
     sizes = rows.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.length("words")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(8 * F.size("words")) / BLOCK_BYTES)).cast("int").alias("blocks"))
     rows = rows.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
@@ -199,7 +195,7 @@ def _family_links(members: DataFrame, marks: DataFrame, sets: DataFrame) -> Data
         agree = np.triu(_agreement(left, right)) if within else _agreement(left, right)
         i, j = np.nonzero(agree >= AGREEING)
         likeliest = np.argsort(-agree[i, j], kind="stable")
-        a, b = ([np.frombuffer(words, np.uint64) for words in side["words"]] for side in (left, right))
+        a, b = left["words"].to_list(), right["words"].to_list()
         joined = {label: label for label in rows["class"]}
         links = []
         for x, y in zip(i[likeliest], j[likeliest], strict=True):
@@ -236,8 +232,8 @@ def text_classes(texts: DataFrame) -> DataFrame:
     groups = stored(keys.join(shared, "key"), "band-groups")
     labels = stored(groups.select("node").distinct().withColumn("class", F.col("node")), "labels")
     distinct = texts.groupBy("node").agg(F.first("text").alias("text")).join(labels.select("node"), "node")
-    sets = stored(_map_text(distinct, {"words": pa.binary()}, "words binary",
-                            lambda text: (shingles(text, SHINGLE_WORDS).tobytes(),)), "shingles")
+    sets = stored(_map_text(distinct, {"words": pa.list_(pa.int64())}, "words array<bigint>",
+                            lambda text: (shingles(text, SHINGLE_WORDS).view(np.int64),)), "shingles")
     marks = bands.select("node", "marks")
     labels = _merged(labels, _similar(_leader_pairs(_open_groups(groups, labels)), sets))
     labels = _merged(labels, _family_links(_open_groups(groups, labels).where(F.col("size") > FEW), marks, sets))
