@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from retainery.llm import near_duplicates as N
-from retainery.llm.near_duplicates import _similar, dart_signature, near_duplicates, one_per_group
+from retainery.llm.near_duplicates import dart_signature, near_duplicates, one_per_group
 
 
 def shingle_set(text):
@@ -101,4 +101,4 @@ def test_whole_table(spark, sf001):
 def test_pairs_at_the_limit_of_similarity(spark):
     sets = spark.createDataFrame([(1, [-1, 2, 3, 4]), (2, [-1, 2, 3, 4, 5]), (3, [-1, 2, 3]), (4, [])], "node long, words array<bigint>")
     pairs = spark.createDataFrame([(1, 2), (2, 3), (1, 4)], "a long, b long")
-    assert [(r.a, r.b) for r in _similar(pairs, sets).collect()] == [(1, 2)]
+    assert [(r.a, r.b) for r in N._similar(pairs, sets).collect()] == [(1, 2)]
