@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from .batches import parts
+
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
@@ -140,7 +142,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
         return [found[start:start + STRETCH_LINES].tobytes() for start in starts]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             made = pa.array([stretches(x or []) for x in batch["lines"].to_pylist()], pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays([batch["quality"], made], ["quality", "stretches"])
 
@@ -173,7 +175,7 @@ def score_quality(docs: DataFrame, model: LineModel | None) -> DataFrame:
                 share, not failed and share >= LEAST_CONTENT)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             found = list(zip(*(measure(text or "") for text in batch["text"].to_pylist()), strict=True)) or [[]] * 8
             made = [pa.array(column, kind) for column, kind in zip(found, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), *made], [*others, *names])

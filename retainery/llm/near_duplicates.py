@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .batches import parts
 from .hashing import mixed, shingles
 
 #: Documents at the similarity of 0.8 share no band with a probability of 2 in 100,000.
@@ -33,8 +34,6 @@ BLOCK, AGREEING = 256, 158
 BLOCK_BYTES = 1 << 23
 #: Groups of more members are compared by family and in blocks, smaller ones each as a whole.
 FEW = 16
-#: Texts handled at a time.
-ROWS = 256
 #: Probability that a unit square holds at most 0, 1, 2, ... darts: a Poisson law of mean 1.
 AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 13)]))
 UNIT = 2.0**-64
@@ -91,7 +90,7 @@ def signed(text: str) -> tuple[np.ndarray, bytes]:
 def _map_text(texts: DataFrame, columns: dict[str, pa.DataType], schema: str, function: Callable) -> DataFrame:
     """Replace ``text`` by ``columns``, made by ``function`` from each text."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
+        for batch in parts(batches):
             made = zip(*map(function, batch["text"].to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays([batch["node"], *map(pa.array, made, columns.values())], ["node", *columns])
 
@@ -111,22 +110,26 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both >= SIMILARITY * (F.size("a_words") + F.size("b_words") - both))
 
 
-def components(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Lower the ``class`` of each ``node`` to the smallest one that ``links`` (a, b) lead to.
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``class`` of each ``node``: the smallest node that ``links`` (a, b) lead to.
 
-    Each round gives every node the smallest class among its neighbours and then follows the
-    class of that class, so that chains shorten to half their length.
+    Each round moves every end of a link to the first of its neighbours, in a random order, and on to
+    the first of that one's. Only links between different places are left for the next round, so
+    their number falls quickly.
     """
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    while True:
-        near = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("class").alias("near"))
-        nearer = labels.join(near.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.col("class").alias("old"), F.least("class", "near").alias("class"))
-        ahead = nearer.select(F.col("node").alias("class"), F.col("class").alias("next"))
-        labels = stored(nearer.join(ahead, "class").select("node", "old", F.least("class", "next").alias("class")), "links")
-        if labels.where("class < old").isEmpty():
-            return labels.select("node", "class")
-        labels = labels.select("node", "class")
+    labels = nodes.select("node", F.col("node").alias("class"))
+    own, other = (F.struct(F.xxhash64(k).alias("turn"), F.col(k).alias("to")) for k in "ab")
+    while not links.isEmpty():
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        moves = ends.groupBy("a").agg(F.min(other).alias("first")).select("a", F.least(own, "first")["to"].alias("via"))
+        moves = stored(moves.join(moves.select(F.col("a").alias("via"), F.col("via").alias("to")), "via").select("a", "to"), "moves")
+        labels = labels.join(moves.withColumnRenamed("a", "class"), "class", "left").select("node", F.coalesce("to", "class").alias("class"))
+        links = links.join(moves, "a").select(F.col("to").alias("one"), F.col("b").alias("a")).join(moves, "a")
+        links = links.where("one <> to").select(F.least("one", "to").alias("a"), F.greatest("one", "to").alias("b"))
+        links = stored(links.distinct(), "links")
+    labels = stored(labels, "labels")
+    smallest = labels.groupBy("class").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "class").select("node", F.col("smallest").alias("class"))
 
 
 def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -173,7 +176,6 @@ def _families(members: DataFrame) -> DataFrame:
     nodes = members.join(first, "key").groupBy("node").agg(F.collect_set("first").alias("firsts"))  # one a band at most
     nodes = stored(nodes.withColumn("b", F.array_min("firsts")), "firsts")
     links = nodes.select(F.col("node").alias("a"), "b").union(nodes.select("b", F.explode("firsts"))).distinct()
-    nodes = nodes.select("node", F.col("node").alias("class"))
     return components(nodes, stored(links, "links")).withColumnRenamed("class", "family")
 
 
@@ -212,7 +214,7 @@ def _family_links(members: DataFrame, marks: DataFrame, sets: DataFrame) -> Data
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after joining the classes that ``links`` connect."""
     links = stored(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct(), "links")
-    classes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("class", F.col("node"))
+    classes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     joined = components(classes, links).select(F.col("node").alias("class"), F.col("class").alias("joined"))
     return stored(labels.join(joined, "class", "left").select("node", F.coalesce("joined", "class").alias("class")), "labels")
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import stored
+from .batches import parts
 
 CAPACITY = 2048
 #: Ids are kept as little-endian unsigned 32-bit numbers, four bytes each.
@@ -58,7 +59,7 @@ def token_pieces(docs: DataFrame, rank_file: str | None = None, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value)
-        for batch in batches:
+        for batch in parts(batches):
             rows = []
             for row, text in enumerate(batch["text"].to_pylist()):
                 ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end

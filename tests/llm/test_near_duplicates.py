@@ -76,6 +76,30 @@ def test_comparing_without_leaders_finds_the_same(table, monkeypatch, few):
     assert same_partition([r.class_id for r in rows], brute_classes(texts))
 
 
+def test_rounds_go_on_with_fewer_links(spark, monkeypatch):
+    rng = random.Random(2)
+    pairs = [(0, k) for k in range(1, 300)] + [(k, k + 1) for k in range(400, 460)] + [(7000, 7000)]
+    pairs += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(3000)]
+    left, stored = [], N.stored
+
+    def counted(rows, label):
+        out = stored(rows, label)
+        if {"a", "b"} <= set(out.columns):
+            left.append(out.count())
+        return out
+
+    monkeypatch.setattr(N, "stored", counted)
+    ends = sorted({x for pair in pairs for x in pair} | {8000})
+    found = dict(N.components(spark.createDataFrame([(x, x) for x in ends], "node long, class long"),
+                              spark.createDataFrame(pairs, "a long, b long")).collect())
+    smallest = {x: x for x in ends}
+    while any(smallest[a] != smallest[b] for a, b in pairs):
+        for a, b in pairs:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    assert found == smallest
+    assert left and left[-1] == 0 and sum(left) < 2 * len(pairs)
+
+
 def test_the_smallest_id_of_equal_texts_stays(spark):
     rows = [(5, "b", "one text"), (3, "a", "one text"), (None, "c", "one text"), (3, "a", "one text"), (9, "d", None), (8, "e", "")]
     docs = spark.createDataFrame(rows, "doc_id long, node string, text string").repartition(4)
